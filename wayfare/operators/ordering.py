@@ -82,7 +82,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float],
     lo_v = picked.select(F.col(INDEX).alias("_lo"), F.col("_v").alias("_lo_v"))
     hi_v = picked.select(F.col(INDEX).alias("_hi"), F.col("_v").alias("_hi_v"))
     joined = (wanted.join(lo_v, "_lo").join(hi_v, "_hi")
-              .withColumn("_q", F.col("_lo_v") + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac")))
+              .withColumn("_q", F.when(F.col("_frac") == 0.5,
+                                       (F.col("_lo_v") + F.col("_hi_v")) / 2.0)
+                          .otherwise(F.col("_lo_v")
+                                     + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac"))))
     aggs = [F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"{prefix}{i}")
             for i in range(len(probs))]
     return joined.groupBy(*groups, "n").agg(*aggs)
