@@ -325,3 +325,20 @@ def prediction_interval(spark: SparkSession, tables_dir: str, preset: str = "fas
     return preds.select("request_id", p.alias("pred"), F.lit(float(sigma)).alias("sigma"),
                         F.greatest(p - half, 0.1 * p).alias("lower"),
                         F.greatest(p + half, 0.1 * p).alias("upper"))
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str, steps: int = 7,
+                    out_dir: str | None = None) -> DataFrame:
+    """Seven-day forecast of daily trips per start place; the chosen orders are written."""
+    from wayfare.models.forecast import forecast_daily
+    from wayfare.session import new_work_dir
+    from wayfare.storage import write_once
+
+    raw = read_table(spark, tables_dir, "trip_records")
+    out_dir = out_dir or new_work_dir(spark, "demand_forecast")
+    fc = forecast_daily(load_trips(spark, tables_dir), "start_loc", "start_ts", steps)
+    path = write_once(fc, out_dir, "forecast", input_fingerprint(raw))
+    stored = spark.read.parquet(path)
+    write_once(stored.select("start_loc", "p", "d", "q").distinct(), out_dir, "orders",
+               input_fingerprint(raw))
+    return stored
