@@ -18,7 +18,7 @@ from wayfare.operators import trip_stats as ts
 from wayfare.operators.ordering import INDEX, with_global_index
 from wayfare.session import shared_root
 from wayfare.sources.tables import read_table
-from wayfare.sources.trips import load_trips
+from wayfare.sources.trips import load_trips, parse_trip_records
 from wayfare.storage import input_fingerprint
 
 DEFAULT_SIGMA = 3.6
@@ -39,13 +39,18 @@ class TripData:
     settings: tm.TreeSettings
 
 
-def trip_data(spark: SparkSession, tables_dir: str, preset: str = "fast",
-              store_dir: str | None = None) -> TripData:
-    """Valid trips framed for the models, checkpointed once to the shared folder."""
-    raw = read_table(spark, tables_dir, "trip_records")
+def trip_data(spark: SparkSession, tables_dir: str | None, preset: str = "fast",
+              store_dir: str | None = None, raw: DataFrame | None = None) -> TripData:
+    """Valid trips framed for the models, checkpointed once to the shared folder.
+
+    The trips come from ``tables_dir`` or, when given, from the raw trip
+    table ``raw`` (such as a stored table that received appended trips).
+    """
+    if raw is None:
+        raw = read_table(spark, tables_dir, "trip_records")
     version = input_fingerprint(raw, preset)
     store_dir = store_dir or f"{shared_root(spark)}/wayfare/models/trips/v={version}"
-    valid = load_trips(spark, tables_dir).filter("is_valid").select(
+    valid = parse_trip_records(raw).filter("is_valid").select(
         "trip_id", "miles", "hour", "weekday", "month", "duration_min", "category", "purpose",
         "stop_loc", "start_loc")
     codes = feat.label_codes(valid)
@@ -342,3 +347,12 @@ def demand_forecast(spark: SparkSession, tables_dir: str, steps: int = 7,
     write_once(stored.select("start_loc", "p", "d", "q").distinct(), out_dir, "orders",
                input_fingerprint(raw))
     return stored
+
+
+def train_trip_models_from(spark: SparkSession, raw: DataFrame, preset: str = "fast") -> None:
+    """Train (or load) every trip model on a raw trip table such as the stored one."""
+    data = trip_data(spark, None, preset, raw=raw)
+    load_duration(data)
+    load_demand(data)
+    for kind in CLASSIFIERS:
+        load_classifier(data, kind)

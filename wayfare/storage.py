@@ -55,3 +55,13 @@ def write_once(df: DataFrame, folder: str, name: str, fingerprint: str,
             writer = writer.option(k, v)
         writer.save(path)
     return path
+
+
+def write_batch_once(df: DataFrame, path: str) -> None:
+    """Write a micro-batch's output to ``path`` unless that batch was already committed.
+
+    A batch replayed after a failure carries the same input, so its committed
+    output is kept; an uncommitted leftover of the failed attempt is replaced.
+    """
+    if not is_committed(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
