@@ -73,3 +73,22 @@ def pca_projection(spark: SparkSession, tables_dir: str, table: str = "fleet_dai
                    "anomaly_labels", input_fingerprint(raw))
     write_once(segments, out_dir or new_work_dir(spark, "pca"), "segments", input_fingerprint(raw))
     return pcs
+
+
+# Fleet log columns for the leaderboard; the last one is predicted from the others.
+FLEET_LEADERBOARD_COLUMNS = ["distance_km", "trips_done", "idle_min", "electric", "fuel_l"]
+
+
+def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wayfare.models.leaderboard import model_leaderboard as board
+
+    cleaned = auto_clean(read_table(spark, tables_dir, "fleet_daily")).table
+    return board(cleaned, FLEET_LEADERBOARD_COLUMNS).table
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from wayfare.models.leaderboard import feature_importance as importance
+    from wayfare.models.leaderboard import model_leaderboard as board
+
+    cleaned = auto_clean(read_table(spark, tables_dir, "fleet_daily")).table
+    return importance(board(cleaned, FLEET_LEADERBOARD_COLUMNS))
