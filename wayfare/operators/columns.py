@@ -56,12 +56,23 @@ def q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def number(name: str) -> Column:
+    """A column as double with NaN read as missing (null)."""
+    v = q(name).cast("double")
+    return F.nanvl(v, F.lit(None).cast("double"))
+
+
 def stack(df: DataFrame, columns: list[str], value_type: str = "string",
           keep: tuple = ()) -> DataFrame:
-    """Long form (``*keep``, column_name, value) of ``columns``, values cast to ``value_type``."""
+    """Long form (``*keep``, column_name, value) of ``columns``, values cast to ``value_type``.
+
+    Doubles read NaN as missing.
+    """
     if not columns:
         raise ValueError("no columns to stack")
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast(value_type).alias("value"))
+    def value(c):
+        return number(c) if value_type == "double" else q(c).cast(value_type)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias("value"))
                       for c in columns])
     return df.select(*[q(k) for k in keep], F.explode(pairs).alias("_kv")).select(
         *keep, "_kv.column_name", "_kv.value")

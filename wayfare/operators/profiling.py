@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from wayfare.operators.columns import (ID_COLUMNS, column_order, columns_of_role, data_fields,
-                                       is_floating, is_integer, q, role, stack, string_columns)
+                                       is_floating, is_integer, number, q, role, stack,
+                                       string_columns)
 from wayfare.operators.ordering import exact_quantiles
 
 from wayfare.executor_code import travels_with_tasks
@@ -68,7 +69,7 @@ def numeric_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     """n, min, max, mean, sample std and adjusted skew per column, from one aggregation."""
     aggs = []
     for i, c in enumerate(columns):
-        v = q(c).cast("double")
+        v = number(c)
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"),
                  F.avg(v).alias(f"av{i}"), F.stddev_samp(v).alias(f"sd{i}"),
                  F.skewness(v).alias(f"sk{i}")]
@@ -111,7 +112,7 @@ def correlation_stats(df: DataFrame, columns: list[str] | None = None, exclude=I
                           "slope double, intercept double")
     aggs = []
     for k, (i, j) in enumerate(pairs):
-        x, y = q(columns[i]).cast("double"), q(columns[j]).cast("double")
+        x, y = number(columns[i]), number(columns[j])
         aggs += [F.regr_count(y, x).alias(f"n{k}"), F.regr_sxx(y, x).alias(f"sxx{k}"),
                  F.regr_syy(y, x).alias(f"syy{k}"), F.regr_sxy(y, x).alias(f"sxy{k}"),
                  F.regr_avgx(y, x).alias(f"ax{k}"), F.regr_avgy(y, x).alias(f"ay{k}")]
