@@ -82,8 +82,10 @@ def classification_metrics(df: DataFrame, actual: str = "actual", predicted: str
     One grouped count of (actual, predicted) pairs feeds every figure; the
     per-class rows are as many as there are labels.
     """
+    # The pair counts (labels x labels rows) feed five aggregates; caching them
+    # keeps the upstream predictions from being computed five times.
     pairs = (df.select(F.col(actual).alias("a"), F.col(predicted).alias("p"))
-             .groupBy("a", "p").agg(F.count(F.lit(1)).alias("n")))
+             .groupBy("a", "p").agg(F.count(F.lit(1)).alias("n")).cache())
     actual_n = pairs.groupBy(F.col("a").alias("label")).agg(F.sum("n").alias("support"))
     pred_n = pairs.groupBy(F.col("p").alias("label")).agg(F.sum("n").alias("predicted_n"))
     hits = pairs.filter(F.col("a") == F.col("p")).select(F.col("a").alias("label"),

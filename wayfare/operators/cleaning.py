@@ -139,33 +139,39 @@ def drop_duplicate_rows(df: DataFrame, exclude=ID_COLUMNS, order_col: str = "row
 def infer_column_types(df: DataFrame, exclude=ID_COLUMNS) -> DataFrame:
     """Per text column: 'timestamp', 'double' or 'text' by majority of parseable values.
 
-    One aggregation counts, for every column, the successes of every date
-    format and of the number test; the decision is made on that single row.
+    The text columns are stacked into one long (column_name, value) form, so
+    a single grouped aggregation with one small expression per date format
+    counts the successes of every format and of the number test for all
+    columns; the decision is made on those per-column counts.
     """
+    from wayfare.operators.columns import stack
+
     spark = df.sparkSession
     text_cols = [f.name for f in data_fields(df, exclude) if isinstance(f.dataType, T.StringType)]
     schema = "column_name string, inferred string, date_format string, parsed bigint, nulled bigint"
     if not text_cols:
         return spark.createDataFrame([], schema)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(text_cols):
-        aggs.append(F.count(q(c)).alias(f"nn{i}"))
-        for j, (fmt, _) in enumerate(DATE_FORMATS):
-            aggs.append(F.count(parse_date_text(q(c), fmt)).alias(f"d{i}_{j}"))
-        aggs.append(F.count(parse_number_text(q(c))).alias(f"x{i}"))
-    row = df.agg(*aggs).first()
-    n = row["_n"]
+    n = df.count()
+    long = stack(df, text_cols).filter(F.col("value").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("nn")]
+    aggs += [F.count(parse_date_text(F.col("value"), fmt)).alias(f"d{j}")
+             for j, (fmt, _) in enumerate(DATE_FORMATS)]
+    aggs.append(F.count(parse_number_text(F.col("value"))).alias("x"))
+    counts = {r["column_name"]: r for r in long.groupBy("column_name").agg(*aggs).collect()}
     out = []
-    for i, c in enumerate(text_cols):
-        nonnull = row[f"nn{i}"]
+    for c in text_cols:
+        row = counts.get(c)
+        if row is None:
+            out.append((c, "text", None, 0, 0))
+            continue
         ranked = sorted(range(len(DATE_FORMATS)),
-                        key=lambda j: (-row[f"d{i}_{j}"], DATE_FORMATS[j][1], j))
+                        key=lambda j: (-row[f"d{j}"], DATE_FORMATS[j][1], j))
         best = ranked[0]
-        best_count = row[f"d{i}_{best}"]
+        best_count = row[f"d{best}"]
         if best_count > n / 2:
-            out.append((c, "timestamp", DATE_FORMATS[best][0], best_count, nonnull - best_count))
-        elif row[f"x{i}"] > n / 2:
-            out.append((c, "double", None, row[f"x{i}"], nonnull - row[f"x{i}"]))
+            out.append((c, "timestamp", DATE_FORMATS[best][0], best_count, row["nn"] - best_count))
+        elif row["x"] > n / 2:
+            out.append((c, "double", None, row["x"], row["nn"] - row["x"]))
         else:
             out.append((c, "text", None, 0, 0))
     return spark.createDataFrame(out, schema)

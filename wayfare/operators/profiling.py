@@ -429,15 +429,27 @@ def approx_quantiles(df: DataFrame, columns: list[str] | None = None,
         (F.col("q1") - 1.5 * iqr).alias("lower"), (F.col("q3") + 1.5 * iqr).alias("upper"))
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and nulls, and a HyperLogLog++ distinct estimate, for every column."""
-    cols = df.columns
+def _sketch_input(field: T.StructField):
+    """The column in a type the HLL sketch accepts (int, bigint, string or binary)."""
+    if isinstance(field.dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return q(field.name)
+    return q(field.name).cast("string")
+
+
+def approx_distinct_counts(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact rows and nulls, and an HLL sketch estimate of distinct values, for every column.
+
+    Each column is summarised by a DataSketches HLL sketch of 2^lg_k buckets
+    (relative standard error about 1.04 / 2^(lg_k / 2), under 1% for the
+    default), a fixed-size, mergeable buffer per task.
+    """
+    fields = df.schema.fields
     wide = df.agg(F.count(F.lit(1)).alias("_rows"),
-                  *[a for i, c in enumerate(cols) for a in (
-                      F.count_if(q(c).isNull()).alias(f"nl{i}"),
-                      F.approx_count_distinct(q(c), rsd).alias(f"d{i}"))])
+                  *[a for i, f in enumerate(fields) for a in (
+                      F.count_if(q(f.name).isNull()).alias(f"nl{i}"),
+                      F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(f), lg_k)).alias(f"d{i}"))])
     return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("n_rows"),
+        F.struct(F.lit(f.name).alias("column_name"), F.col("_rows").alias("n_rows"),
                  F.col(f"nl{i}").cast("bigint").alias("nulls"),
-                 F.col(f"d{i}").cast("bigint").alias("approx_distinct"))
-        for i, c in enumerate(cols)])).alias("s")).select("s.*")
+                 F.coalesce(F.col(f"d{i}"), F.lit(0)).cast("bigint").alias("approx_distinct"))
+        for i, f in enumerate(fields)])).alias("s")).select("s.*")

@@ -64,12 +64,18 @@ def welch_tests(df: DataFrame, target: str | None = None, max_tests: int = 3,
     sizes = groups.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_values"))
     g = groups.join(sizes, "column_name")
     g = g.filter(~F.col("column_name").isin(ints) | (F.col("n_values") <= 10))
+    # Columns with exactly two values keep them in first-seen order; the others
+    # take their two most frequent values. Both rankings are filtered on the
+    # rank directly, so Spark keeps only the top rows per column before the
+    # shuffle even when a column has a distinct value on every row.
     order_two = (Window.partitionBy("column_name")
                  .orderBy(F.col("first_seen").asc_nulls_last(), "value"))
     order_freq = Window.partitionBy("column_name").orderBy(F.desc("freq"), "value")
-    picked = (g.withColumn("_rank", F.when(F.col("n_values") == 2, F.row_number().over(order_two))
-                           .otherwise(F.row_number().over(order_freq)))
-              .filter((F.col("_rank") <= 2) & (F.col("n_values") >= 2)))
+    two = (g.filter(F.col("n_values") == 2).withColumn("_rank", F.row_number().over(order_two))
+           .filter(F.col("_rank") <= 2))
+    many = (g.filter(F.col("n_values") > 2).withColumn("_rank", F.row_number().over(order_freq))
+            .filter(F.col("_rank") <= 2))
+    picked = two.unionByName(many)
     one = picked.filter(F.col("_rank") == 1).select(
         "column_name", F.col("value").alias("group1"), F.col("n").alias("n1"),
         F.col("mean").alias("mean1"), F.col("var").alias("var1"))

@@ -18,7 +18,7 @@ from wayfare.operators import trip_stats as ts
 from wayfare.operators.ordering import INDEX, with_global_index
 from wayfare.session import shared_root
 from wayfare.sources.tables import read_table
-from wayfare.sources.trips import load_trips, parse_trip_records
+from wayfare.sources.trips import load_trips, parse_trip_records, valid_trips
 from wayfare.storage import input_fingerprint
 
 DEFAULT_SIGMA = 3.6
@@ -50,7 +50,7 @@ def trip_data(spark: SparkSession, tables_dir: str | None, preset: str = "fast",
         raw = read_table(spark, tables_dir, "trip_records")
     version = input_fingerprint(raw, preset)
     store_dir = store_dir or f"{shared_root(spark)}/wayfare/models/trips/v={version}"
-    valid = parse_trip_records(raw).filter("is_valid").select(
+    valid = valid_trips(parse_trip_records(raw)).select(
         "trip_id", "miles", "hour", "weekday", "month", "duration_min", "category", "purpose",
         "stop_loc", "start_loc")
     codes = feat.label_codes(valid)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfare.operators import profiling as prof
 from wayfare.operators import stats
 from wayfare.sources.tables import read_table
-from wayfare.sources.trips import load_trips
+from wayfare.sources.trips import load_trips, valid_trips
 
 FLEET = "fleet_daily"
 EXPENSES = "expense_sheet"
@@ -70,7 +70,7 @@ def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_density(spark: SparkSession, tables_dir: str, points: int = 50) -> DataFrame:
-    valid = load_trips(spark, tables_dir).filter("is_valid")
+    valid = valid_trips(load_trips(spark, tables_dir))
     return prof.group_density(valid, "duration_min", "purpose", points)
 
 

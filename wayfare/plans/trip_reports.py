@@ -17,6 +17,7 @@ from wayfare.session import new_work_dir
 from wayfare.sources.tables import read_table
 from wayfare.sources.trips import (ENRICHED_COLUMNS, load_trips, parse_trip_records,
                                    quarantine_reason)
+from wayfare.sources.trips import valid_trips as valid_only
 from wayfare.storage import input_fingerprint, write_once
 
 
@@ -84,15 +85,15 @@ def purpose_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ts.demand_cells(load_trips(spark, tables_dir).filter("is_valid"))
+    return ts.demand_cells(valid_only(load_trips(spark, tables_dir)))
 
 
 def hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ts.hotspots(load_trips(spark, tables_dir).filter("is_valid"))
+    return ts.hotspots(valid_only(load_trips(spark, tables_dir)))
 
 
 def hotspot_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    spots = ts.hotspots(load_trips(spark, tables_dir).filter("is_valid"))
+    spots = ts.hotspots(valid_only(load_trips(spark, tables_dir)))
     return ts.hotspot_lookup(read_table(spark, tables_dir, "fare_requests"), spots)
 
 
@@ -111,19 +112,19 @@ def rolling_miles(spark: SparkSession, tables_dir: str, window: int = 100) -> Da
 
 
 def trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.trip_features(load_trips(spark, tables_dir).filter("is_valid"))
+    return feat.trip_features(valid_only(load_trips(spark, tables_dir)))
 
 
 def label_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.label_codes(load_trips(spark, tables_dir).filter("is_valid"))
+    return feat.label_codes(valid_only(load_trips(spark, tables_dir)))
 
 
 def standardize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.standardize_columns(load_trips(spark, tables_dir).filter("is_valid"))
+    return feat.standardize_columns(valid_only(load_trips(spark, tables_dir)))
 
 
 def holdout_split(spark: SparkSession, tables_dir: str, test_share: float = 0.2,
                   seed: int = 42) -> DataFrame:
-    valid = (load_trips(spark, tables_dir).filter("is_valid")
+    valid = (valid_only(load_trips(spark, tables_dir))
              .filter(F.col("category").isNotNull()).select("trip_id", "category"))
     return feat.holdout_split(valid, test_share, seed, strata="category")

@@ -60,5 +60,11 @@ def load_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:
-    """Trips accepted by the strict (full) validity rule."""
-    return trips.filter(F.col("is_valid"))
+    """Trips accepted by the strict (full) validity rule.
+
+    The rule is written as a plain conjunction (not the coalesced flag) so
+    that Catalyst can push ``miles IS NOT NULL`` into the Parquet scan.
+    """
+    d = F.col("duration_min")
+    return trips.filter(F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
+                        & F.col("miles").isNotNull() & (d > 0) & (d < 300))
