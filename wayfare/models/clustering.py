@@ -8,7 +8,6 @@ centres so labels are stable. Clusterings of a handful of aggregated points
 
 from __future__ import annotations
 
-import itertools
 
 import numpy as np
 from pyspark.ml.clustering import KMeans

@@ -35,7 +35,7 @@ DESTINATION_FEATURES = ["hour", "weekday", "month", "miles", "category_code", "p
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Sizes of the tree ensembles; ``standard`` follows the reference sizes, ``fast`` is smaller."""
+    """Sizes of the tree ensembles: ``standard`` is the full size, ``fast`` a smaller preset."""
     gbt_iter: int
     gbt_depth: int
     gbt_step: float
