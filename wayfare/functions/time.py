@@ -21,10 +21,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parse(c: Column, pattern: str, year: int, month: int, day: int,
-           hour: int, minute: int) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
+def _parse(c: Column, pattern: str, year: tuple, month: tuple, day: tuple,
+           hour: tuple, minute: tuple) -> Column:
+    """Guard with one anchored regex, then read the fixed-width fields by position.
+
+    Each field is given as (start, length) in the text. Reading by position
+    keeps the parse to a single regex match per value, which matters because
+    Catalyst may inline the parse into several pushed-down predicates.
+    """
+    def part(pos: tuple) -> Column:
+        return F.substring(c, pos[0], pos[1]).cast("int")
     return F.when(c.rlike(pattern),
                   F.try_make_timestamp_ntz(part(year), part(month), part(day),
                                            part(hour), part(minute), F.lit(0)))
@@ -32,12 +38,12 @@ def _parse(c: Column, pattern: str, year: int, month: int, day: int,
 
 def parse_trip_timestamp(c) -> Column:
     """Text in the exact form ``MM-dd-yyyy HH:mm`` to TIMESTAMP_NTZ, else null."""
-    return _parse(_col(c), TRIP_TIME_PATTERN, 3, 1, 2, 4, 5)
+    return _parse(_col(c), TRIP_TIME_PATTERN, (7, 4), (1, 2), (4, 2), (12, 2), (15, 2))
 
 
 def parse_form_timestamp(c) -> Column:
     """Text in the exact form ``yyyy-MM-ddTHH:mm`` to TIMESTAMP_NTZ, else null."""
-    return _parse(_col(c), FORM_TIME_PATTERN, 1, 2, 3, 4, 5)
+    return _parse(_col(c), FORM_TIME_PATTERN, (1, 4), (6, 2), (9, 2), (12, 2), (15, 2))
 
 
 def minutes_between(start, end) -> Column:

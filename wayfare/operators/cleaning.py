@@ -29,16 +29,19 @@ DATE_FORMATS = [
 MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT",
                        "NOV", "DEC"]
 
-# (regex, year group, month group, day group, hour group, minute group, second group)
+# (regex, then (start, length) of year, month, day, hour, minute, second; None when absent)
 _DATE_PATTERNS = {
-    "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})$", 1, 2, 3, None, None, None),
-    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", 1, 2, 3, 4, 5, 6),
-    "yyyy-MM-ddTHH:mm": (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$", 1, 2, 3, 4, 5, None),
-    "MM/dd/yyyy": (r"^(\d{2})/(\d{2})/(\d{4})$", 3, 1, 2, None, None, None),
-    "dd/MM/yyyy": (r"^(\d{2})/(\d{2})/(\d{4})$", 3, 2, 1, None, None, None),
-    "MM-dd-yyyy": (r"^(\d{2})-(\d{2})-(\d{4})$", 3, 1, 2, None, None, None),
-    "dd-MM-yyyy": (r"^(\d{2})-(\d{2})-(\d{4})$", 3, 2, 1, None, None, None),
-    "MM-dd-yyyy HH:mm": (r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$", 3, 1, 2, 4, 5, None),
+    "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}$", (1, 4), (6, 2), (9, 2), None, None, None),
+    "yyyy-MM-dd HH:mm:ss": (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$",
+                            (1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)),
+    "yyyy-MM-ddTHH:mm": (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}$",
+                         (1, 4), (6, 2), (9, 2), (12, 2), (15, 2), None),
+    "MM/dd/yyyy": (r"^\d{2}/\d{2}/\d{4}$", (7, 4), (1, 2), (4, 2), None, None, None),
+    "dd/MM/yyyy": (r"^\d{2}/\d{2}/\d{4}$", (7, 4), (4, 2), (1, 2), None, None, None),
+    "MM-dd-yyyy": (r"^\d{2}-\d{2}-\d{4}$", (7, 4), (1, 2), (4, 2), None, None, None),
+    "dd-MM-yyyy": (r"^\d{2}-\d{2}-\d{4}$", (7, 4), (4, 2), (1, 2), None, None, None),
+    "MM-dd-yyyy HH:mm": (r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}$",
+                         (7, 4), (1, 2), (4, 2), (12, 2), (15, 2), None),
 }
 
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
@@ -46,21 +49,25 @@ PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def parse_date_text(c: Column, fmt: str) -> Column:
-    """Parse trimmed text in exactly ``fmt`` to TIMESTAMP_NTZ; null when it does not match."""
+    """Parse trimmed text in exactly ``fmt`` to TIMESTAMP_NTZ; null when it does not match.
+
+    One anchored regex checks the shape; the fixed-width fields are then read
+    by position.
+    """
     s = F.trim(c)
     if fmt == "dd-MMM-yy":
-        pattern = r"^(\d{2})-([A-Za-z]{3})-(\d{2})$"
+        pattern = r"^\d{2}-[A-Za-z]{3}-\d{2}$"
         months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-        month = F.array_position(months, F.upper(F.regexp_extract(s, pattern, 2))).cast("int")
-        yy = F.regexp_extract(s, pattern, 3).cast("int")
+        month = F.array_position(months, F.upper(F.substring(s, 4, 3))).cast("int")
+        yy = F.substring(s, 8, 2).cast("int")
         year = F.when(yy <= 68, yy + 2000).otherwise(yy + 1900)
-        day = F.regexp_extract(s, pattern, 1).cast("int")
+        day = F.substring(s, 1, 2).cast("int")
         return F.when(s.rlike(pattern) & (month > 0),
                       F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)))
     pattern, y, m, d, hh, mi, ss = _DATE_PATTERNS[fmt]
 
-    def g(i):
-        return F.lit(0) if i is None else F.regexp_extract(s, pattern, i).cast("int")
+    def g(pos):
+        return F.lit(0) if pos is None else F.substring(s, pos[0], pos[1]).cast("int")
     return F.when(s.rlike(pattern), F.try_make_timestamp_ntz(g(y), g(m), g(d), g(hh), g(mi), g(ss)))
 
 

@@ -113,19 +113,27 @@ def correlation_stats(df: DataFrame, columns: list[str] | None = None, exclude=I
     aggs = []
     for k, (i, j) in enumerate(pairs):
         x, y = number(columns[i]), number(columns[j])
+        both = x.isNotNull() & y.isNotNull()
         aggs += [F.regr_count(y, x).alias(f"n{k}"), F.regr_sxx(y, x).alias(f"sxx{k}"),
                  F.regr_syy(y, x).alias(f"syy{k}"), F.regr_sxy(y, x).alias(f"sxy{k}"),
-                 F.regr_avgx(y, x).alias(f"ax{k}"), F.regr_avgy(y, x).alias(f"ay{k}")]
+                 F.regr_avgx(y, x).alias(f"ax{k}"), F.regr_avgy(y, x).alias(f"ay{k}"),
+                 # Constancy is decided exactly: merged sums of squares of a
+                 # constant column can come out as tiny positive numbers.
+                 (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias(f"vx{k}"),
+                 (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias(f"vy{k}")]
     wide = df.agg(*aggs)
     long = wide.select(F.explode(F.array(*[
         F.struct(F.lit(k).alias("pair_index"), F.lit(columns[i]).alias("col_a"),
                  F.lit(columns[j]).alias("col_b"), F.col(f"n{k}").alias("n"),
                  F.col(f"sxx{k}").alias("sxx"), F.col(f"syy{k}").alias("syy"),
                  F.col(f"sxy{k}").alias("sxy"), F.col(f"ax{k}").alias("ax"),
-                 F.col(f"ay{k}").alias("ay"))
+                 F.col(f"ay{k}").alias("ay"), F.col(f"vx{k}").alias("vx"),
+                 F.col(f"vy{k}").alias("vy"))
         for k, (i, j) in enumerate(pairs)])).alias("p")).select("p.*")
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    slope = F.when((F.col("n") >= 2) & (F.col("sxx") > 0), F.col("sxy") / F.col("sxx"))
+    varies_x = F.coalesce(F.col("vx"), F.lit(False))
+    varies_y = F.coalesce(F.col("vy"), F.lit(False))
+    ok = (F.col("n") >= 2) & varies_x & varies_y
+    slope = F.when((F.col("n") >= 2) & varies_x, F.col("sxy") / F.col("sxx"))
     return long.select(
         "pair_index", "col_a", "col_b", F.col("n").cast("bigint").alias("n"),
         F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"),

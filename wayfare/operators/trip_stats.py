@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -109,13 +111,13 @@ def dashboard_kpis(trips: DataFrame) -> DataFrame:
     totals = trips.agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.avg("duration_min").alias("avg_duration_raw"),
-        F.sum("miles").alias("miles_sum"),
+        F.sum(F.col("miles").cast("decimal(20,4)")).alias("miles_sum"),
         F.sum("duration_min").alias("minutes_sum"),
     )
     busiest = (trips.filter(F.col("hour").isNotNull()).groupBy("hour")
                .agg(F.count(F.lit(1)).alias("n"))
                .agg(F.min_by("hour", F.struct(-F.col("n"), F.col("hour"))).alias("busiest_hour")))
-    miles = F.coalesce(F.col("miles_sum"), F.lit(0.0))
+    miles = F.coalesce(F.col("miles_sum"), F.lit(0)).cast("double")
     hours = round_half_up(F.coalesce(F.col("minutes_sum"), F.lit(0.0)) / 60.0, 1)
     return (totals.crossJoin(busiest)
             .select(
@@ -123,14 +125,17 @@ def dashboard_kpis(trips: DataFrame) -> DataFrame:
                 F.coalesce(round_half_up("avg_duration_raw", 1), F.lit(0.0)).alias("avg_duration"),
                 F.coalesce(F.col("busiest_hour"), F.lit(0)).cast("int").alias("busiest_hour"),
                 miles.alias("total_miles"),
+                F.coalesce(F.col("miles_sum"), F.lit(0)).cast("decimal(38,12)").alias("miles_sum_exact"),
                 hours.alias("total_hours"))
             .select(
                 "total_trips", "avg_duration", "busiest_hour", "total_miles", "total_hours",
                 F.when(F.col("total_hours") > 0,
                        round_half_up(F.col("total_miles") / F.col("total_hours"), 1))
                 .otherwise(F.lit(0.0)).alias("avg_speed"),
-                round_half_up(F.col("total_miles") / 25.0 * 3.50, 2).alias("fuel_cost"),
-                round_half_up(F.col("total_miles") * 0.67, 2).alias("tax_deduction")))
+                F.round(F.col("miles_sum_exact") / 25 * Decimal("3.50"), 2).cast("double")
+                .alias("fuel_cost"),
+                F.round(F.col("miles_sum_exact") * Decimal("0.67"), 2).cast("double")
+                .alias("tax_deduction")))
 
 
 def distinct_values(trips: DataFrame, columns=("purpose", "category", "start_loc")) -> DataFrame:

@@ -130,6 +130,7 @@ DASHBOARD_KPIS_SQL = _WITH_TRIPS + """,
 k AS (
   SELECT count(*) AS total_trips, avg(duration_min) AS avg_d,
          COALESCE(sum(miles), 0) AS total_miles,
+         COALESCE(sum(CAST(miles AS DECIMAL(20,4))), 0) AS miles_exact,
          CAST(round(CAST(COALESCE(sum(duration_min), 0) / 60 AS DECIMAL(38,12)), 1) AS DOUBLE)
            AS total_hours
   FROM trips),
@@ -142,8 +143,8 @@ SELECT total_trips,
        CASE WHEN total_hours > 0
             THEN CAST(round(CAST(total_miles / total_hours AS DECIMAL(38,12)), 1) AS DOUBLE)
             ELSE 0.0 END AS avg_speed,
-       CAST(round(CAST(total_miles / 25 * 3.50 AS DECIMAL(38,12)), 2) AS DOUBLE) AS fuel_cost,
-       CAST(round(CAST(total_miles * 0.67 AS DECIMAL(38,12)), 2) AS DOUBLE) AS tax_deduction
+       CAST(round(CAST(miles_exact AS DECIMAL(38,12)) / 25 * 3.50, 2) AS DOUBLE) AS fuel_cost,
+       CAST(round(CAST(miles_exact AS DECIMAL(38,12)) * 0.67, 2) AS DOUBLE) AS tax_deduction
 FROM k
 """
 
@@ -278,21 +279,26 @@ FROM b
 
 PRICE_WHAT_IF_SQL = """
 WITH seg AS (
-  SELECT 'ALL' AS segment, count(*) AS rows, sum(miles) AS ms, avg(miles) AS mm FROM trip_records
+  SELECT 'ALL' AS segment, count(*) AS rows, sum(CAST(miles AS DECIMAL(20,4))) AS ms,
+         count(miles) AS mn FROM trip_records
   UNION ALL
-  SELECT category, count(*), sum(miles), avg(miles) FROM trip_records
+  SELECT category, count(*), sum(CAST(miles AS DECIMAL(20,4))), count(miles) FROM trip_records
   WHERE category IS NOT NULL GROUP BY category),
 g AS (SELECT s.*, CAST(p.range AS INTEGER) AS price_increase_pct,
-             s.rows * (1.0 + CAST(p.range AS DOUBLE) * -1.2::DOUBLE / 100.0) AS nt,
-             2.15 * COALESCE(s.ms, 0) AS br
+             CAST(CAST(p.range AS DECIMAL(38,12)) * CAST(-1.2 AS DECIMAL(38,12)) AS DECIMAL(38,12))
+               AS change,
+             CAST(2.15 * COALESCE(s.ms, 0) AS DECIMAL(38,12)) AS br,
+             CAST(s.ms / s.mn AS DECIMAL(38,12)) AS mm
       FROM seg s, range(0, 51) p),
-r AS (SELECT *, nt * mm * 2.15::DOUBLE * (1.0 + CAST(price_increase_pct AS DOUBLE) / 100.0) AS nr FROM g)
+t AS (SELECT *, CAST(rows * (1 + change * 0.01) AS DECIMAL(38,12)) AS nt FROM g),
+r AS (SELECT *, CAST(CAST(nt * mm AS DECIMAL(38,12)) * 2.15
+                     * (1 + CAST(price_increase_pct AS DECIMAL(38,12)) * 0.01) AS DECIMAL(38,12))
+               AS nr FROM t)
 SELECT segment, price_increase_pct, rows AS base_trips, CAST(trunc(nt) AS BIGINT) AS new_trips,
-       CAST(round(CAST(CAST(price_increase_pct AS DOUBLE) * -1.2::DOUBLE AS DECIMAL(38,12)), 2) AS DOUBLE)
-         AS demand_change_pct,
-       CAST(round(CAST(br AS DECIMAL(38,12)), 2) AS DOUBLE) AS base_revenue,
-       CAST(round(CAST(nr AS DECIMAL(38,12)), 2) AS DOUBLE) AS new_revenue,
-       CAST(round(CAST(nr - br AS DECIMAL(38,12)), 2) AS DOUBLE) AS revenue_impact,
+       CAST(round(change, 2) AS DOUBLE) AS demand_change_pct,
+       CAST(round(br, 2) AS DOUBLE) AS base_revenue,
+       CAST(round(nr, 2) AS DOUBLE) AS new_revenue,
+       CAST(round(nr - br, 2) AS DOUBLE) AS revenue_impact,
        nr - br > 0 AS is_positive
 FROM r
 """

@@ -40,9 +40,25 @@ SCHEMAS = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one file with one or two row groups is read by one or
+    two tasks, and every narrow step after the scan (parsing, pricing) would
+    run there. Such a scan gets a round-robin repartition to the default
+    parallelism; a large table already has many splits and is left as it is,
+    so no shuffle is added at scale. Filters and column pruning still reach
+    the Parquet scan below the repartition.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``; known tables use their declared schema."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    return spread(reader.parquet(table_path(tables_dir, name)))
