@@ -65,10 +65,13 @@ def test_forecast_follows_an_autoregressive_series():
     y = np.zeros(400)
     for t in range(1, 400):
         y[t] = 10 + 0.8 * (y[t - 1] - 10) + rng.normal(scale=0.5)
+    y[-1] = 14.0
     values, order = fit_and_forecast(y, 7)
     assert np.all(np.isfinite(values))
+    assert order[1] == 0
     expected = 10 + 0.8 ** np.arange(1, 8) * (y[-1] - 10)
-    assert np.max(np.abs(values - expected)) < 1.0
+    assert np.max(np.abs(values - expected)) < 0.5
+    assert values[0] < y[-1] - 0.4
 
 
 def test_ridge_matches_the_closed_form(spark):

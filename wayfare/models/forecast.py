@@ -35,27 +35,64 @@ def _lags(x: np.ndarray, t: np.ndarray, k: int) -> np.ndarray:
     return np.column_stack([x[t - i] for i in range(1, k + 1)]) if k else np.empty((len(t), 0))
 
 
-def _fit_arma(w: np.ndarray, p: int, q: int, start: int):
-    """Hannan-Rissanen estimate of ARMA(p, q) with a constant; residuals from ``start`` on."""
-    n = len(w)
-    m = LONG_AR
+def long_ar_residuals(w: np.ndarray) -> np.ndarray:
+    """Residuals of a long autoregression of ``w`` (stage one of Hannan-Rissanen)."""
+    n, m = len(w), LONG_AR
     e = np.zeros(n)
-    if q > 0:
+    if n > 2 * m + 1:
         t = np.arange(m, n)
         x = np.column_stack([np.ones(len(t)), _lags(w, t, m)])
         beta = np.linalg.lstsq(x, w[t], rcond=None)[0]
         e[t] = w[t] - x @ beta
+    return e
+
+
+def _fit_arma(w: np.ndarray, p: int, q: int, start: int, e: np.ndarray | None = None):
+    """Hannan-Rissanen estimate of ARMA(p, q) with a constant; residuals from ``start`` on.
+
+    ``e`` holds the stage-one residuals; they depend only on the series, so
+    callers comparing many orders compute them once.
+    """
+    n = len(w)
+    m = LONG_AR
+    if q > 0 and e is None:
+        e = long_ar_residuals(w)
+    if e is None:
+        e = np.zeros(n)
     t = np.arange(max(start, p + (m + q if q else 0)), n)
     if len(t) <= p + q + 1:
         return None
     x = np.column_stack([np.ones(len(t)), _lags(w, t, p), _lags(e, t, q)])
     coef = np.linalg.lstsq(x, w[t], rcond=None)[0]
     c, phi, theta = coef[0], coef[1:1 + p], coef[1 + p:]
+    return c, phi, theta, _residuals(w, c, phi, theta)
+
+
+def _residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """One-step residuals e_t = w_t - c - sum(phi_i w_{t-i}) - sum(theta_j e_{t-j}).
+
+    The autoregressive part is computed for all t at once; only the short
+    moving-average recursion (q <= 2) runs step by step.
+    """
+    n, p, q = len(w), len(phi), len(theta)
+    start = max(p, q)
     resid = np.zeros(n)
-    for s in range(max(p, q), n):
-        pred = c + (phi @ w[s - p:s][::-1] if p else 0.0) + (theta @ resid[s - q:s][::-1] if q else 0.0)
-        resid[s] = w[s] - pred
-    return c, phi, theta, resid
+    if n <= start:
+        return resid
+    t = np.arange(start, n)
+    ar = w[t] - c - (_lags(w, t, p) @ phi if p else 0.0)
+    if q == 0:
+        resid[start:] = ar
+        return resid
+    th = [float(x) for x in theta]
+    vals = ar.tolist()
+    for k in range(len(vals)):
+        s = start + k
+        e = vals[k]
+        for j in range(q):
+            e -= th[j] * resid[s - 1 - j]
+        resid[s] = e
+    return resid
 
 
 def _forecast_arma(w: np.ndarray, resid: np.ndarray, c, phi, theta, steps: int) -> np.ndarray:
@@ -79,12 +116,13 @@ def fit_and_forecast(y: np.ndarray, steps: int = 7) -> tuple[np.ndarray, tuple]:
     best = None
     for d in D_VALUES:
         w = np.diff(y, n=d) if d else y
+        stage_one = long_ar_residuals(w)
         for p in P_VALUES:
             for q in Q_VALUES:
                 start = common - d
                 if len(w) - start < p + q + 5:
                     continue
-                fit = _fit_arma(w, p, q, start)
+                fit = _fit_arma(w, p, q, start, stage_one)
                 if fit is None:
                     continue
                 c, phi, theta, resid = fit
