@@ -50,10 +50,12 @@ def spread(df: DataFrame) -> DataFrame:
     so no shuffle is added at scale. Filters and column pruning still reach
     the Parquet scan below the repartition.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
