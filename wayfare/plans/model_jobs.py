@@ -65,12 +65,10 @@ def duration_split(data: TripData) -> DataFrame:
 
 
 def classifier_split(data: TripData, kind: str) -> DataFrame:
+    """Rows with the label, a category and a purpose; 20% test, stratified by the label."""
     label = CLASSIFIERS[kind][0]
-    rows = data.valid.filter(F.col(label).isNotNull())
-    if kind in ("category", "purpose"):
-        rows = rows.filter(F.col("category").isNotNull() & F.col("purpose").isNotNull())
-    else:
-        rows = rows.filter(F.col("category").isNotNull() & F.col("purpose").isNotNull())
+    rows = data.valid.filter(F.col(label).isNotNull() & F.col("category").isNotNull()
+                             & F.col("purpose").isNotNull())
     return feat.holdout_split(rows, 0.2, 42, strata=label)
 
 
