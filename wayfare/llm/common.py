@@ -8,6 +8,8 @@ import tempfile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.session import new_work_dir
+
 
 def plain(text: str | Column) -> Column:
     """The text, with null as the empty string."""
@@ -57,6 +59,18 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """As ``settled``, but as a compressed Parquet table, for the larger intermediate results.
+
+    Spark doesn't remove the table. It lies below ``wayfare/`` in the checkpoint
+    folder and may go once the job's result has been written.
+    """
+    use_checkpoints(df.sparkSession)
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Mark a settled table of narrow rows for broadcast if it has few rows.
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.llm.exact_dedup import exact_duplicates
 from wayfare.llm.line_dedup import drop_common_lines
 from wayfare.llm.phrase_index import find_passages
+from wayfare.llm.personal_data import find_personal_data
 from wayfare.llm.secret_scan import find_secrets
+from wayfare.llm.simhash import simhash_duplicates
 from wayfare.llm.spans import count_kind, span_digest, spans_text
+from wayfare.llm.toxicity import ToxicityModel, sample_labelled, toxicity_score, train
 from wayfare.session import table_path
 
 
@@ -43,3 +46,36 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[count_kind("secrets", k).alias(f"n_{k}") for k in kinds],
                         span_digest(F.filter("secrets", lambda s: s["kind"].isin(*kinds))).alias("base_sha256"),
                         spans_text("secrets").alias("spans"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold personal data: counts by kind, and all spans."""
+    found = _read(spark, tables_dir, "documents").select("doc_id", find_personal_data("text").alias("found"))
+    kinds = ("email", "ip", "card", "phone")
+    return found.select("doc_id", *[count_kind("found", k).alias(f"n_{k}") for k in kinds],
+                        span_digest(F.filter("found", lambda s: s["kind"].isin(*kinds))).alias("base_sha256"),
+                        spans_text("found").alias("spans"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of the documents, whose labels no model sees."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn toxicity from the labelled documents that aren't held out."""
+    return train(sample_labelled(docs, labels.filter(~held_out())))
+
+
+def toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, _read(spark, tables_dir, "labels"))
+    return (docs.select("doc_id", held_out().alias("held_out"), toxicity_score(model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints lie within four bits, step by step."""
+    found = simhash_duplicates(_read(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
