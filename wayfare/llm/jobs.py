@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.llm.common import use_checkpoints
 from wayfare.llm.exact_dedup import exact_duplicates
 from wayfare.llm.line_dedup import drop_common_lines
 from wayfare.llm.phrase_index import find_passages
@@ -12,8 +15,10 @@ from wayfare.llm.personal_data import find_personal_data
 from wayfare.llm.secret_scan import find_secrets
 from wayfare.llm.simhash import simhash_duplicates
 from wayfare.llm.spans import count_kind, span_digest, spans_text
+from wayfare.llm.token_files import read_token_files, write_token_files
 from wayfare.llm.toxicity import ToxicityModel, sample_labelled, toxicity_score, train
-from wayfare.session import table_path
+from wayfare.llm.word_pieces import decode_pieces, encode_pieces
+from wayfare.session import new_work_dir, table_path
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -79,3 +84,30 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints lie within four bits, step by step."""
     found = simhash_duplicates(_read(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def tokenizer_path(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as packed token ids, then report what the files hold."""
+    use_checkpoints(spark)
+    folder = new_work_dir(spark, "tokens")
+    write_token_files(_read(spark, tables_dir, "documents"), folder, tokenizer_path("byte_bpe_50k.json"))
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def word_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model and decode them again.
+
+    Returns the number of ids, a checksum of them, the digest of the decoded
+    text, and whether it equals the document.
+    """
+    model = tokenizer_path("piece_bpe_32k.model")
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", encode_pieces("text", model).alias("ids"))
+    decoded = docs.withColumn("decoded", decode_pieces("ids", model))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), F.crc32(F.array_join("ids", " ")).alias("ids_crc32"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"),
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
