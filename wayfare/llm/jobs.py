@@ -11,6 +11,7 @@ from wayfare.llm.common import use_checkpoints
 from wayfare.llm.exact_dedup import exact_duplicates
 from wayfare.llm.line_dedup import drop_common_lines
 from wayfare.llm.phrase_index import find_passages
+from wayfare.llm.passages import shared_passages
 from wayfare.llm.personal_data import find_personal_data
 from wayfare.llm.secret_scan import find_secrets
 from wayfare.llm.simhash import simhash_duplicates
@@ -111,3 +112,8 @@ def word_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), F.crc32(F.array_join("ids", " ")).alias("ids_crc32"),
                           F.sha2("decoded", 256).alias("decoded_sha256"),
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, four fifths of their words the same."""
+    return shared_passages(_read(spark, tables_dir, "documents"))

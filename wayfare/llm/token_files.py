@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from wayfare.executor_code import travels_with_tasks
 from wayfare.llm.common import plain
 from wayfare.llm.packed_blocks import pack, unpack
 
+travels_with_tasks(__name__)
+travels_with_tasks("wayfare.llm.packed_blocks")
+
 #: Unicode white space.
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
 #: A word with the space before it, or white space up to the last one before a word.
@@ -48,7 +51,8 @@ class WordEncoder:
         if len(self.known) > self.remember:
             self.known.clear()
         split = [PIECE.findall(t) for t in texts]
-        new = set().union(*split).difference(self.known)
+        different = set().union(*split)
+        new = different.difference(self.known)
         if new:
             spaces = [p for p in new if p.isspace()]
             # A stop or comma behind a letter is always a token of its own, so only what precedes it is new.
@@ -67,14 +71,8 @@ class WordEncoder:
                     start = end + 4
             for p in stopped:
                 self.known[p] = self.known[p[:-1]] + self.stops[p[-1]]
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    """One encoder for each Python worker: later tasks profit from the words it knows."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-    return WordEncoder(definition)
+        own = {p: self.known[p] for p in different}.__getitem__  # a small table is faster to look up in
+        return [b"".join(map(own, pieces)) for pieces in split]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
@@ -89,7 +87,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = _encoder(definition), TaskContext.get().partitionId(), 0
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        encoder, part, start = WordEncoder(definition), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 rows = batch.slice(at, 1000)

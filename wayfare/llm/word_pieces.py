@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +12,11 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wayfare.executor_code import travels_with_tasks
 from wayfare.llm.common import plain
 
+travels_with_tasks(__name__)
+
 MARK = "▁"  # stands for a space
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
@@ -32,7 +34,7 @@ class PieceLattice:
     exactly one segmentation passes, the one that merging the word gives.
     """
 
-    def __init__(self, model: bytes, remember: int = 600_000):
+    def __init__(self, model: bytes, remember: int = 400_000):
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(processor.vocab_size())
         special = {i for i in ids if processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i)}
@@ -73,7 +75,7 @@ class PieceLattice:
         if before is None or not self.whole[piece]:
             return self.whole[piece]
         if (pair := (before, piece)) not in self.pairs:
-            if len(self.pairs) > 4 * self.remember:
+            if len(self.pairs) > self.remember:
                 self.pairs.clear()
             self.pairs[pair] = self._merge(list(before + piece)) == [before, piece]
         return self.pairs[pair]
@@ -116,26 +118,22 @@ class PieceLattice:
         if len(self.known) > self.remember:
             self.known.clear()
         split = [MARKED_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        self._encode_words(list({w for words in split for w in words if w not in self.known}))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<i4") for words in split]
+        different = set().union(*split)
+        self._encode_words(list(different.difference(self.known)))
+        own = {w: self.known[w] for w in different}.__getitem__  # a small table is faster to look up in
+        return [np.frombuffer(b"".join(map(own, words)), dtype="<i4") for words in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids, without the space in front."""
         return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
-@lru_cache(maxsize=1)
-def _lattice(model: bytes) -> PieceLattice:
-    """One lattice for each Python worker: later tasks profit from the words it knows."""
-    return PieceLattice(model)
-
-
 def encode_pieces(text: str | Column, model_file: str) -> Column:
     """The SentencePiece ids of a text column, an array of int; empty for null and empty texts."""
     model = Path(model_file).read_bytes()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice = _lattice(model)
+        lattice = PieceLattice(model)
         for texts in batches:
             parts = []
             for at in range(0, len(texts), 1000):
@@ -154,7 +152,7 @@ def decode_pieces(ids: str | Column, model_file: str) -> Column:
     model = Path(model_file).read_bytes()
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice = _lattice(model)
+        lattice = PieceLattice(model)
         for rows in batches:
             yield pa.array([None if not r.is_valid else lattice.decode(r.values.to_numpy().tolist()) for r in rows], pa.string())
 
