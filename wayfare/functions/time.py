@@ -12,9 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Stored trip times: MM-dd-yyyy HH:mm, zero padded, 24-hour clock.
-TRIP_TIME_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})$"
+TRIP_TIME_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2})\z"
 # Add-trip form times: yyyy-MM-ddTHH:mm.
-FORM_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})$"
+FORM_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})\z"
+
+
+#: What counts as outer white space of typed text.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
+def trim_space(c) -> Column:
+    """Text without outer white space; ``trim`` alone removes spaces only."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def _col(c) -> Column:

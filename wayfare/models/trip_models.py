@@ -76,7 +76,7 @@ class Scaler:
     @staticmethod
     def fit(df: DataFrame, cols: list[str]) -> "Scaler":
         row = df.agg(*[a for c in cols for a in (F.avg(c).alias(f"m_{c}"),
-                                                 F.stddev_pop(c).alias(f"s_{c}"))]).first()
+                                                 F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(f"s_{c}"))]).first()
         return Scaler({c: (row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 0.0) for c in cols})
 
     def column(self, c: str) -> Column:

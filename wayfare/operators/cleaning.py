@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfare.functions.time import trim_space
 from wayfare.operators.columns import ID_COLUMNS, data_fields, q, role
 from wayfare.operators.ordering import exact_quantiles
 
@@ -54,7 +55,7 @@ def parse_date_text(c: Column, fmt: str) -> Column:
     One anchored regex checks the shape; the fixed-width fields are then read
     by position.
     """
-    s = F.trim(c)
+    s = trim_space(c)
     if fmt == "dd-MMM-yy":
         pattern = r"^\d{2}-[A-Za-z]{3}-\d{2}$"
         months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
@@ -73,7 +74,7 @@ def parse_date_text(c: Column, fmt: str) -> Column:
 
 def parse_number_text(c: Column) -> Column:
     """Text with thousands commas removed and trimmed to double, when it is a plain number."""
-    s = F.trim(F.regexp_replace(c, ",", ""))
+    s = trim_space(F.regexp_replace(c, ",", ""))
     return F.when(s.rlike(PLAIN_NUMBER), s.cast("double"))
 
 

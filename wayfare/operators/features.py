@@ -106,7 +106,8 @@ def standardize(df: DataFrame, columns: list[str], suffix: str = "_z",
     """
     names = names or {}
     stats = df.agg(*[agg for c in columns for agg in (
-        F.avg(c).alias(f"_mean_{c}"), F.stddev_pop(c).alias(f"_sd_{c}"))])
+        F.avg(c).alias(f"_mean_{c}"),
+        F.when(F.min(c) < F.max(c), F.stddev_pop(c)).otherwise(0.0).alias(f"_sd_{c}"))])
     out = df.crossJoin(F.broadcast(stats))
     for c in columns:
         sd = F.col(f"_sd_{c}")

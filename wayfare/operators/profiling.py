@@ -439,7 +439,9 @@ def approx_quantiles(df: DataFrame, columns: list[str] | None = None,
 
 def _sketch_input(field: T.StructField):
     """The column in a type the HLL sketch accepts (int, bigint, string or binary)."""
-    if isinstance(field.dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(field.dataType, T.StringType):
+        return F.concat(F.lit("="), q(field.name))  # the sketch ignores empty strings
+    if isinstance(field.dataType, (T.IntegerType, T.LongType, T.BinaryType)):
         return q(field.name)
     return q(field.name).cast("string")
 

@@ -87,7 +87,7 @@ def welch_tests(df: DataFrame, target: str | None = None, max_tests: int = 3,
              .filter((F.col("n1") > min_group) & (F.col("n2") > min_group))
              .orderBy("ci").limit(max_tests))
     se2 = F.col("var1") / F.col("n1") + F.col("var2") / F.col("n2")
-    dof = se2 * se2 / (F.pow(F.col("var1") / F.col("n1"), 2) / (F.col("n1") - 1)
+    dof = F.try_divide(se2 * se2, F.pow(F.col("var1") / F.col("n1"), 2) / (F.col("n1") - 1)
                        + F.pow(F.col("var2") / F.col("n2"), 2) / (F.col("n2") - 1))
     t = F.try_divide(F.col("mean1") - F.col("mean2"), F.sqrt(se2))
     out = tests.select("column_name", "ci", "group1", "group2", "n1", "n2", "mean1", "mean2",

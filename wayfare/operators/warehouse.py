@@ -41,12 +41,17 @@ def _money(c) -> F.Column:
     return F.round(c, 2).cast(MONEY_OUT)
 
 
+def _exact_mean(c: str) -> F.Column:
+    """Mean of a decimal column with digits to spare, so that it is rounded only once."""
+    return F.sum(c).cast("decimal(30,10)") / F.count(c).cast("decimal(20,0)")
+
+
 def revenue_by_city(priced: DataFrame, limit: int | None = None) -> DataFrame:
     """Revenue, trips, mean fare and mean miles per exact start place, by revenue."""
     out = (priced.filter(F.col("start_loc").isNotNull())
            .groupBy("start_loc")
            .agg(F.sum("fare").alias("rev"), F.count(F.lit(1)).alias("trips"),
-                F.avg("fare").alias("avg_fare_raw"), F.avg("miles").alias("avg_miles_raw"))
+                _exact_mean("fare").alias("avg_fare_raw"), F.avg("miles").alias("avg_miles_raw"))
            .select("start_loc", _money(F.col("rev")).alias("total_revenue"), "trips",
                    _money(F.col("avg_fare_raw")).alias("avg_fare"),
                    round_half_up("avg_miles_raw", 2).alias("avg_miles"))
@@ -57,7 +62,7 @@ def revenue_by_city(priced: DataFrame, limit: int | None = None) -> DataFrame:
 def _hourly(priced: DataFrame) -> DataFrame:
     return (priced.groupBy("hour")
             .agg(F.avg("surge").alias("avg_surge_raw"), F.count(F.lit(1)).alias("trips"),
-                 F.avg("fare").alias("avg_fare_raw"), F.sum("fare").alias("rev"),
+                 _exact_mean("fare").alias("avg_fare_raw"), F.sum("fare").alias("rev"),
                  F.avg("miles").alias("avg_miles_raw")))
 
 

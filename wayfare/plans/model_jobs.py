@@ -282,7 +282,8 @@ def sensitivity(spark: SparkSession, tables_dir: str, factor: float = 1.1, top:
                                        .otherwise(F.col(c)))
     moved = model.predict_scaled(variants, "moved").select("trip_id", "feature", "moved")
     change = moved.join(base, "trip_id").withColumn("change", F.col("moved") - F.col("base"))
-    w = Window.partitionBy("trip_id").orderBy(F.desc(F.abs("change")), "feature")
+    w = Window.partitionBy("trip_id").orderBy(
+        F.desc(F.abs("change")), F.regexp_replace("feature", "_z$", ""))
     return (change.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= top)
             .select("trip_id", "rank", F.regexp_replace("feature", "_z$", "").alias("feature"),

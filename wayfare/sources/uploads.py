@@ -12,8 +12,6 @@ from wayfare.operators.columns import q
 NA_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A"]
 INTEGER_TEXT = r"^[+-]?\d+$"
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# Character a UTF-8 decoder puts in place of bytes that are not UTF-8.
-REPLACEMENT_CHAR = "\ufffd"
 # Delimiters tried by the tolerant reader, in order of preference on a tie.
 DELIMITERS = [",", ";", "\t", "|"]
 
@@ -72,14 +70,15 @@ def read_messy_csv(spark: SparkSession, path: str, sample_lines: int = 200,
                    overflow: int = 8) -> DataFrame:
     """Read a messy upload: detect the delimiter, pad short lines, skip over-long ones.
 
-    The delimiter and the encoding are chosen from a bounded sample of lines
-    (text that does not decode as UTF-8 is read again as Latin-1). Lines are
+    The delimiter is chosen from the first lines. All lines are searched for
+    bytes that aren't UTF-8; text with any is read again as Latin-1. Lines are
     then parsed with the header's columns plus ``overflow`` spare columns:
     short lines leave trailing columns null, and lines that spill into a
     spare column are dropped.
     """
-    sample = [r[0] for r in spark.read.text(path).limit(sample_lines).collect()]
-    encoding = "ISO-8859-1" if any(REPLACEMENT_CHAR in ln for ln in sample) else "UTF-8"
+    lines = spark.read.text(path)
+    sample = [r[0] for r in lines.limit(sample_lines).collect()]
+    encoding = "UTF-8" if lines.filter(~F.is_valid_utf8("value")).isEmpty() else "ISO-8859-1"
     if encoding != "UTF-8":
         sample = [r[0] for r in spark.read.option("encoding", encoding).option("lineSep", "\n")
                   .text(path).limit(sample_lines).collect()]
