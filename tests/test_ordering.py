@@ -36,6 +36,18 @@ def test_even_count_median_is_the_mean_of_the_middle_pair(spark):
     assert exact_quantiles(df, "v", [0.5]).first()["q0"] == (34.77 + 34.78) / 2
 
 
+def test_quantiles_with_a_value_that_most_rows_share_and_a_null_group(spark):
+    pdf = pd.DataFrame({"v": [3.0] * 700 + list(range(300)), "g": (["a"] * 5 + [None] * 5) * 100})
+    df = spark.createDataFrame(pdf.values.tolist(), "v double, g string")
+    got = {r["g"]: r for r in exact_quantiles(df, "v", [0.0, 0.29, 0.9, 1.0], ["g"]).collect()}
+    assert set(got) == {"a", None}
+    for g, r in got.items():
+        values = pdf[pdf["g"].isna() if g is None else pdf["g"] == g]["v"]
+        assert r["n"] == len(values)
+        assert [r[f"q{i}"] for i in range(4)] == pytest.approx([values.quantile(p) for p in (0.0, 0.29, 0.9, 1.0)])
+    assert exact_quantiles(df.filter("v < 0"), "v", [0.5]).count() == 0
+
+
 @pytest.mark.parametrize("n", [99, 100, 101, 260])
 def test_rolling_mean_matches_pandas_across_blocks(spark, n):
     rng = np.random.default_rng(n)

@@ -10,6 +10,8 @@ bounded rolling windows are built on it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -57,38 +59,49 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float],
     """Interpolated quantiles of ``value`` per group, exact, without buffering a group.
 
     Position ``p * (n - 1)`` between order statistics, as pandas and DuckDB's
-    ``quantile_cont`` do. Rows are sorted once by (group, value); the wanted
-    order statistics are picked out by a join with a table of at most
-    ``groups * len(probs) * 2`` positions. Returns the group columns, ``n`` and
-    one column ``{prefix}{i}`` per probability.
+    ``quantile_cont`` do. Equal values are counted first, so a value that half
+    of the rows share is one row from then on. The counted values are ranged by
+    (group, value) into chunks; the chunks' totals tell which of them hold a
+    wanted position, and only those are searched. Returns the group columns,
+    ``n`` and one column ``{prefix}{i}`` per probability.
     """
     groups = list(group_cols or [])
-    base = (df.select(*groups, F.col(value).cast("double").alias("_v"))
-            .filter(F.col("_v").isNotNull() & ~F.isnan(F.col("_v"))))
-    indexed = with_global_index(base, groups + ["_v"])
-    stats = indexed.groupBy(*groups).agg(F.min(INDEX).alias("_start"),
-                                         F.count(F.lit(1)).alias("n"))
-    wanted_parts = []
-    for i, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(float(p))
-        lo = F.floor(pos)
-        wanted_parts.append(F.struct(F.lit(i).alias("_i"),
-                                     (F.col("_start") + lo).cast("long").alias("_lo"),
-                                     (F.col("_start") + F.ceil(pos)).cast("long").alias("_hi"),
-                                     (pos - lo).alias("_frac")))
-    wanted = (stats.select(*groups, "n", F.explode(F.array(*wanted_parts)).alias("w"))
-              .select(*groups, "n", "w.*"))
-    picked = indexed.select(INDEX, "_v")
-    lo_v = picked.select(F.col(INDEX).alias("_lo"), F.col("_v").alias("_lo_v"))
-    hi_v = picked.select(F.col(INDEX).alias("_hi"), F.col("_v").alias("_hi_v"))
-    joined = (wanted.join(lo_v, "_lo").join(hi_v, "_hi")
-              .withColumn("_q", F.when(F.col("_frac") == 0.5,
-                                       (F.col("_lo_v") + F.col("_hi_v")) / 2.0)
-                          .otherwise(F.col("_lo_v")
-                                     + (F.col("_hi_v") - F.col("_lo_v")) * F.col("_frac"))))
-    aggs = [F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"{prefix}{i}")
-            for i in range(len(probs))]
-    return joined.groupBy(*groups, "n").agg(*aggs)
+    chunk = groups + ["_pid"]
+    counted = (df.select(*groups, F.col(value).cast("double").alias("_v"))
+               .filter(F.col("_v").isNotNull() & ~F.isnan(F.col("_v")))
+               .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_copies")))
+    # Range bounds are sampled on each run, so the chunks are settled before they are totalled.
+    chunks = (counted.repartitionByRange(_partitions(df, None), *groups, "_v")
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+
+    in_group = Window.partitionBy(*groups)
+    totals = (chunks.groupBy(*chunk).agg(F.sum("_copies").alias("_held"))
+              .withColumn("n", F.sum("_held").over(in_group))
+              .withColumn("_before", F.sum("_held").over(in_group.orderBy("_pid")) - F.col("_held")))
+    position = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    places = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(side).alias("side"),
+                                (edge(pos).cast("long") - F.col("_before")).alias("at"))
+                       for i, pos in enumerate(position) for side, edge in (("lo", F.floor), ("hi", F.ceil))])
+    wanted = (totals.withColumn("_wanted", F.filter(places, lambda w: (w["at"] >= 0) & (w["at"] < F.col("_held"))))
+              .filter(F.size("_wanted") > 0)
+              .select("n", "_wanted", *[F.col(c).alias(f"_w{k}") for k, c in enumerate(chunk)]))
+
+    same_chunk = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_w{k}")) for k, c in enumerate(chunk)])
+    end = F.sum("_copies").over(Window.partitionBy(*chunk).orderBy("_v"))
+    picked = (chunks.join(wanted, same_chunk).withColumn("_end", end)
+              .withColumn("_w", F.explode(F.filter("_wanted", lambda w: (w["at"] < F.col("_end"))
+                                                   & (w["at"] >= F.col("_end") - F.col("_copies"))))))
+
+    def value_at(i: int, side: str) -> Column:
+        return F.max(F.when((F.col("_w.i") == i) & (F.col("_w.side") == side), F.col("_v")))
+
+    edges = picked.groupBy(*groups, "n").agg(*[value_at(i, side).alias(f"_{side}{i}")
+                                               for i in range(len(probs)) for side in ("lo", "hi")])
+    result = []
+    for i, pos in enumerate(position):
+        lo, hi, frac = F.col(f"_lo{i}"), F.col(f"_hi{i}"), pos - F.floor(pos)
+        result.append(F.when(frac == 0.5, (lo + hi) / 2.0).otherwise(lo + (hi - lo) * frac).alias(f"{prefix}{i}"))
+    return edges.select(*groups, "n", *result)
 
 
 def rolling_mean(df: DataFrame, order: list, value: str, window: int,
@@ -120,11 +133,3 @@ def rolling_mean(df: DataFrame, order: list, value: str, window: int,
     full = (F.col("_n_rows") == window) & (F.col("_n_vals") == window)
     return (result.withColumn(out_col, F.when(full, F.col("_mean")))
             .drop("_block", "_halo", "_n_rows", "_n_vals", "_mean"))
-
-
-def sort_spec(col: str, ascending: bool = True, nulls_last: bool = True) -> Column:
-    """Sort-order column helper for :func:`with_global_index`."""
-    c = F.col(col)
-    if ascending:
-        return c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
-    return c.desc_nulls_last() if nulls_last else c.desc_nulls_first()
