@@ -55,6 +55,12 @@ def test_one_dimensional_split_is_the_best_contiguous_split():
     assert cost(labels) == pytest.approx(best)
 
 
+def test_duration_groups_are_exact_for_many_distinct_durations(spark):
+    values = np.concatenate([np.arange(3000) / 100, 100 + np.arange(2000) / 100, 200 + np.arange(1000) / 100])
+    groups = cl.duration_groups(spark.createDataFrame(pd.DataFrame({"duration_min": values}))).collect()
+    assert [(r["low"], r["high"]) for r in groups] == [(0.0, 29.99), (100.0, 119.99), (200.0, 209.99)]
+
+
 def test_forecast_of_a_constant_series_is_the_constant():
     values, order = fit_and_forecast(np.full(40, 7.0), 7)
     assert np.allclose(values, 7.0)

@@ -21,13 +21,16 @@ from wayfare.operators.features import standardize
 from wayfare.operators.ordering import exact_quantiles
 
 
-def best_kmeans(df: DataFrame, cols: list[str], k: int, seeds=range(10), weight_col: str | None = None,
-                max_iter: int = 100):
-    """The lowest-cost k-means model over ``seeds`` (MLlib has no restarts of its own)."""
+def best_kmeans(df: DataFrame, cols: list[str], k: int, seeds=range(10), weight_col: str | None = None):
+    """The lowest-cost k-means model over ``seeds`` (MLlib has no restarts of its own).
+
+    Each start runs until no centre moves; the tolerance only absorbs the
+    rounding of sums that tasks add in different orders.
+    """
     v = VectorAssembler(inputCols=cols, outputCol="_features").transform(df).cache()
     best = None
     for seed in seeds:
-        km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="_features",
+        km = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-9, featuresCol="_features",
                     predictionCol="_cluster")
         if weight_col:
             km = km.setWeightCol(weight_col)
@@ -111,7 +114,8 @@ def optimal_1d_groups(values: np.ndarray, weights: np.ndarray, k: int) -> np.nda
     """Exact k-group split of sorted weighted values minimising within-group squared error.
 
     Optimal groups are contiguous in sorted order (dynamic programming over
-    prefix sums). Returns the group index of each value.
+    prefix sums, halving the ends to search), in about m log m steps per group.
+    Returns the group index of each value.
     """
     m = len(values)
     k = min(k, m)
@@ -126,13 +130,19 @@ def optimal_1d_groups(values: np.ndarray, weights: np.ndarray, k: int) -> np.nda
     best = np.full((k + 1, m + 1), np.inf)
     arg = np.zeros((k + 1, m + 1), dtype=int)
     best[0, 0] = 0.0
-    idx = np.arange(m + 1)
     for g in range(1, k + 1):
-        for j in range(g, m + 1):
-            i = idx[g - 1:j]
+        # The best start of a last group never moves left as its end moves right.
+        spans = [(g, m, g - 1, m - 1)]
+        while spans:
+            first, last, low, high = spans.pop()
+            if first > last:
+                continue
+            j = (first + last) // 2
+            i = np.arange(low, min(high, j - 1) + 1)
             c = best[g - 1, i] + cost(i, j)
             t = int(np.argmin(c))
             best[g, j], arg[g, j] = c[t], i[t]
+            spans += [(first, j - 1, low, int(i[t])), (j + 1, last, int(i[t]), high)]
     labels = np.zeros(m, dtype=int)
     j = m
     for g in range(k, 0, -1):
@@ -154,19 +164,19 @@ def cluster_purpose_duration(trips: DataFrame, k: int = 3) -> DataFrame:
 
 
 def cluster_time_duration(trips: DataFrame, k: int = 4) -> DataFrame:
-    """Four clusters of trips by scaled start hour and duration, numbered by centre duration."""
+    """Four clusters of trips by scaled start hour and duration, numbered by centre duration.
+
+    The fit runs on the distinct (hour, duration) cells, weighted by their trips.
+    """
     base = (trips.filter(F.col("hour").isNotNull() & F.col("duration_min").isNotNull())
             .select("trip_id", F.col("hour").cast("double").alias("hour"), "duration_min"))
     scaled = standardize(base, ["hour", "duration_min"], suffix="_z").cache()
     cols = ["hour_z", "duration_min_z"]
-    model = best_kmeans(scaled, cols, k)
+    cells = scaled.groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("trips"))
+    model = best_kmeans(cells, cols, k, weight_col="trips")
     return renumbered(model, scaled, cols, [1, 0], "cluster").select("trip_id", "cluster")
 
 
-# Above this many distinct durations the exact split is replaced by weighted Lloyd iterations.
-EXACT_SPLIT_LIMIT = 4000
-
-
 def duration_groups(durations: DataFrame, k: int = 3) -> DataFrame:
     """Cut points of the best k-range split of durations, from their (value, count) table.
 
@@ -176,17 +186,7 @@ def duration_groups(durations: DataFrame, k: int = 3) -> DataFrame:
     counts = durations.groupBy("duration_min").agg(F.count(F.lit(1)).alias("n")).orderBy("duration_min")
     pdf = counts.toPandas()
     values, weights = pdf["duration_min"].to_numpy(float), pdf["n"].to_numpy(float)
-    if len(values) <= EXACT_SPLIT_LIMIT:
-        labels = optimal_1d_groups(values, weights, k)
-    else:
-        centres = np.quantile(np.repeat(values, 1), np.linspace(0.1, 0.9, k))
-        for _ in range(300):
-            labels = np.argmin(np.abs(values[:, None] - centres[None, :]), axis=1)
-            new = np.array([np.average(values[labels == g], weights=weights[labels == g])
-                            if (labels == g).any() else centres[g] for g in range(k)])
-            if np.allclose(new, centres):
-                break
-            centres = new
+    labels = optimal_1d_groups(values, weights, k)
     lows = [float(values[labels == g].min()) for g in sorted(set(labels))]
     highs = [float(values[labels == g].max()) for g in sorted(set(labels))]
     return durations.sparkSession.createDataFrame(
