@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.storage import is_committed
 
@@ -30,6 +30,10 @@ class ModelStore:
         """Write one MLlib model; a leftover of an interrupted attempt at this path is replaced."""
         model.write().overwrite().save(self.path(name, component))
 
+    def save_table(self, name: str, component: str, df: DataFrame) -> None:
+        """Write a table that belongs to a model; a leftover at this path is replaced likewise."""
+        df.write.mode("overwrite").parquet(self.path(name, component))
+
     def save_meta(self, name: str, meta: dict) -> None:
         df = self.spark.createDataFrame([(json.dumps(meta),)], "meta STRING")
         df.coalesce(1).write.mode("overwrite").parquet(self.path(name, "_meta"))

@@ -35,7 +35,11 @@ DESTINATION_FEATURES = ["hour", "weekday", "month", "miles", "category_code", "p
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Sizes of the tree ensembles: ``standard`` is the full size, ``fast`` a smaller preset."""
+    """Sizes of the tree ensembles: ``standard`` is the full size, ``fast`` a smaller preset.
+
+    Each leaf of a forest stores one probability per class, so the forest that
+    chooses among all stop places has its own, smaller size.
+    """
     gbt_iter: int
     gbt_depth: int
     gbt_step: float
@@ -44,11 +48,13 @@ class TreeSettings:
     rf_depth: int
     class_gbt_iter: int
     class_gbt_depth: int
+    place_trees: int
+    place_depth: int
 
 
 SETTINGS = {
-    "standard": TreeSettings(300, 6, 0.08, 0.8, 300, 15, 200, 5),
-    "fast": TreeSettings(40, 5, 0.1, 0.8, 40, 10, 10, 4),
+    "standard": TreeSettings(300, 6, 0.08, 0.8, 300, 15, 200, 5, 250, 12),
+    "fast": TreeSettings(40, 5, 0.1, 0.8, 40, 10, 10, 4, 20, 8),
 }
 
 
@@ -159,9 +165,6 @@ def attach_codes(df: DataFrame, codes: DataFrame, column: str, out_col: str) ->
             .withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0.0))))
 
 
-MANY_CLASSES = 50
-
-
 @dataclass
 class LabelModel:
     """A classifier over coded labels: a forest, optionally blended with one-vs-rest boosting."""
@@ -203,8 +206,12 @@ class LabelModel:
 
 
 def train_label_model(train: DataFrame, label: str, features: list[str], settings: TreeSettings,
-                      blend: bool = False, seed: int = 42) -> LabelModel:
-    """Fit a classifier for the text column ``label`` (codes in code-point order of labels)."""
+                      blend: bool = False, seed: int = 42, forest: tuple[int, int] | None = None) -> LabelModel:
+    """Fit a classifier for the text column ``label`` (codes in code-point order of labels).
+
+    ``forest`` gives its number of trees and their depth, if not those of ``settings``.
+    """
+    forest = forest or (settings.rf_trees, settings.rf_depth)
     labels = [r[0] for r in train.select(label).distinct().orderBy(label).collect()]
     index = {x: i for i, x in enumerate(labels)}
     mapping = F.create_map(*[a for x in labels for a in (F.lit(x), F.lit(float(index[x])))])
@@ -212,12 +219,7 @@ def train_label_model(train: DataFrame, label: str, features: list[str], setting
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels), "name": "_label"}}
     coded = train.withColumn("_label", mapping[F.col(label)].alias("_label", metadata=nominal))
     v = assemble(coded, features).cache()
-    trees, depth = settings.rf_trees, settings.rf_depth
-    if len(labels) > MANY_CLASSES:
-        # Each leaf stores one probability per class, so with hundreds of
-        # classes the forest is kept smaller to bound the model's size.
-        trees, depth = min(trees, 20), min(depth, 8)
-    rf = RandomForestClassifier(labelCol="_label", numTrees=trees, maxDepth=depth,
+    rf = RandomForestClassifier(labelCol="_label", numTrees=forest[0], maxDepth=forest[1],
                                 seed=seed).fit(v)
     gbts = []
     if blend:

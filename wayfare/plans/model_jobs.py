@@ -19,7 +19,7 @@ from wayfare.operators.ordering import INDEX, with_global_index
 from wayfare.session import shared_root
 from wayfare.sources.tables import read_table
 from wayfare.sources.trips import load_trips, parse_trip_records, valid_trips
-from wayfare.storage import input_fingerprint
+from wayfare.storage import input_fingerprint, write_once
 
 DEFAULT_SIGMA = 3.6
 CLASSIFIERS = {
@@ -48,7 +48,7 @@ def trip_data(spark: SparkSession, tables_dir: str | None, preset: str = "fast",
     """
     if raw is None:
         raw = read_table(spark, tables_dir, "trip_records")
-    version = input_fingerprint(raw, preset)
+    version = input_fingerprint(raw, preset, "metrics")
     store_dir = store_dir or f"{shared_root(spark)}/wayfare/models/trips/v={version}"
     valid = valid_trips(parse_trip_records(raw)).select(
         "trip_id", "miles", "hour", "weekday", "month", "duration_min", "category", "purpose",
@@ -65,11 +65,27 @@ def duration_split(data: TripData) -> DataFrame:
 
 
 def classifier_split(data: TripData, kind: str) -> DataFrame:
-    """Rows with the label, a category and a purpose; 20% test, stratified by the label."""
+    """All rows with the label; 20% test, stratified by the label."""
     label = CLASSIFIERS[kind][0]
-    rows = data.valid.filter(F.col(label).isNotNull() & F.col("category").isNotNull()
-                             & F.col("purpose").isNotNull())
-    return feat.holdout_split(rows, 0.2, 42, strata=label)
+    return feat.holdout_split(data.valid.filter(F.col(label).isNotNull()), 0.2, 42, strata=label)
+
+
+def split_sizes(split: DataFrame) -> dict:
+    """Rows of the training and the test part, as the metrics tables name them."""
+    return split.agg(F.count_if(~F.col("is_test")).alias("n_train"),
+                     F.count_if("is_test").alias("n_test")).first().asDict()
+
+
+def fit_quality(predictions: DataFrame, actual: str) -> dict:
+    """Holdout metrics of a regression."""
+    m = linear.regression_metrics(predictions, actual, "predicted").first()
+    return {name: m[name] for name in ("r2", "mae", "rmse")}
+
+
+def label_quality(predictions: DataFrame) -> dict:
+    """Holdout metrics of a classifier, from its actual and predicted labels."""
+    m = linear.classification_metrics(predictions).filter(F.col("label") == "macro avg").first()
+    return {"accuracy": m["accuracy"], "macro_f1": m["f1"]}
 
 
 def demand_split(data: TripData) -> DataFrame:
@@ -85,11 +101,10 @@ def load_duration(data: TripData) -> tm.DurationModel:
         split = duration_split(data)
         model = tm.train_duration(split.filter(~F.col("is_test")), data.settings)
         test = model.predict_scaled(model.scaler.apply(split.filter("is_test")))
-        m = linear.regression_metrics(test, "duration_min", "predicted").first()
         s.save_component("duration", "gbt", model.gbt)
         s.save_component("duration", "rf", model.rf)
-        s.save_meta("duration", {"scaler": model.scaler.to_json(), "rmse": m["rmse"],
-                                 "r2": m["r2"], "mae": m["mae"], "n_test": m["n"]})
+        s.save_meta("duration", {"scaler": model.scaler.to_json(), **split_sizes(split),
+                                 **fit_quality(test, "duration_min")})
     meta = s.meta("duration")
     return tm.DurationModel(tm.Scaler.from_json(meta["scaler"]),
                             GBTRegressionModel.load(s.path("duration", "gbt")),
@@ -97,27 +112,38 @@ def load_duration(data: TripData) -> tm.DurationModel:
 
 
 def load_demand(data: TripData):
+    """The stored demand model; trained first when missing, and stored with the hotspots."""
     s = data.store
     if not s.has("demand"):
         split = demand_split(data)
         model = tm.train_demand(split.filter(~F.col("is_test")), data.settings)
         s.save_component("demand", "gbt", model)
-        s.save_meta("demand", {})
+        whole = [F.col(c).cast("int").alias(c) for c in ("hour", "weekday")]
+        s.save_table("demand", "hotspots", ts.hotspots(data.valid).select(*whole, "start_loc", "trips"))
+        test = tm.predict_demand(model, split.filter("is_test"))
+        s.save_meta("demand", {**split_sizes(split), **fit_quality(test, "trips")})
     return GBTRegressionModel.load(s.path("demand", "gbt"))
 
 
 def load_classifier(data: TripData, kind: str) -> tm.LabelModel:
+    """A stored classifier; trained first when missing, and stored with its codes and metrics."""
     label, features, blend = CLASSIFIERS[kind]
     s = data.store
     if not s.has(kind):
         split = classifier_split(data, kind)
         model = tm.train_label_model(split.filter(~F.col("is_test")), label, features,
-                                     data.settings, blend=blend)
+                                     data.settings, blend=blend,
+                                     forest=(data.settings.place_trees, data.settings.place_depth)
+                                     if kind == "destination" else None)
         s.save_component(kind, "rf", model.rf)
         for i, g in enumerate(model.gbts):
             s.save_component(kind, f"gbt_{i}", g)
+        if "category_code" in features:
+            s.save_table(kind, "input_codes", data.codes.filter(F.col("column_name").isin("category", "purpose")))
+        test = model.predict(split.filter("is_test"), "predicted").select(F.col(label).alias("actual"), "predicted")
         s.save_meta(kind, {"labels": model.labels, "features": model.features,
-                           "gbts": len(model.gbts), "weight": model.gbt_weight})
+                           "gbts": len(model.gbts), "weight": model.gbt_weight,
+                           **split_sizes(split), **label_quality(test)})
     meta = s.meta(kind)
     gbts = [GBTClassificationModel.load(s.path(kind, f"gbt_{i}")) for i in range(meta["gbts"])]
     return tm.LabelModel(label, meta["features"], meta["labels"],
@@ -139,13 +165,13 @@ def demand_model(spark: SparkSession, tables_dir: str, preset: str = "fast") ->
     model = load_demand(data)
     test = demand_split(data).filter("is_test")
     return tm.predict_demand(model, test).select(
-        "hour", "weekday", "month", F.col("trips").alias("actual"), "predicted")
+        *[F.col(c).cast("int").alias(c) for c in ("hour", "weekday", "month")], F.col("trips").alias("actual"), "predicted")
 
 
 def _classifier_output(spark, tables_dir, kind, preset, with_prob=False) -> DataFrame:
     data = trip_data(spark, tables_dir, preset)
     model = load_classifier(data, kind)
-    test = classifier_split(data, kind).filter("is_test")
+    test = classifier_split(data, kind).filter("is_test AND category IS NOT NULL AND purpose IS NOT NULL")
     label = CLASSIFIERS[kind][0]
     out = model.predict(test, "predicted", "probability" if with_prob else None)
     cols = ["trip_id", F.col(label).alias("actual"), "predicted"]
@@ -173,38 +199,29 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_trip_models(spark: SparkSession, tables_dir: str, preset: str = "fast") -> DataFrame:
-    """Train (or load) all five trip models and report holdout metrics, one row per model."""
+    """Holdout metrics of all five trip models, one row per model; trains those that aren't stored.
+
+    The metrics are also written as the table ``metrics`` beside the models.
+    """
     data = trip_data(spark, tables_dir, preset)
+    train_missing(data)
     rows = []
-    dur = load_duration(data)
-    split = duration_split(data)
-    pred = dur.predict_scaled(dur.scaler.apply(split.filter("is_test")))
-    m = linear.regression_metrics(pred, "duration_min", "predicted").first()
-    counts = split.groupBy("is_test").count().collect()
-    n = {r["is_test"]: r["count"] for r in counts}
-    rows.append(("duration", "regression", n.get(False, 0), n.get(True, 0), m["r2"], m["mae"],
-                 m["rmse"], None, None))
-    dem = load_demand(data)
-    dsplit = demand_split(data)
-    dpred = tm.predict_demand(dem, dsplit.filter("is_test"))
-    m = linear.regression_metrics(dpred, "trips", "predicted").first()
-    n = {r["is_test"]: r["count"] for r in dsplit.groupBy("is_test").count().collect()}
-    rows.append(("demand", "regression", n.get(False, 0), n.get(True, 0), m["r2"], m["mae"],
-                 m["rmse"], None, None))
+    for name in ("duration", "demand", *CLASSIFIERS):
+        meta = data.store.meta(name)
+        rows.append((name, "classification" if name in CLASSIFIERS else "regression",
+                     *map(meta.get, ("n_train", "n_test", "r2", "mae", "rmse", "accuracy", "macro_f1"))))
+    metrics = spark.createDataFrame(rows, "model string, task string, n_train bigint, n_test bigint, "
+                                          "r2 double, mae double, rmse double, accuracy double, "
+                                          "macro_f1 double")
+    return spark.read.parquet(write_once(metrics, data.store.folder, "metrics", "all"))
+
+
+def train_missing(data: TripData) -> None:
+    """Train and store each trip model that isn't stored yet."""
+    load_duration(data)
+    load_demand(data)
     for kind in CLASSIFIERS:
-        model = load_classifier(data, kind)
-        csplit = classifier_split(data, kind)
-        out = model.predict(csplit.filter("is_test"), "predicted").select(
-            F.col(CLASSIFIERS[kind][0]).alias("actual"), "predicted")
-        cm = linear.classification_metrics(out)
-        acc = cm.select("accuracy").first()["accuracy"]
-        macro = cm.filter(F.col("label") == "macro avg").first()["f1"]
-        n = {r["is_test"]: r["count"] for r in csplit.groupBy("is_test").count().collect()}
-        rows.append((kind, "classification", n.get(False, 0), n.get(True, 0), None, None, None,
-                     acc, macro))
-    return spark.createDataFrame(rows, "model string, task string, n_train bigint, n_test bigint, "
-                                       "r2 double, mae double, rmse double, accuracy double, "
-                                       "macro_f1 double")
+        load_classifier(data, kind)
 
 
 def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5,
@@ -253,10 +270,9 @@ def counterfactual(spark: SparkSession, tables_dir: str, feature: str = "hour",
     data = trip_data(spark, tables_dir, preset)
     model = load_duration(data)
     base = data.valid.select("trip_id", "miles", "hour", "weekday", "month")
-    before = model.predict(base, "before").select("trip_id", "before")
-    changed = base.withColumn(feature, F.lit(float(value)))
-    after = model.predict(changed, "after").select("trip_id", "after")
-    j = before.join(after, "trip_id")
+    inputs = ["miles", "hour", "weekday", "month"]
+    before = model.predict(base, "before").select("trip_id", *inputs, "before")
+    j = model.predict(before.withColumn(feature, F.lit(float(value))), "after")
     delta = F.col("after") - F.col("before")
     return j.select("trip_id", "before", "after", delta.alias("delta"),
                     F.when(F.col("before") != 0, 100.0 * delta / F.col("before")).alias("pct_shift"))
@@ -336,22 +352,17 @@ def demand_forecast(spark: SparkSession, tables_dir: str, steps: int = 7,
     """Seven-day forecast of daily trips per start place; the chosen orders are written."""
     from wayfare.models.forecast import forecast_daily
     from wayfare.session import new_work_dir
-    from wayfare.storage import write_once
 
     raw = read_table(spark, tables_dir, "trip_records")
     out_dir = out_dir or new_work_dir(spark, "demand_forecast")
     fc = forecast_daily(load_trips(spark, tables_dir), "start_loc", "start_ts", steps)
-    path = write_once(fc, out_dir, "forecast", input_fingerprint(raw))
+    path = write_once(fc, out_dir, "forecast", input_fingerprint(raw, steps))
     stored = spark.read.parquet(path)
     write_once(stored.select("start_loc", "p", "d", "q").distinct(), out_dir, "orders",
-               input_fingerprint(raw))
+               input_fingerprint(raw, steps))
     return stored
 
 
 def train_trip_models_from(spark: SparkSession, raw: DataFrame, preset: str = "fast") -> None:
     """Train (or load) every trip model on a raw trip table such as the stored one."""
-    data = trip_data(spark, None, preset, raw=raw)
-    load_duration(data)
-    load_demand(data)
-    for kind in CLASSIFIERS:
-        load_classifier(data, kind)
+    train_missing(trip_data(spark, None, preset, raw=raw))
