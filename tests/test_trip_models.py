@@ -5,18 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wayfare.models import trip_models as tm
 from wayfare.plans import model_jobs as jobs
 
-tm.SETTINGS["few trees"] = tm.TreeSettings(10, 4, 0.1, 0.8, 10, 5, 2, 2, 5, 4)
-
 @pytest.fixture(scope="module")
 def metrics(spark, small):
-    return {r["model"]: r for r in jobs.train_trip_models(spark, small, preset="few trees").collect()}
+    return {r["model"]: r for r in jobs.train_trip_models(spark, small).collect()}
 
 
 def test_each_model_counts_every_labelled_trip(spark, small, metrics):
-    valid = jobs.trip_data(spark, small, preset="few trees").valid
+    valid = jobs.trip_data(spark, small).valid
     for kind, (label, _, _) in jobs.CLASSIFIERS.items():
         labelled = valid.filter(F.col(label).isNotNull()).count()
         assert metrics[kind]["n_train"] + metrics[kind]["n_test"] == labelled
@@ -25,7 +22,7 @@ def test_each_model_counts_every_labelled_trip(spark, small, metrics):
 
 
 def test_hotspots_codes_and_metrics_are_stored_with_the_models(spark, small, metrics):
-    store = jobs.trip_data(spark, small, preset="few trees").store
+    store = jobs.trip_data(spark, small).store
     assert spark.read.parquet(store.path("demand", "hotspots")).count() > 0
     codes = spark.read.parquet(store.path("destination", "input_codes"))
     assert {r[0] for r in codes.select("column_name").distinct().collect()} == {"category", "purpose"}
@@ -33,12 +30,12 @@ def test_hotspots_codes_and_metrics_are_stored_with_the_models(spark, small, met
 
 
 def test_overriding_an_input_with_its_own_value_changes_nothing(spark, small, metrics):
-    trips = jobs.trip_data(spark, small, preset="few trees").valid.filter("hour = 18").select("trip_id")
-    same = jobs.counterfactual(spark, small, "hour", 18, preset="few trees").join(trips, "trip_id")
+    trips = jobs.trip_data(spark, small).valid.filter("hour = 18").select("trip_id")
+    same = jobs.counterfactual(spark, small, "hour", 18).join(trips, "trip_id")
     assert same.count() > 0 and same.filter("abs(delta) > 1e-9").count() == 0
 
 
 def test_predicted_labels_occur_in_the_data(spark, small, metrics):
-    out = jobs.destination_model(spark, small, preset="few trees")
-    places = jobs.trip_data(spark, small, preset="few trees").valid.select(F.col("stop_loc").alias("predicted"))
+    out = jobs.destination_model(spark, small)
+    places = jobs.trip_data(spark, small).valid.select(F.col("stop_loc").alias("predicted"))
     assert out.count() > 0 and out.join(places, "predicted", "left_anti").count() == 0
