@@ -209,69 +209,55 @@ def cluster_durations(trips: DataFrame, k: int = 3) -> DataFrame:
             .orderBy("cluster"))
 
 
-def _partitions(n: int, k: int):
-    """All assignments of n items to exactly k non-empty, unlabelled groups."""
-    def rec(i, labels, used):
-        if i == n:
-            if used == k:
-                yield list(labels)
-            return
-        for g in range(min(used + 1, k)):
-            if n - i - 1 < k - max(used, g + 1):
-                continue
-            labels.append(g)
-            yield from rec(i + 1, labels, max(used, g + 1))
-            labels.pop()
-    yield from rec(0, [], 0)
-
+def best_partition(points: np.ndarray, k: int, starts: int = 200, seed: int = 42) -> np.ndarray:
+    """Split points into ``k`` non-empty groups with a small sum of squared distances.
 
-# Largest number of purposes for which every partition is tried.
-EXHAUSTIVE_LIMIT = 14
+    From each start, single points move between groups for as long as a move lowers
+    the sum (Hartigan and Wong, 1979); the best of all starts is returned. For a
+    handful of points this is the least sum there is.
+    """
+    n, rng = len(points), np.random.default_rng(seed)
+    k = min(k, n)
+    best, labels = np.inf, np.zeros(n, dtype=int)
+    for _ in range(starts if k > 1 else 0):
+        own = rng.permutation(np.arange(n) % k)
+        size = np.bincount(own, minlength=k).astype(float)
+        centre = np.array([points[own == g].mean(axis=0) for g in range(k)])
+        moved = True
+        while moved:
+            moved = False
+            for i, x in enumerate(points):
+                g = own[i]
+                if size[g] == 1:
+                    continue
+                away = ((centre - x) ** 2).sum(axis=1)
+                change = away * size / (size + 1)
+                change[g] = away[g] * size[g] / (size[g] - 1)
+                to = int(change.argmin())
+                if change[to] < change[g] - 1e-9:
+                    centre[g] -= (x - centre[g]) / (size[g] - 1)
+                    centre[to] += (x - centre[to]) / (size[to] + 1)
+                    size[g], size[to], own[i], moved = size[g] - 1, size[to] + 1, to, True
+        cost = ((points - centre[own]) ** 2).sum()
+        if cost < best - 1e-9:
+            best, labels = cost, own
+    return labels
 
 
 def cluster_purpose_profiles(matrix: DataFrame, k: int = 3) -> DataFrame:
     """Purposes grouped by their hourly trip profile (each hour standardised across purposes).
 
-    The profile matrix has one row per purpose and at most 24 columns, so the
-    partition is found by trying every split into k groups when there are few
-    purposes, and by the best of many k-means starts otherwise.
+    The profile matrix has one row per purpose and at most 24 columns; they
+    are split by :func:`best_partition`, however many purposes there are.
     """
     pdf = matrix.toPandas().pivot(index="purpose", columns="hour", values="trips").fillna(0.0)
     purposes = sorted(pdf.index.tolist())
     x = pdf.loc[purposes].to_numpy(float)
     sd = x.std(axis=0)
     z = np.where(sd > 0, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1), 0.0)
-    n = len(purposes)
-    k = min(k, n)
-    if n == 0:
-        labels = []
-    elif n <= EXHAUSTIVE_LIMIT:
-        best, labels = None, None
-        for cand in _partitions(n, k):
-            a = np.array(cand)
-            cost = sum(((z[a == g] - z[a == g].mean(axis=0)) ** 2).sum() for g in range(k))
-            if best is None or cost < best - 1e-12:
-                best, labels = cost, a
-    else:
-        rng = np.random.default_rng(42)
-        best, labels = None, None
-        for _ in range(200):
-            c = z[rng.choice(n, k, replace=False)]
-            for _ in range(100):
-                a = np.argmin(((z[:, None, :] - c[None]) ** 2).sum(axis=2), axis=1)
-                c2 = np.array([z[a == g].mean(axis=0) if (a == g).any() else c[g] for g in range(k)])
-                if np.allclose(c2, c):
-                    break
-                c = c2
-            cost = sum(((z[a == g] - c[g]) ** 2).sum() for g in range(k))
-            if len(set(a)) == k and (best is None or cost < best):
-                best, labels = cost, a
-    first = {}
-    for p, g in zip(purposes, labels):
-        first.setdefault(int(g), p)
-    order = {g: i for i, g in enumerate(sorted(first, key=lambda g: first[g]))}
-    return matrix.sparkSession.createDataFrame(
-        [(p, order[int(g)]) for p, g in zip(purposes, labels)], "purpose string, cluster int")
+    order: dict[int, int] = {}
+    rows = [(p, order.setdefault(int(g), len(order))) for p, g in zip(purposes, best_partition(z, k))]
+    return matrix.sparkSession.createDataFrame(rows, "purpose string, cluster int")
 
 
 def scaled_numeric(cleaned: DataFrame, exclude=ID_COLUMNS) -> tuple[DataFrame, list[str]]:
@@ -286,54 +272,36 @@ def scaled_numeric(cleaned: DataFrame, exclude=ID_COLUMNS) -> tuple[DataFrame, l
     return standardize(filled, names, suffix="").select(*names), names
 
 
+def with_segments(matrix: DataFrame, names: list[str], max_k: int = 5) -> DataFrame:
+    """Add ``segment`` to a scaled matrix; its row count sets the number of segments."""
+    k = min(max_k, max(2, matrix.count() // 100))
+    return renumbered(best_kmeans(matrix, names, k), matrix, names, [0], "segment")
+
+
 def auto_segments(cleaned: DataFrame, exclude=ID_COLUMNS, max_k: int = 5) -> DataFrame:
     """Segments of any table's rows from all numeric columns, k set by the row count."""
-    spark = cleaned.sparkSession
     matrix, names = scaled_numeric(cleaned, exclude)
-    n = matrix.count()
-    if n < 10 or not names:
-        return spark.createDataFrame([], "segment int, x1 double, x2 double")
-    k = min(max_k, max(2, n // 100))
-    matrix = matrix.cache()
-    model = best_kmeans(matrix, names, k)
-    out = renumbered(model, matrix, names, [0], "segment")
+    if not names or matrix.count() < 10:
+        return cleaned.sparkSession.createDataFrame([], "segment int, x1 double, x2 double")
     x2 = F.col("x2") if "x2" in names else F.lit(None).cast("double")
-    return out.select("segment", "x1", x2.alias("x2"))
+    return with_segments(matrix.cache(), names, max_k).select("segment", "x1", x2.alias("x2"))
 
 
-def pca_projection(cleaned: DataFrame, exclude=ID_COLUMNS) -> DataFrame:
-    """Projections on the first two principal components, with their variance shares.
+def with_projection(matrix: DataFrame, names: list[str]) -> DataFrame:
+    """Add the first two principal components and their variance shares to a scaled matrix.
 
     The covariance comes from one Gram-matrix aggregation; the eigenvectors
     of the p x p matrix are found in NumPy and the projection is a column
     expression.
     """
-    spark = cleaned.sparkSession
-    matrix, names = scaled_numeric(cleaned, exclude)
-    schema = "pc1 double, pc2 double, explained1 double, explained2 double"
-    if len(names) < 2:
-        return spark.createDataFrame([], schema)
     g, _, n = gram_sums(matrix.withColumn("_y", F.lit(0.0)), names, "_y")
-    if n < 10:
-        return spark.createDataFrame([], schema)
     mean = g[0, 1:] / n
-    cov = (g[1:, 1:] - n * np.outer(mean, mean)) / (n - 1)
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1]
-    vals, vecs = vals[order], vecs[:, order]
-    total = vals.sum()
-    comps = []
-    for j in range(2):
-        v = vecs[:, j]
-        if v[np.argmax(np.abs(v))] < 0:
-            v = -v
-        comps.append(v)
-
-    def proj(v):
-        e = F.lit(0.0)
-        for name, w, m in zip(names, v, mean):
-            e = e + (F.col(name) - F.lit(float(m))) * F.lit(float(w))
-        return e
-    return matrix.select(proj(comps[0]).alias("pc1"), proj(comps[1]).alias("pc2"),
-                         F.lit(float(vals[0] / total) if total else None).cast("double").alias("explained1"),
-                         F.lit(float(vals[1] / total) if total else None).cast("double").alias("explained2"))
+    values, vectors = np.linalg.eigh((g[1:, 1:] - n * np.outer(mean, mean)) / (n - 1))
+    total = values.sum()
+    out = matrix
+    for i in (1, 2):
+        v = vectors[:, -i]
+        v = -v if v[np.argmax(np.abs(v))] < 0 else v
+        out = out.withColumn(f"pc{i}", sum(((F.col(c) - float(m)) * float(w) for c, w, m in zip(names, v, mean)), F.lit(0.0)))
+        out = out.withColumn(f"explained{i}", F.lit(float(values[-i] / total) if total else None).cast("double"))
+    return out

@@ -6,13 +6,15 @@ its own ``applyInPandas`` group. Without a statistics library the
 ARMA(p, q) part of each ARIMA(p, d, q) candidate is estimated by the
 Hannan-Rissanen two-stage least-squares method (1982): a long
 autoregression supplies residuals, then the series is regressed on its own
-lags and the lagged residuals. Candidates are compared by AIC over the same
-time points. Results approximate, not equal, maximum-likelihood fits.
+lags and the lagged residuals. Before its first day a series is taken to stand
+at its mean, so short series compare orders too. Candidates are compared by AIC
+over the same time points. Results approximate, not equal, maximum-likelihood fits.
 """
 
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -65,7 +67,7 @@ def _fit_arma(w: np.ndarray, p: int, q: int, start: int, e: np.ndarray | None =
     x = np.column_stack([np.ones(len(t)), _lags(w, t, p), _lags(e, t, q)])
     coef = np.linalg.lstsq(x, w[t], rcond=None)[0]
     c, phi, theta = coef[0], coef[1:1 + p], coef[1 + p:]
-    return c, phi, theta, _residuals(w, c, phi, theta)
+    return (c, phi, theta, _residuals(w, c, phi, theta)) if _steady(phi, theta) else None
 
 
 def _residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
@@ -107,22 +109,31 @@ def _forecast_arma(w: np.ndarray, resid: np.ndarray, c, phi, theta, steps: int)
     return np.array(out)
 
 
+def _steady(phi: np.ndarray, theta: np.ndarray) -> bool:
+    """Whether neither part of an ARMA process grows without limit."""
+    roots = np.concatenate([np.roots(np.concatenate(([1.0], -phi))), np.roots(np.concatenate(([1.0], theta)))])
+    return bool(np.all(np.abs(roots) < 1.0))
+
+
 def fit_and_forecast(y: np.ndarray, steps: int = 7) -> tuple[np.ndarray, tuple]:
-    """Forecast ``steps`` values after ``y`` with the AIC-best candidate order."""
+    """Forecast ``steps`` values after ``y`` with the AIC-best candidate order.
+
+    Candidates that would grow without limit, or have too few days for their
+    order, are passed over. If none is left, the last value is repeated.
+    """
     y = np.asarray(y, dtype=float)
     if np.all(y == y[0]):
         return np.full(steps, y[0]), FALLBACK
-    common = max(P_VALUES) + max(D_VALUES) + LONG_AR + max(Q_VALUES)
+    ahead = max(P_VALUES) + LONG_AR + max(Q_VALUES)
     best = None
     for d in D_VALUES:
         w = np.diff(y, n=d) if d else y
+        w = np.concatenate([np.full(ahead, w.mean()), w])
+        start = ahead + max(D_VALUES) - d
         stage_one = long_ar_residuals(w)
         for p in P_VALUES:
             for q in Q_VALUES:
-                start = common - d
-                if len(w) - start < p + q + 5:
-                    continue
-                fit = _fit_arma(w, p, q, start, stage_one)
+                fit = _fit_arma(w, p, q, start, stage_one) if len(w) - start >= p + q + 5 else None
                 if fit is None:
                     continue
                 c, phi, theta, resid = fit
@@ -132,36 +143,32 @@ def fit_and_forecast(y: np.ndarray, steps: int = 7) -> tuple[np.ndarray, tuple]:
                 if best is None or aic < best[0] - 1e-9:
                     best = (aic, (p, d, q), fit, w)
     if best is None:
-        order = FALLBACK
-        d = order[1]
-        w = np.diff(y, n=d)
-        fit = _fit_arma(w, order[0], order[2], 0) if len(w) > order[0] + 2 else None
-        if fit is None:
-            return np.full(steps, y[-1]), order
-    else:
-        _, order, fit, w = best
-    c, phi, theta, resid = fit
-    fw = _forecast_arma(w, resid, c, phi, theta, steps)
-    if order[1] == 1:
-        fw = y[-1] + np.cumsum(fw)
-    fw[~np.isfinite(fw)] = y[-1]
-    return fw, order
-
-
-def daily_series(df: DataFrame, key: str, ts_col: str) -> DataFrame:
-    """(key, day, n): counts per key and day from the key's first day to the global last day."""
+        return np.full(steps, y[-1]), FALLBACK
+    _, order, (c, phi, theta, resid), w = best
+    forecast = _forecast_arma(w, resid, c, phi, theta, steps)
+    return (y[-1] + np.cumsum(forecast) if order[1] else forecast), order
+
+
+def daily_series(df: DataFrame, key: str, ts_col: str, until: date | None = None) -> DataFrame:
+    """(key, day, n): counts per key and day from the key's first day to ``until``.
+
+    Without ``until`` that is the last day of the whole table; later rows don't count.
+    """
     counted = (df.filter(F.col(key).isNotNull() & F.col(ts_col).isNotNull())
                .groupBy(key, F.to_date(ts_col).alias("day")).agg(F.count(F.lit(1)).alias("n")))
-    last = counted.agg(F.max("day").alias("last_day"))
+    if until:
+        counted = counted.filter(F.col("day") <= F.lit(until))
+    last = counted.agg(F.lit(until).alias("last_day") if until else F.max("day").alias("last_day"))
     spans = counted.groupBy(key).agg(F.min("day").alias("first_day")).crossJoin(F.broadcast(last))
     days = spans.select(key, "last_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
     return (days.join(counted, [key, "day"], "left")
             .select(key, "day", "last_day", F.coalesce("n", F.lit(0)).cast("double").alias("n")))
 
 
-def forecast_daily(df: DataFrame, key: str, ts_col: str, steps: int = 7, min_days: int = 10) -> DataFrame:
-    """Forecast of daily counts for ``steps`` days after the global last day, per key."""
-    series = daily_series(df, key, ts_col)
+def forecast_daily(df: DataFrame, key: str, ts_col: str, steps: int = 7, min_days: int = 10,
+                   until: date | None = None) -> DataFrame:
+    """Forecast of daily counts per key for ``steps`` days after ``until`` (the table's last day if not given)."""
+    series = daily_series(df, key, ts_col, until)
 
     def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("day")

@@ -217,3 +217,42 @@ def revenue_leakage(trips: DataFrame, bins: int = 20) -> DataFrame:
                     (F.col("d_lo") + F.col("duration_bin") * d_w).alias("duration_low"),
                     (F.col("d_lo") + (F.col("duration_bin") + 1) * d_w).alias("duration_high"),
                     "leakage_sum", "trips"))
+
+
+def leakage_report(trips: DataFrame, bins: int = 20) -> DataFrame:
+    """The leakage grid in full: median pace, edges and totals of every bin, and each cell.
+
+    Pace is minutes per mile; leakage is what a trip's pace has above the median.
+    Bins are found by whole-number division of decimals, so values on an edge
+    always fall in the upper bin.
+    """
+    from wayfare.operators.ordering import exact_quantiles
+
+    exact = "decimal(18,6)"
+    rows = (trips.filter(F.col("duration_min").isNotNull() & (F.col("miles") != 0) & (F.abs("miles") < float("inf")))
+            .select(F.col("miles").cast(exact).alias("miles"), F.col("duration_min").cast(exact).alias("duration"),
+                    (F.col("duration_min") / F.col("miles")).alias("pace")))
+    median = exact_quantiles(rows, "pace", [0.5]).select(F.col("q0").alias("median"), F.col("n").alias("all_trips"))
+    limits = rows.agg(*[f(c).alias(f"{c}_{side}") for c in ("miles", "duration") for side, f in (("lo", F.min), ("hi", F.max))])
+    facts = median.crossJoin(limits).checkpoint(eager=True)  # one row
+    bin_of = lambda c: F.expr(f"CAST(CASE WHEN {c}_hi = {c}_lo THEN 0 ELSE least({bins - 1}, "
+                              f"({bins} * ({c} - {c}_lo)) div ({c}_hi - {c}_lo)) END AS INT)").alias(f"{c}_bin")
+    cells = (rows.crossJoin(F.broadcast(facts))
+             .select(bin_of("miles"), bin_of("duration"), F.greatest(F.col("pace") - F.col("median"), F.lit(0.0)).alias("leakage"))
+             .groupBy("miles_bin", "duration_bin").agg(F.sum("leakage").alias("value"), F.count(F.lit(1)).alias("trips"))
+             .checkpoint(eager=True))  # at most bins * bins rows
+    none = F.lit(None).cast("double")
+    shape = lambda part, miles, duration, low, high, value, n: [
+        F.lit(part).alias("part"), miles.cast("int").alias("miles_bin"), duration.cast("int").alias("duration_bin"),
+        F.round(low, 6).alias("low"), F.round(high, 6).alias("high"), F.round(value, 6).alias("value"), n.cast("bigint").alias("trips")]
+    out = facts.filter("all_trips > 0").select(*shape("median", none, none, none, none, F.col("median"), F.col("all_trips")))
+    for c in ("miles", "duration"):
+        sums = cells.groupBy(F.col(f"{c}_bin").alias("id")).agg(F.sum("value").alias("value"), F.sum("trips").alias("trips"))
+        low, high = F.col(f"{c}_lo").cast("double"), F.col(f"{c}_hi").cast("double")
+        edge = lambda i: low + (high - low) * i / float(bins)
+        own = F.col("id") if c == "miles" else none, F.col("id") if c == "duration" else none
+        every = facts.filter("all_trips > 0").crossJoin(facts.sparkSession.range(bins)).join(sums, "id", "left")
+        out = out.unionByName(every.select(*shape(c, *own, edge(F.col("id")), edge(F.col("id") + 1),
+                                                  F.coalesce("value", F.lit(0.0)), F.coalesce("trips", F.lit(0)))))
+    return out.unionByName(cells.select(*shape("cell", F.col("miles_bin"), F.col("duration_bin"), none, none,
+                                               F.col("value"), F.col("trips"))))

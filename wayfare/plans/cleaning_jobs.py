@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wayfare.functions.money import estimate_fare
 from wayfare.operators import cleaning as cl
-from wayfare.operators.columns import data_fields
+from wayfare.operators.columns import data_fields, q, role
+from wayfare.operators.expenses import match_expenses, spending_by_purpose
 from wayfare.session import new_work_dir
 from wayfare.sources.tables import read_table
+from wayfare.sources.trips import parse_trip_records
 from wayfare.storage import input_fingerprint, write_once
 
 EXPENSES = "expense_sheet"
@@ -69,3 +73,37 @@ def quality_score(spark: SparkSession, tables_dir: str, table: str = FLEET) -> D
     raw = read_table(spark, tables_dir, table)
     _, cleaned, _ = clean_table(spark, tables_dir, table)
     return cl.quality_score(raw.count(), len(data_fields(raw)), cleaned)
+
+
+def cleaned_rows(spark: SparkSession, tables_dir: str, table: str = EXPENSES, out_dir: str | None = None,
+                 preview_rows: int = 10) -> DataFrame:
+    """The cleaned upload, a row per cell with its final type and value; its first rows are written as a preview."""
+    out_dir = out_dir or new_work_dir(spark, f"clean_{table}")
+    _, cleaned, _ = clean_table(spark, tables_dir, table, out_dir)
+    write_once(cleaned.orderBy("row_no").limit(preview_rows), out_dir, f"{table}_preview",
+               input_fingerprint(read_table(spark, tables_dir, table)))
+    kinds = {"date": "timestamp", "numeric": "number"}
+
+    def cell(name: str, dtype) -> Column:
+        kind = kinds.get(role(dtype), "text")
+        value = lambda own, to: (q(name) if kind == own else F.lit(None)).cast(to)
+        return F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("kind"),
+                        value("text", "string").alias("text_value"), value("number", "double").alias("number_value"),
+                        value("timestamp", "timestamp_ntz").alias("time_value"))
+
+    return cleaned.select("row_no", F.inline(F.array(*[cell(f.name, f.dataType) for f in data_fields(cleaned)])))
+
+
+def trip_expenses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Spending against fare revenue per trip purpose; expenses without a trip are written with the reason."""
+    raw = read_table(spark, tables_dir, EXPENSES)
+    records = read_table(spark, tables_dir, "trip_records")
+    trips = parse_trip_records(records).select("trip_id", "purpose", F.when(
+        F.col("miles").isNotNull() & F.col("start_ts").isNotNull(), estimate_fare("miles", "hour")).alias("fare"))
+    expenses = _without_empty_and_repeats(raw)
+    missing = [c for c in ("trip_ref", "amount") if c not in expenses.columns]
+    matched = match_expenses(expenses.withColumns({c: F.lit(None).cast("string") for c in missing}), trips)
+    out_dir, version = out_dir or new_work_dir(spark, "trip_expenses"), input_fingerprint(raw, input_fingerprint(records))
+    stored = spark.read.parquet(write_once(matched, out_dir, "expenses", version))
+    write_once(stored.filter("reason IS NOT NULL").select("row_no", "reason"), out_dir, "quarantined", version)
+    return spending_by_purpose(stored)

@@ -61,18 +61,21 @@ def auto_segments(spark: SparkSession, tables_dir: str, table: str = "fleet_dail
 
 def pca_projection(spark: SparkSession, tables_dir: str, table: str = "fleet_daily",
                    out_dir: str | None = None) -> DataFrame:
-    """Principal-component scatter; rows with their segment and anomaly label are written too."""
+    """Principal-component scatter of a table's rows.
+
+    The written table ``scatter`` also holds each row's segment, anomaly score and
+    anomaly flag.
+    """
     raw = read_table(spark, tables_dir, table)
-    cleaned = auto_clean(raw).table
-    pcs = cl.pca_projection(cleaned)
-    segments = cl.auto_segments(cleaned)
-    matrix, names = cl.scaled_numeric(cleaned)
-    if names:
-        flagged = anom.fit_isolation_forest(matrix, names, trees=100, share=0.05).flag(matrix)
-        write_once(flagged.select("score", "is_anomaly"), out_dir or new_work_dir(spark, "pca"),
-                   "anomaly_labels", input_fingerprint(raw))
-    write_once(segments, out_dir or new_work_dir(spark, "pca"), "segments", input_fingerprint(raw))
-    return pcs
+    matrix, names = cl.scaled_numeric(auto_clean(raw).table)
+    matrix = matrix.checkpoint(eager=True)
+    if len(names) < 2 or matrix.count() < 10:
+        return spark.createDataFrame([], "pc1 double, pc2 double, explained1 double, explained2 double")
+    forest = anom.fit_isolation_forest(matrix, names, trees=100, share=0.05)
+    scatter = forest.flag(cl.with_projection(cl.with_segments(matrix, names), names)).select(
+        "pc1", "pc2", "explained1", "explained2", "segment", "score", "is_anomaly")
+    path = write_once(scatter, out_dir or new_work_dir(spark, "pca"), "scatter", input_fingerprint(raw))
+    return spark.read.parquet(path).select("pc1", "pc2", "explained1", "explained2")
 
 
 # Fleet log columns for the leaderboard; the last one is predicted from the others.

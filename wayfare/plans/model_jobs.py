@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
@@ -16,7 +17,7 @@ from wayfare.models.store import ModelStore
 from wayfare.operators import features as feat
 from wayfare.operators import trip_stats as ts
 from wayfare.operators.ordering import INDEX, with_global_index
-from wayfare.session import shared_root
+from wayfare.session import new_work_dir, shared_root
 from wayfare.sources.tables import read_table
 from wayfare.sources.trips import load_trips, parse_trip_records, valid_trips
 from wayfare.storage import input_fingerprint, write_once
@@ -351,7 +352,6 @@ def demand_forecast(spark: SparkSession, tables_dir: str, steps: int = 7,
                     out_dir: str | None = None) -> DataFrame:
     """Seven-day forecast of daily trips per start place; the chosen orders are written."""
     from wayfare.models.forecast import forecast_daily
-    from wayfare.session import new_work_dir
 
     raw = read_table(spark, tables_dir, "trip_records")
     out_dir = out_dir or new_work_dir(spark, "demand_forecast")
@@ -363,6 +363,28 @@ def demand_forecast(spark: SparkSession, tables_dir: str, steps: int = 7,
     return stored
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str, days: int = 7, out_dir: str | None = None) -> DataFrame:
+    """Forecast the last known days from those before, per start place, and compare; mean errors are written."""
+    from wayfare.models.forecast import forecast_daily
+
+    raw = read_table(spark, tables_dir, "trip_records")
+    trips = load_trips(spark, tables_dir).filter("start_ts IS NOT NULL AND start_loc IS NOT NULL").select(
+        "start_loc", "start_ts", F.to_date("start_ts").alias("day"))
+    last = trips.agg(F.max("day")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], "start_loc string, day date, actual bigint, forecast double")
+    until = last - timedelta(days=days)
+    actual = trips.filter(F.col("day") > F.lit(until)).groupBy("start_loc", "day").agg(F.count(F.lit(1)).alias("actual"))
+    compared = (forecast_daily(trips, "start_loc", "start_ts", days, until=until)
+                .join(actual, ["start_loc", "day"], "left")
+                .select("start_loc", "day", F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"), "forecast"))
+    out_dir, version = out_dir or new_work_dir(spark, "forecast_backtest"), input_fingerprint(raw, days)
+    stored = spark.read.parquet(write_once(compared, out_dir, "compared", version))
+    write_once(stored.groupBy("start_loc").agg(F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mean_error")),
+               out_dir, "errors", version)
+    return stored
+
+
 def train_trip_models_from(spark: SparkSession, raw: DataFrame, preset: str = "fast") -> None:
     """Train (or load) every trip model on a raw trip table such as the stored one."""
     train_missing(trip_data(spark, None, preset, raw=raw))

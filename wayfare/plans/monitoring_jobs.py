@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.models import anomalies as anom
-from wayfare.models.isolation_forest import load_model, save_model
+from wayfare.models.isolation_forest import IsolationForestModel, load_model, save_model
 from wayfare.operators import monitor as mon
 from wayfare.operators import pricing
 from wayfare.operators import profiling as prof
 from wayfare.operators import stats
 from wayfare.operators.cleaning import auto_clean as clean
 from wayfare.operators.cleaning import quality_score
-from wayfare.operators.columns import columns_of_role, data_fields
+from wayfare.operators.columns import columns_of_role, data_fields, q
 from wayfare.session import new_work_dir, shared_root
-from wayfare.sources.tables import read_table
+from wayfare.sources.tables import SCHEMAS, read_table
 from wayfare.sources.trips import load_trips
-from wayfare.storage import input_fingerprint, write_once
+from wayfare.storage import input_fingerprint, path_exists, write_once
 
 SNAPSHOTS = "run_snapshots"
 
 
-def run_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number the runs per dataset; write the full history and the kept (newest 50) history."""
+def recorded_runs(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """The given snapshots and the runs that :func:`auto_analyze` appended in ``history_dir``."""
     snaps = read_table(spark, tables_dir, SNAPSHOTS)
+    if history_dir and path_exists(spark, history_dir):
+        return snaps.unionByName(spark.read.schema(SCHEMAS[SNAPSHOTS]).parquet(history_dir))
+    return snaps
+
+
+def run_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                history_dir: str | None = None) -> DataFrame:
+    """Number the runs per dataset; write the full history and the kept (newest 50) history."""
+    snaps = recorded_runs(spark, tables_dir, history_dir)
     history = mon.run_history(snaps)
     out_dir = out_dir or new_work_dir(spark, "run_history")
     version = input_fingerprint(snaps)
@@ -59,8 +71,24 @@ def recommended_actions(spark: SparkSession, tables_dir: str, anomaly_pct: float
                                    best.filter(F.col("segment") == "ALL"))
 
 
-def trip_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anom.trip_anomalies(load_trips(spark, tables_dir))
+def stored_preset(spark: SparkSession, tables_dir: str, name: str,
+                  model_dir: str | None = None) -> IsolationForestModel:
+    """The anomaly model of a preset for these trips; trained and stored first when missing."""
+    folder = f"{model_dir or shared_root(spark) + '/wayfare/models/anomalies'}/{name}"
+    version = input_fingerprint(read_table(spark, tables_dir, "trip_records"))
+    model = load_model(spark, folder, version)
+    if model is None:
+        save_model(anom.fit_preset(load_trips(spark, tables_dir), anom.PRESETS[name]), spark, folder, version)
+        model = load_model(spark, folder, version)
+    return model
+
+
+def trip_anomalies(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every trip's anomaly score and flag under each preset; the models are stored."""
+    trips = load_trips(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [
+        anom.flag_trips(trips, preset, stored_preset(spark, tables_dir, name, model_dir))
+        for name, preset in anom.PRESETS.items()])
 
 
 def anomaly_rate(spark: SparkSession, tables_dir: str, table: str = "fleet_daily") -> DataFrame:
@@ -71,17 +99,10 @@ def anomalous_trips(spark: SparkSession, tables_dir: str, limit: int = 20,
                     model_dir: str | None = None) -> DataFrame:
     """The first ``limit`` trips (by trip_id) flagged by the stored basic anomaly model.
 
-    The model is looked up by the input's fingerprint and trained only when
-    missing.
+    It is the model that :func:`trip_anomalies` stores, trained only when missing.
     """
-    raw = read_table(spark, tables_dir, "trip_records")
+    model = stored_preset(spark, tables_dir, "basic", model_dir)
     trips = load_trips(spark, tables_dir)
-    model_dir = model_dir or f"{shared_root(spark)}/wayfare/models/anomaly_basic"
-    version = input_fingerprint(raw)
-    model = load_model(spark, model_dir, version)
-    if model is None:
-        save_model(anom.fit_preset(trips, anom.PRESETS["basic"]), spark, model_dir, version)
-        model = load_model(spark, model_dir, version)
     rows = trips.filter(F.col("miles").isNotNull() & F.col("duration_min").isNotNull()).select(
         "trip_id", "start_ts", "start_loc", "miles", "duration_min")
     return (model.flag(rows).filter("is_anomaly").orderBy("trip_id").limit(limit)
@@ -93,11 +114,12 @@ ORDER_COLUMNS = ("row_no", "trip_id")
 
 
 def analyze_table(spark: SparkSession, raw: DataFrame, dataset: str, snapshots: DataFrame,
-                  out_dir: str) -> DataFrame:
+                  out_dir: str, history_dir: str) -> DataFrame:
     """Clean, profile, score, compare with the last run, flag anomalies, alert and record the run.
 
     The cleaned table is written once and every profile section is computed
-    from the written copy. Returns the one-row summary.
+    from the written copy. Each call appends one run to ``history_dir``, under the
+    next free run id of ``snapshots``. Returns the one-row summary.
     """
     order_col = next((c for c in ORDER_COLUMNS if c in raw.columns), None)
     exclude = ORDER_COLUMNS
@@ -130,14 +152,17 @@ def analyze_table(spark: SparkSession, raw: DataFrame, dataset: str, snapshots:
     change = (100.0 * (rows_out - prev) / prev) if prev else None
     actions = mon.recommended_actions(spark, score, rate["anomaly_pct"], None, None)
     write_once(actions, out_dir, "actions", version)
-    means = cleaned.agg(*[F.avg(c).alias(c) for c in numeric]).first() if numeric else {}
-    next_run = snapshots.agg(F.max("run_id")).first()[0] or 0
-    run_rows = [(dataset, next_run + 1, rows_out, score, c, means[c]) for c in numeric]
-    run = (spark.createDataFrame(run_rows, "dataset string, run_id bigint, row_count bigint, "
-                                           "quality_score int, column_name string, mean double")
-           .withColumn("run_ts", F.localtimestamp()))
-    write_once(run.select("dataset", "run_id", "run_ts", "row_count", "quality_score",
-                          "column_name", "mean"), out_dir, "run_history_append", version)
+    means = cleaned.agg(*[F.avg(q(c)).alias(c) for c in numeric]).first().asDict() if numeric else {}
+    last_means = mon.latest_run_means(snapshots, dataset)
+    write_once(mon.table_alerts(spark, rate["anomaly_pct"], means, last_means), out_dir, "alerts",
+               input_fingerprint(snapshots, version))
+    run_id = (snapshots.agg(F.max("run_id")).first()[0] or 0) + 1
+    run = (spark.createDataFrame([(dataset, run_id, rows_out, score, c, means.get(c)) for c in numeric or [None]],
+                                 "dataset string, run_id bigint, row_count bigint, quality_score int, "
+                                 "column_name string, mean double")
+           .withColumn("run_ts", F.lit(datetime.now()).cast("timestamp_ntz")))
+    (run.select("dataset", "run_id", "run_ts", "row_count", "quality_score", "column_name", "mean")
+     .coalesce(1).write.mode("append").parquet(history_dir))
     return spark.createDataFrame(
         [(dataset, rows_in, cols_in, rows_out, cols_out, score, prev, change,
           float(rate["anomaly_pct"]))],
@@ -150,11 +175,16 @@ ANALYSED_TABLES = [("expense_sheet", "expense_sheet.csv"), ("fleet_daily", "flee
                    ("trip_records", "trip_records.csv")]
 
 
-def auto_analyze(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    snaps = read_table(spark, tables_dir, SNAPSHOTS)
-    out = None
-    for table, dataset in ANALYSED_TABLES:
-        folder = out_dir or new_work_dir(spark, f"analyze_{table}")
-        row = analyze_table(spark, read_table(spark, tables_dir, table), dataset, snaps, folder)
-        out = row if out is None else out.unionByName(row)
-    return out
+def auto_analyze(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 history_dir: str | None = None) -> DataFrame:
+    """Analyse each uploaded table and append its run to the history in ``history_dir``.
+
+    Pass the same ``history_dir`` to later calls, and to :func:`run_history`, to
+    compare runs with each other.
+    """
+    out_dir = out_dir or new_work_dir(spark, "analyze")
+    history_dir = history_dir or f"{out_dir}/run_snapshots"
+    return reduce(DataFrame.unionByName, [
+        analyze_table(spark, read_table(spark, tables_dir, table), dataset,
+                      recorded_runs(spark, tables_dir, history_dir), f"{out_dir}/{table}", history_dir)
+        for table, dataset in ANALYSED_TABLES])

@@ -99,3 +99,7 @@ def price_what_if(spark: SparkSession, tables_dir: str, elasticity: float = -1.2
 
 def best_price(spark: SparkSession, tables_dir: str, elasticity: float = -1.2) -> DataFrame:
     return pricing.best_price(price_what_if(spark, tables_dir, elasticity))
+
+
+def leakage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return wh.leakage_report(load_trips(spark, tables_dir))

@@ -18,6 +18,9 @@ SCHEMAS = {
     "ride_events": (
         "ride_id STRING, event_ts TIMESTAMP, location STRING, miles DOUBLE, "
         "category STRING, purpose STRING, status STRING, received_at TIMESTAMP"),
+    "trip_feed": (
+        "feed_id BIGINT, batch_id BIGINT, start_date STRING, end_date STRING, category STRING, "
+        "start_loc STRING, stop_loc STRING, miles DOUBLE, purpose STRING"),
     "trip_submissions": (
         "submission_id BIGINT, submitted_at TIMESTAMP_NTZ, start_text STRING, "
         "end_text STRING, category STRING, start_loc STRING, stop_loc STRING, "

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -81,42 +81,87 @@ def event_counts(spark: SparkSession, partials_dir: str) -> DataFrame:
                                           F.count(F.lit(1)).cast("bigint").alias("rides"))
 
 
+def write_updates(updates: DataFrame, folder: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    """Write what each batch changes in a running aggregate to ``folder/batch=<id>``."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{folder}/batch={batch_id}")
+
+    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint_dir))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
+    """The latest state of every row of a running aggregate."""
+    updates = spark.read.parquet(folder).drop("batch")
+    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    return (updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+            .select(*keys, "_row.*"))
+
+
 def kpi_updates(trips: DataFrame, updates_dir: str, checkpoint_dir: str, lateness: str = "45 days",
                 available_now: bool = True) -> StreamingQuery:
     """Keep trips, fare and surge sums per (start day, hour) current as trips arrive.
 
     The watermark drops trips starting more than ``lateness`` before the
     latest start seen in earlier batches, and bounds the state to the open
-    days. Updated cells of each batch go to ``updates_dir/batch=<id>``.
+    days. Trip times are read as UTC, so days don't depend on the session's time
+    zone. Updated cells of each batch go to ``updates_dir/batch=<id>``.
     """
     parsed = parse_trip_records(trips).filter(F.col("start_ts").isNotNull())
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("start_ts"))
     timed = parsed.select(
-        F.col("start_ts").cast("timestamp").alias("event_time"), "hour", "miles",
+        F.timestamp_seconds(seconds).alias("event_time"), F.to_date("start_ts").alias("day"), "hour",
         F.when(F.col("miles").isNotNull(), surge_multiplier("hour")).alias("surge"),
         F.when(F.col("miles").isNotNull(), estimate_fare("miles", "hour")).alias("fare"))
     cells = (timed.withWatermark("event_time", lateness)
              .groupBy(F.window("event_time", "1 day").alias("w"), "hour")
-             .agg(F.count(F.lit(1)).alias("trips"), F.count("fare").alias("fare_trips"),
+             .agg(F.min("day").alias("day"), F.count(F.lit(1)).alias("trips"), F.count("fare").alias("fare_trips"),
                   F.sum("fare").alias("fare_sum"), F.sum("surge").alias("surge_sum")))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.select(F.to_date(F.col("w.start")).alias("day"), "hour", "trips",
-                                      "fare_trips", "fare_sum", "surge_sum",
-                                      F.lit(batch_id).cast("long").alias("batch_id")),
-                         f"{updates_dir}/batch={batch_id}")
-
-    writer = (cells.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_dir))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return write_updates(cells.drop("w"), updates_dir, checkpoint_dir, available_now)
 
 
 def current_cells(spark: SparkSession, updates_dir: str) -> DataFrame:
     """The latest state of every (day, hour) cell across the batch updates."""
-    u = spark.read.parquet(updates_dir)
-    latest = F.max_by(F.struct("trips", "fare_trips", "fare_sum", "surge_sum"), "batch_id")
-    return u.groupBy("day", "hour").agg(latest.alias("c")).select("day", "hour", "c.*")
+    return current_rows(spark, updates_dir, ["day", "hour"])
+
+
+#: The stages of a ride, in order.
+RIDE_STAGES = ("REQUESTED", "IN_PROGRESS", "COMPLETED")
+
+
+def ride_status_updates(events: DataFrame, updates_dir: str, checkpoint_dir: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep one row per ride current: when each stage began and what is known about the ride.
+
+    Each figure is a minimum or maximum, so late and repeated events change
+    nothing that they shouldn't. The state holds every ride, as events may be late
+    without limit.
+    """
+    stage = F.array_position(F.array(*map(F.lit, RIDE_STAGES)), F.col("status"))
+
+    def began(name: str) -> Column:
+        return F.min(F.when(F.col("status") == name, F.col("event_ts")))
+
+    def latest(name: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct("received_at", name)))[name].alias(name)
+
+    rides = (events.withColumn("miles", F.nanvl("miles", F.lit(None).cast("double"))).groupBy("ride_id")
+             .agg(F.max(stage).alias("stage"), *[began(s).alias(c) for s, c in zip(
+                 RIDE_STAGES, ("requested_at", "started_at", "completed_at"))],
+                  *map(latest, ("location", "category", "purpose", "miles"))))
+    return write_updates(rides, updates_dir, checkpoint_dir, available_now)
+
+
+def ride_status(spark: SparkSession, updates_dir: str) -> DataFrame:
+    """One row per ride: its furthest stage, stage times, minutes under way, and latest known details."""
+    minutes = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("completed_at")) / 60_000_000.0
+    return current_rows(spark, updates_dir, ["ride_id"]).select(
+        "ride_id", F.try_element_at(F.array(*map(F.lit, RIDE_STAGES)), F.nullif("stage", F.lit(0)).cast("int")).alias("status"),
+        "requested_at", "started_at", "completed_at", minutes.alias("ride_min"),
+        "location", "category", "purpose", "miles")
 
 
 def daily_counts(cells: DataFrame) -> DataFrame:

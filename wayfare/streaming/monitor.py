@@ -8,7 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wayfare.storage import write_batch_once
 
+from wayfare.functions.time import minutes_between, parse_trip_timestamp
+from wayfare.operators.ordering import INDEX, with_global_index
 from wayfare.sources.trips import parse_trip_records
+from wayfare.streaming.feeds import write_updates, current_rows
 
 
 def batch_profile(batch: DataFrame, batch_id: int, dataset: str) -> DataFrame:
@@ -66,3 +69,37 @@ def batch_alerts(spark: SparkSession, history_dir: str, volume_pct: float = 10.0
                     F.coalesce((F.col("prev_mean") != 0) & (drift > drift_pct), F.lit(False))
                     .alias("drift_alert"),
                     (F.col("anomaly_pct") > anomaly_limit).alias("anomaly_alert")))
+
+
+def delivery_updates(feed: DataFrame, history_dir: str, checkpoint_dir: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Keep rows, miles and extreme durations of each delivery batch current, in any order of arrival.
+
+    A duration is extreme at zero minutes or less and at 300 minutes or more.
+    """
+    timed = feed.select("batch_id", F.col("miles").cast("string").try_cast("decimal(28,10)").alias("miles"),
+                        parse_trip_timestamp("start_date").alias("start_ts"),
+                        parse_trip_timestamp("end_date").alias("end_ts"))
+    minutes = minutes_between("start_ts", "end_ts")
+    figures = timed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count("miles").alias("miles_count"), F.sum("miles").alias("miles_sum"),
+        F.count_if((minutes <= 0) | (minutes >= 300)).alias("extreme"))
+    return write_updates(figures, history_dir, checkpoint_dir, available_now)
+
+
+def delivery_alerts(spark: SparkSession, history_dir: str, change_pct: float = 10.0, drift_pct: float = 15.0,
+                    extreme_pct: float = 5.0) -> DataFrame:
+    """Alerts of each delivery batch against the one before: row change, drift of mean miles, extreme trips."""
+    batches = with_global_index(current_rows(spark, history_dir, ["batch_id"]), ["batch_id"])
+    before = batches.select((F.col(INDEX) + 1).alias(INDEX), F.col("row_count").alias("rows_before"),
+                            (F.col("miles_sum") / F.col("miles_count")).alias("mean_before"))
+    j = batches.join(before, INDEX, "left").withColumn("mean", F.col("miles_sum") / F.col("miles_count"))
+    change = 100 * (F.col("row_count") - F.col("rows_before")) / F.col("rows_before")
+    drift = F.try_divide(100 * F.abs(F.col("mean") - F.col("mean_before")), F.abs(F.col("mean_before")))
+    extreme = 100 * F.col("extreme") / F.col("row_count")
+    rules = [("row_change", change, F.abs(change) > change_pct), ("mean_drift", drift, drift > drift_pct),
+             ("extreme_trips", extreme, extreme > extreme_pct)]
+    found = F.array(*[F.struct(F.lit(name).alias("rule"), value.cast("double").alias("value"),
+                               F.coalesce(fires, F.lit(False)).alias("fires")) for name, value, fires in rules])
+    return (j.select("batch_id", F.explode(found).alias("a")).filter("a.fires")
+            .select("batch_id", "a.rule", "a.value"))
