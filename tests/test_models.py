@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,11 @@ from pyspark.sql import functions as F
 
 from wayfare.models import clustering as cl
 from wayfare.models import linear
-from wayfare.models.forecast import fit_and_forecast
+from wayfare.models.clustering import best_partition
+from wayfare.models.forecast import fit_and_forecast, forecast_daily
 from wayfare.models.isolation_forest import fit_isolation_forest
+from wayfare.plans import monitoring_jobs
+from wayfare.sources.tables import SCHEMAS
 
 
 def test_isolation_forest_flags_planted_outliers(spark):
@@ -106,3 +110,44 @@ def test_regression_metrics_by_hand(spark):
     got = linear.regression_metrics(df).first()
     assert got["n"] == 3 and got["mae"] == pytest.approx(0.5)
     assert got["r2"] == pytest.approx(1 - 1.25 / 2.0)
+
+
+def test_few_points_are_split_at_the_least_cost():
+    rng = np.random.default_rng(3)
+    cost = lambda x, own: sum(((x[own == g] - x[own == g].mean(axis=0)) ** 2).sum() for g in set(own.tolist()))
+    for n in (1, 2, 3, 6, 8):
+        x, k = rng.normal(size=(n, 4)), min(3, n)
+        x[:n // 3] = x[0]  # equal points
+        every = (np.array(own) for own in itertools.product(range(k), repeat=n) if len(set(own)) == k)
+        found = best_partition(x, 3)
+        assert len(set(found.tolist())) == k
+        assert abs(cost(x, found) - min(cost(x, own) for own in every)) < 1e-9
+
+
+def test_two_analyses_are_two_runs_of_one_history(spark, tmp_path):
+    tables, history = str(tmp_path), f"{tmp_path}/history"
+    none = spark.createDataFrame([], SCHEMAS["run_snapshots"])
+    none.write.parquet(f"{tables}/run_snapshots.parquet")
+    for factor in (1.0, 2.0):
+        sheet = spark.range(40).select(F.col("id").alias("row_no"), (F.col("id") * factor).alias("x"))
+        sheet.write.parquet(f"{tables}/sheet{factor}.parquet")
+        monitoring_jobs.analyze_table(spark, spark.read.parquet(f"{tables}/sheet{factor}.parquet"), "sheet",
+                                      monitoring_jobs.recorded_runs(spark, tables, history), f"{tables}/out{factor}", history)
+    runs = monitoring_jobs.run_history(spark, tables, history_dir=history).orderBy("run_no").collect()
+    assert [(r["run_id"], r["run_no"], r["prev_run_id"]) for r in runs] == [(1, 1, None), (2, 2, 1)]
+    alerts = spark.read.parquet(f"{tables}/out2.0/alerts").filter("rule = 'drift'").collect()
+    assert [(r["column_name"], r["value"]) for r in alerts] == [("x", 100.0)]
+
+
+def test_forecasts_of_short_series_are_finite():
+    for n in range(10, 28):
+        values, _ = fit_and_forecast(np.random.default_rng(n).poisson(4, n), 7)
+        assert np.isfinite(values).all()
+
+
+def test_the_back_test_knows_nothing_of_the_held_back_days(spark):
+    days = spark.range(60).select(F.lit("a").alias("k"), F.expr("DATE'2025-01-01' + CAST(id AS INT)").cast("timestamp_ntz").alias("t"))
+    busy = days.unionByName(days.filter("t > '2025-02-22'"))
+    until = date(2025, 2, 22)
+    first, second = (forecast_daily(d, "k", "t", until=until).orderBy("day").collect() for d in (days, busy))
+    assert first == second and [r["forecast"] for r in first] == [1.0] * 7

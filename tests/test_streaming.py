@@ -47,3 +47,18 @@ def test_event_log_holds_every_row_once(spark, small):
     log = spark.read.parquet(f"{root}/log")
     assert log.count() == events.count()
     assert log.filter("status IS NULL OR location IS NULL OR miles IS NULL").count() == 0
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark, small):
+    root = tempfile.mkdtemp(prefix="wayfare-stream-")
+    raw = read_table(spark, small, "trip_records")
+    want = sorted(map(tuple, ts.trips_by_day(parse_trip_records(raw)).collect()))
+    _deliver(raw, "trip_id", f"{root}/feed", 1, 0, 1)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        feeds.run_to_end(feeds.kpi_updates(feeds.read_feed(spark, f"{root}/feed", "trip_records"),
+                                           f"{root}/updates", f"{root}/ckpt"))
+        got = sorted(map(tuple, feeds.daily_counts(feeds.current_cells(spark, f"{root}/updates")).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want

@@ -351,3 +351,48 @@ SELECT trip_id,
        CASE WHEN sw = 0 THEN 0.0 ELSE (weekday - aw) / sw END AS weekday_z
 FROM v, s
 """
+
+TRIP_EXPENSES_SQL = f"""
+WITH kept AS (
+  SELECT * FROM expense_sheet
+  WHERE coalesce(expense_date, description, category, amount, paid_by, trip_ref, reimbursed, odometer_km,
+                 receipt_no, notes, approval_code) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY expense_date, description, category, amount, paid_by, trip_ref, reimbursed,
+                             odometer_km, receipt_no, notes, approval_code ORDER BY row_no) = 1),
+e AS (SELECT regexp_replace(trip_ref, '^\\s+|\\s+$', '', 'g') AS ref,
+             replace(regexp_replace(amount, '^\\s+|\\s+$', '', 'g'), ',', '') AS amount FROM kept),
+m AS (SELECT TRY_CAST(ref AS BIGINT) AS trip_id, CAST(amount AS DECIMAL(28, 8)) AS amount FROM e
+      WHERE regexp_full_match(ref, '[0-9]+') AND regexp_full_match(amount, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')),
+per_trip AS (SELECT trip_id, count(*) AS n, sum(amount) AS spent FROM m GROUP BY trip_id),
+f AS (SELECT DISTINCT trip_id, CAST(fare AS DECIMAL(20, 2)) AS fare FROM ({TRIP_FARES_SQL})),
+s AS (SELECT r.purpose, count(*) AS trips, CAST(sum(n) AS BIGINT) AS expenses, sum(spent) AS spent,
+             coalesce(sum(fare), 0) AS revenue
+      FROM per_trip JOIN (SELECT DISTINCT trip_id, purpose FROM trip_records) r USING (trip_id)
+      LEFT JOIN f USING (trip_id) GROUP BY r.purpose)
+SELECT purpose, trips, expenses, CAST(round(spent, 2) AS DOUBLE) AS spent, CAST(round(revenue, 2) AS DOUBLE) AS revenue,
+       CAST(round(revenue - spent, 2) AS DOUBLE) AS net
+FROM s
+"""
+
+LEAKAGE_REPORT_SQL = f"""
+{_WITH_TRIPS},
+r AS (SELECT CAST(round(miles * 1000) AS HUGEINT) AS mi, CAST(duration_min AS HUGEINT) AS du, miles, duration_min,
+             duration_min / miles AS pace
+      FROM trips WHERE duration_min IS NOT NULL AND miles <> 0 AND isfinite(miles)),
+a AS (SELECT quantile_cont(pace, 0.5) AS m, count(*) AS n, min(mi) AS m0, max(mi) AS m1, min(du) AS d0, max(du) AS d1,
+             min(miles) AS ml, max(miles) AS mh, min(duration_min) AS dl, max(duration_min) AS dh FROM r),
+c AS (SELECT CASE WHEN m1 = m0 THEN 0 ELSE least(19, 20 * (mi - m0) // (m1 - m0)) END AS mb,
+             CASE WHEN d1 = d0 THEN 0 ELSE least(19, 20 * (du - d0) // (d1 - d0)) END AS db,
+             greatest(0, pace - m) AS leak FROM r, a),
+i AS (SELECT unnest(range(20)) AS i)
+SELECT 'median' AS part, NULL::INTEGER AS miles_bin, NULL::INTEGER AS duration_bin, NULL::DOUBLE AS low,
+       NULL::DOUBLE AS high, round(m, 6) AS value, n AS trips FROM a WHERE n > 0
+UNION ALL
+SELECT 'miles', i, NULL, round(ml + i * (mh - ml) / 20, 6), round(ml + (i + 1) * (mh - ml) / 20, 6),
+       round(coalesce(sum(leak), 0), 6), count(leak) FROM i CROSS JOIN a LEFT JOIN c ON mb = i GROUP BY i, ml, mh
+UNION ALL
+SELECT 'duration', NULL, i, round(dl + i * (dh - dl) / 20, 6), round(dl + (i + 1) * (dh - dl) / 20, 6),
+       round(coalesce(sum(leak), 0), 6), count(leak) FROM i CROSS JOIN a LEFT JOIN c ON db = i GROUP BY i, dl, dh
+UNION ALL
+SELECT 'cell', mb, db, NULL, NULL, round(sum(leak), 6), count(*) FROM c GROUP BY mb, db
+"""

@@ -84,7 +84,7 @@ def event_counts(spark: SparkSession, partials_dir: str) -> DataFrame:
 def write_updates(updates: DataFrame, folder: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     """Write what each batch changes in a running aggregate to ``folder/batch=<id>``."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{folder}/batch={batch_id}")
+        write_batch_once(batch.withColumn("_written_in", F.lit(batch_id).cast("long")), f"{folder}/batch={batch_id}")
 
     writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -96,8 +96,8 @@ def write_updates(updates: DataFrame, folder: str, checkpoint_dir: str, availabl
 def current_rows(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
     """The latest state of every row of a running aggregate."""
     updates = spark.read.parquet(folder).drop("batch")
-    values = [c for c in updates.columns if c not in (*keys, "batch_id")]
-    return (updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
+    values = [c for c in updates.columns if c not in (*keys, "_written_in")]
+    return (updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "_written_in").alias("_row"))
             .select(*keys, "_row.*"))
 
 

@@ -90,14 +90,15 @@ def delivery_updates(feed: DataFrame, history_dir: str, checkpoint_dir: str,
 def delivery_alerts(spark: SparkSession, history_dir: str, change_pct: float = 10.0, drift_pct: float = 15.0,
                     extreme_pct: float = 5.0) -> DataFrame:
     """Alerts of each delivery batch against the one before: row change, drift of mean miles, extreme trips."""
-    batches = with_global_index(current_rows(spark, history_dir, ["batch_id"]), ["batch_id"])
+    batches = with_global_index(current_rows(spark, history_dir, ["batch_id"]), ["batch_id"]).withColumn(
+        "mean", F.try_divide(F.col("miles_sum").cast("double"), F.col("miles_count")))
     before = batches.select((F.col(INDEX) + 1).alias(INDEX), F.col("row_count").alias("rows_before"),
-                            (F.col("miles_sum") / F.col("miles_count")).alias("mean_before"))
-    j = batches.join(before, INDEX, "left").withColumn("mean", F.col("miles_sum") / F.col("miles_count"))
+                            F.col("mean").alias("mean_before"))
+    j = batches.join(before, INDEX, "left")
     change = 100 * (F.col("row_count") - F.col("rows_before")) / F.col("rows_before")
     drift = F.try_divide(100 * F.abs(F.col("mean") - F.col("mean_before")), F.abs(F.col("mean_before")))
     extreme = 100 * F.col("extreme") / F.col("row_count")
-    rules = [("row_change", change, F.abs(change) > change_pct), ("mean_drift", drift, drift > drift_pct),
+    rules = [("row_change", change, F.abs(change) > change_pct), ("mean_drift", drift, F.round(drift, 9) > drift_pct),
              ("extreme_trips", extreme, extreme > extreme_pct)]
     found = F.array(*[F.struct(F.lit(name).alias("rule"), value.cast("double").alias("value"),
                                F.coalesce(fires, F.lit(False)).alias("fires")) for name, value, fires in rules])
