@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,10 @@ def test_predicted_labels_occur_in_the_data(spark, small, metrics):
     out = jobs.destination_model(spark, small)
     places = jobs.trip_data(spark, small).valid.select(F.col("stop_loc").alias("predicted"))
     assert out.count() > 0 and out.join(places, "predicted", "left_anti").count() == 0
+
+
+def test_model_jobs_train_the_full_size_unless_told_otherwise():
+    for job in (jobs.train_trip_models, jobs.duration_model, jobs.demand_model, jobs.category_model, jobs.purpose_model,
+                jobs.destination_model, jobs.cross_validate, jobs.batch_predict, jobs.trip_data):
+        defaults = {k: v.default for k, v in inspect.signature(job).parameters.items()}
+        assert defaults.get("preset", "standard") == "standard", job.__name__

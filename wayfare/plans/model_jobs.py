@@ -40,7 +40,7 @@ class TripData:
     settings: tm.TreeSettings
 
 
-def trip_data(spark: SparkSession, tables_dir: str | None, preset: str = "fast",
+def trip_data(spark: SparkSession, tables_dir: str | None, preset: str = "standard",
               store_dir: str | None = None, raw: DataFrame | None = None) -> TripData:
     """Valid trips framed for the models, checkpointed once to the shared folder.
 
@@ -152,7 +152,7 @@ def load_classifier(data: TripData, kind: str) -> tm.LabelModel:
                          meta["weight"])
 
 
-def duration_model(spark: SparkSession, tables_dir: str, preset: str = "fast") -> DataFrame:
+def duration_model(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
     """Holdout predictions of the stored duration model: (trip_id, actual, predicted)."""
     data = trip_data(spark, tables_dir, preset)
     model = load_duration(data)
@@ -161,7 +161,7 @@ def duration_model(spark: SparkSession, tables_dir: str, preset: str = "fast") -
         "trip_id", F.col("duration_min").alias("actual"), "predicted")
 
 
-def demand_model(spark: SparkSession, tables_dir: str, preset: str = "fast") -> DataFrame:
+def demand_model(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
     data = trip_data(spark, tables_dir, preset)
     model = load_demand(data)
     test = demand_split(data).filter("is_test")
@@ -179,15 +179,15 @@ def _classifier_output(spark, tables_dir, kind, preset, with_prob=False) -> Data
     return out.select(*cols, *(["probability"] if with_prob else []))
 
 
-def category_model(spark: SparkSession, tables_dir: str, preset: str = "fast") -> DataFrame:
+def category_model(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
     return _classifier_output(spark, tables_dir, "category", preset)
 
 
-def purpose_model(spark: SparkSession, tables_dir: str, preset: str = "fast") -> DataFrame:
+def purpose_model(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
     return _classifier_output(spark, tables_dir, "purpose", preset, with_prob=True)
 
 
-def destination_model(spark: SparkSession, tables_dir: str, preset: str = "fast") -> DataFrame:
+def destination_model(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
     return _classifier_output(spark, tables_dir, "destination", preset)
 
 
@@ -199,7 +199,7 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linear.classification_metrics(purpose_model(spark, tables_dir))
 
 
-def train_trip_models(spark: SparkSession, tables_dir: str, preset: str = "fast") -> DataFrame:
+def train_trip_models(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
     """Holdout metrics of all five trip models, one row per model; trains those that aren't stored.
 
     The metrics are also written as the table ``metrics`` beside the models.
@@ -226,7 +226,7 @@ def train_missing(data: TripData) -> None:
 
 
 def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5,
-                   preset: str = "fast") -> DataFrame:
+                   preset: str = "standard") -> DataFrame:
     """R2 of the duration model kind on each of five folds of its training part."""
     data = trip_data(spark, tables_dir, preset)
     train = duration_split(data).filter(~F.col("is_test"))
@@ -249,7 +249,7 @@ def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5,
 
 
 def baseline_benchmark(spark: SparkSession, tables_dir: str, alpha: float = 1.0,
-                       preset: str = "fast") -> DataFrame:
+                       preset: str = "standard") -> DataFrame:
     """Holdout R2 of the duration model against an exact ridge regression baseline."""
     data = trip_data(spark, tables_dir, preset)
     model = load_duration(data)
@@ -266,7 +266,7 @@ def baseline_benchmark(spark: SparkSession, tables_dir: str, alpha: float = 1.0,
 
 
 def counterfactual(spark: SparkSession, tables_dir: str, feature: str = "hour", value: float = 18,
-                   preset: str = "fast") -> DataFrame:
+                   preset: str = "standard") -> DataFrame:
     """Duration before and after overriding one input, with every derived input re-derived."""
     data = trip_data(spark, tables_dir, preset)
     model = load_duration(data)
@@ -280,7 +280,7 @@ def counterfactual(spark: SparkSession, tables_dir: str, feature: str = "hour",
 
 
 def sensitivity(spark: SparkSession, tables_dir: str, factor: float = 1.1, top: int = 3,
-                preset: str = "fast") -> DataFrame:
+                preset: str = "standard") -> DataFrame:
     """Per trip, the three scaled inputs whose 10% increase moves the prediction most.
 
     Each trip is repeated once per input with that scaled input multiplied by
@@ -308,7 +308,7 @@ def sensitivity(spark: SparkSession, tables_dir: str, factor: float = 1.1, top:
                     .otherwise("none").alias("direction")))
 
 
-def batch_predict(spark: SparkSession, tables_dir: str, preset: str = "fast") -> DataFrame:
+def batch_predict(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
     """Score fare requests with the stored trip models (trained when missing)."""
     data = trip_data(spark, tables_dir, preset)
     req = read_table(spark, tables_dir, "fare_requests")
@@ -335,7 +335,7 @@ def batch_predict(spark: SparkSession, tables_dir: str, preset: str = "fast") ->
         F.col("s").alias("pred_stop"))
 
 
-def prediction_interval(spark: SparkSession, tables_dir: str, preset: str = "fast") -> DataFrame:
+def prediction_interval(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
     """95% interval around each predicted duration from the stored holdout RMSE."""
     data = trip_data(spark, tables_dir, preset)
     load_duration(data)
@@ -385,6 +385,6 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, days: int = 7, out_d
     return stored
 
 
-def train_trip_models_from(spark: SparkSession, raw: DataFrame, preset: str = "fast") -> None:
+def train_trip_models_from(spark: SparkSession, raw: DataFrame, preset: str = "standard") -> None:
     """Train (or load) every trip model on a raw trip table such as the stored one."""
     train_missing(trip_data(spark, None, preset, raw=raw))
