@@ -29,6 +29,14 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 URL_REST = re.compile(r"[^\s\"'<>]+")
 IBAN = re.compile(r"[Ii][Bb][Aa][Nn][:\x20]{0,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})")
 
+#: Characters of an account number by country.
+IBAN_CHARS = {country: int(n) for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+
 
 def luhn_valid(digits: str) -> bool:
     """The check-digit rule of card numbers."""
@@ -36,6 +44,20 @@ def luhn_valid(digits: str) -> bool:
     return sum(int(doubled[int(d)] if i % 2 else d) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def iban_end(text: str, start: int, end: int) -> int:
+    """Where the account number that begins at ``start`` ends: its country gives its length.
+
+    What follows may look like a part of it. Numbers of unknown countries go on to ``end``.
+    """
+    left = IBAN_CHARS.get(text[start:start + 2])
+    for at in range(start, end):
+        if left == 0:
+            return at
+        if left and text[at] != " ":
+            left -= 1
+    return end
+
+
 def iban_valid(account: str) -> bool:
     """The check-digit rule of bank account numbers."""
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
@@ -87,7 +109,9 @@ def personal_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[int,
             if start < at and (m := URL_REST.match(text, last + 1)):
                 add("url", start, m.end())
         elif m := IBAN.match(text, at):
-            add("iban", m.start(1), m.end(), iban_valid(m[1].replace(" ", "")))
+            start, end = m.start(1), iban_end(text, *m.span(1))
+            account = text[start:end].replace(" ", "")
+            add("iban", start, end, len(account) == IBAN_CHARS.get(account[:2], len(account)) and iban_valid(account))
     return sorted(found)
 
 
