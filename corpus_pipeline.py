@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm.common import stored
+from wayfare.llm.common import TEXT_KEYS, stored, text_keys
 from wayfare.llm.jobs import tokenizer_path, toxicity_model
 from wayfare.llm.line_dedup import drop_common_lines
 from wayfare.llm.phrase_index import find_passages
-from wayfare.llm.simhash import simhash_duplicates
+from wayfare.llm.simhash import near_duplicate_rows
 from wayfare.llm.toxicity import toxicity_score
 from wayfare.llm.word_pieces import encode_pieces
 from wayfare.session import table_path
@@ -31,14 +31,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates: the one with the smallest id, then text key.
 
-    Documents without an id form one group with an unknown smallest id only if
-    no other document is near them; one of them stays.
+    Documents without an id, and different ones that share an id, are told apart by their texts.
     """
-    kept = simhash_duplicates(docs).select(F.col("component_id").alias("kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]).select(docs.columns))
+    names = ["row_key1", "row_key2"]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *TEXT_KEYS)).alias("first")
+    kept = (near_duplicate_rows(docs).groupBy("component").agg(first)
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key1").alias("kept_key1"),
+                    F.col("first.text_key2").alias("kept_key2")))
+    same = (F.col("row_key1") == F.col("kept_key1")) & (F.col("row_key2") == F.col("kept_key2")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+    return (docs.withColumns(dict(zip(names, text_keys("text")))).join(kept, same, "left_semi")
+            .dropDuplicates(["doc_id", *names]).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

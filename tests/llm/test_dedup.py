@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from corpus_pipeline import drop_near_duplicates
 from wayfare.llm.components import connected_components
 from wayfare.llm.exact_dedup import exact_duplicates
 from wayfare.llm.line_dedup import drop_common_lines
@@ -71,6 +72,15 @@ def test_near_duplicates_equal_brute_force(documents):
     assert simhash_duplicates(documents([])).count() == 0
 
 
+def test_near_duplicates_go_whatever_their_ids_are(spark, documents):
+    rnd = random.Random(9)
+    a, b, c, d = (" ".join(words(rnd, 100)) for _ in range(4))
+    docs = documents([(None, a), (None, a), (None, b), (7, c), (7, d), (7, d), (8, c), (None, d)])
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(0, a), (0, b), (7, c), (7, d)])
+
+
 def test_shared_passages_are_found_with_their_places(documents):
     rnd = random.Random(5)
     exact, fuzzy = words(rnd, 55), words(rnd, 120)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.executor_code import travels_with_tasks
-from wayfare.llm.common import plain, settled
+from wayfare.llm.common import TEXT_KEYS, plain, settled, text_keys
 from wayfare.llm.components import connected_components
 
 travels_with_tasks(__name__)
@@ -122,6 +122,22 @@ def fingerprint_components(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         F.col("node").alias("fp"), F.coalesce("joined", "group").alias("component"))
 
 
+def near_duplicate_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
+                        max_bits: int = 4) -> DataFrame:
+    """The columns of ``simhash_duplicates``, the keys of each row's text, and ``component``.
+
+    ``component`` tells groups apart whatever their ids are: ids may be missing
+    or stand in several groups.
+    """
+    prints = settled(docs.select(F.col(id_col).alias("doc_id"), *text_keys(text_col), simhash(text_col, shingle).alias("fp")))
+    distinct = settled(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
+    components = settled(distinct.join(fingerprint_components(distinct.select("fp"), max_bits), "fp", "left")
+                         .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
+    firsts = components.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = components.join(firsts, "component").select("fp", "component", "component_id")
+    return prints.join(named, "fp").select("doc_id", *TEXT_KEYS, F.col("fp").alias("fingerprint"), "component", "component_id")
+
+
 def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
                        max_bits: int = 4) -> DataFrame:
     """The group of near duplicates that each document belongs to.
@@ -133,10 +149,4 @@ def simhash_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns ``doc_id, fingerprint`` (long) ``, component_id``, a row per input row.
     ``component_id`` is the smallest id of the group, null if it has none.
     """
-    prints = settled(docs.select(F.col(id_col).alias("doc_id"), simhash(text_col, shingle).alias("fp")))
-    distinct = settled(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    components = settled(distinct.join(fingerprint_components(distinct.select("fp"), max_bits), "fp", "left")
-                         .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
-    firsts = components.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = components.join(firsts, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+    return near_duplicate_rows(docs, id_col, text_col, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
