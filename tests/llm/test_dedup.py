@@ -93,3 +93,19 @@ def test_shared_passages_are_found_with_their_places(documents):
     assert set(got) == {(2, 1), (4, 3)}
     assert tuple(got[2, 1])[1:3] == (30, 85) and got[2, 1]["similarity"] == 1
     assert 0.9 < got[4, 3]["similarity"] < 1 and got[4, 3]["end"] - got[4, 3]["start"] >= 115
+
+
+def found_pairs(documents, texts):
+    return {(r["doc_id"], r["other_doc_id"]): r for r in shared_passages(documents([" ".join(t) for t in texts])).collect()}
+
+
+def test_changed_passages_are_found_down_to_the_least_similarity(documents):
+    rnd = random.Random(7)
+    for every, length, least in ((6, 60, 95), (8, 60, 95), (10, 60, 95), (6, 100, 98)):
+        texts = []
+        for _ in range(100):
+            passage = words(rnd, length)
+            changed = [w if i % every else "other" for i, w in enumerate(passage)]
+            texts += [words(rnd, 30) + passage + words(rnd, 30), words(rnd, 10) + changed + words(rnd, 50)]
+        got = found_pairs(documents, texts)
+        assert sum((i + 1, i) in got for i in range(0, 200, 2)) >= least, (every, length)

@@ -1,9 +1,9 @@
 """Passages that documents share, exactly or with small changes.
 
-Documents share seeds, hashes of a few consecutive words. Seeds that stand in
-the same order in two documents are chained, and chains are aligned word by
-word. A seed links each document only to the first one that has it, so a
-passage that many documents share costs one comparison a document.
+Documents share seeds, hashes of a few words that stand near each other. Seeds
+that stand in the same order in two documents are chained, and chains are
+aligned word by word. A seed links each document only to the first one that has
+it, so a passage that many documents share costs few comparisons a document.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from wayfare.llm.common import plain, stored
 
 travels_with_tasks(__name__)
 
-SEED = 6  # words in a seed
+SEED = (0, 1, 2, 5, 6, 7)  # the words of a seed; the gap lets it pass over every fifth or sixth word
+REACH = SEED[-1] + 1  # words from the first to the last of a seed
+ONE_IN = 4  # of all seeds so many are taken, in every text the same
 SPREAD = 12  # of so many seeds in a row at least one is taken
-MARGIN = SEED + SPREAD - 1  # a shared run of so many words has a shared seed
-MAX_GAP = 2 * MARGIN  # what is further apart is another passage
-SKIP_COST = 0.1  # of each word that a chain skips, in words
+MAX_GAP = 50  # what is further apart is another passage
+SKIP_COST = 0.05  # of each word that a chain skips, in words
+MAX_LOSS = 12  # how far the score of an alignment may fall before it ends
 
 SEEDS = "array<struct<seed:bigint,at:int>>"
 CHAINS = "array<array<struct<at:int,other_at:int>>>"
@@ -37,15 +39,22 @@ def split_words(text: str) -> list[str]:
     return text.lower().split()
 
 
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One hash of two."""
+    mixed = (a ^ b) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(29)
+
+
 def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a text's seeds, and the words at which they begin.
 
-    Of any ``SPREAD`` seeds in a row the smallest is taken, so the same run of
-    words gives the same seeds in every text. Of a seed that repeats at once, as
-    in a row of equal words, only the first is kept.
+    Small hashes are taken, and the smallest of any ``SPREAD`` in a row, so the
+    same words give the same seeds in every text. Of a seed that repeats at once,
+    as in a row of equal words, only the first is kept.
     """
     words = split_words(text)
-    if len(words) < SEED:
+    n = len(words) - REACH + 1
+    if n < 1:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
     code: dict[str, int] = {}
     for w in words:
@@ -53,16 +62,16 @@ def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
             data = w.encode()
             code[w] = zlib.crc32(data) << 32 | zlib.adler32(data)
     hashes = np.array([code[w] for w in words], dtype=np.uint64)
-    n = len(words) - SEED + 1
     seeds = np.zeros(n, dtype=np.uint64)
-    for k in range(SEED):
-        seeds = (seeds ^ hashes[k:k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        seeds ^= seeds >> np.uint64(29)
+    for k in SEED:
+        seeds = _mixed(seeds, hashes[k:k + n])
+    taken = seeds < np.uint64(2 ** 64 // ONE_IN)
     if n > SPREAD:
         windows = np.lib.stride_tricks.sliding_window_view(seeds, SPREAD)
-        at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        taken[windows.argmin(axis=1) + np.arange(len(windows))] = True
     else:
-        at = np.array([seeds.argmin()])
+        taken[seeds.argmin()] = True
+    at = np.flatnonzero(taken)
     chosen = seeds[at]
     new = np.concatenate(([True], chosen[1:] != chosen[:-1]))
     return chosen[new].view(np.int64), at[new].astype(np.int32)
@@ -70,17 +79,16 @@ def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def _gap(a: tuple[int, int], b: tuple[int, int]) -> int:
     """The words between two matches, in the text that has more of them."""
-    return max(b[0] - a[0], b[1] - a[1]) - SEED
+    return max(b[0] - a[0], b[1] - a[1]) - REACH
 
 
-def chain_seeds(matches: list[tuple[int, int]], least_span: int) -> list[list[tuple[int, int]]]:
+def chain_seeds(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Chains of matches that rise in both texts, the best first.
 
-    A match is a position in either text and counts for ``SEED`` words; a chain
+    A match is a position in either text and counts for ``REACH`` words; a chain
     pays for the words that it skips. The best chain that ends before a match is
     found through a Fenwick tree of prefix maxima over the other text's
-    positions. Each match belongs to one chain. Chains too short to reach
-    ``least_span`` words even with their margins are left out.
+    positions. Each match belongs to one chain; a single one is a chain too.
     """
     matches = sorted(set(matches))
     rank = {y: i + 1 for i, y in enumerate(sorted({y for _, y in matches}))}
@@ -92,7 +100,7 @@ def chain_seeds(matches: list[tuple[int, int]], least_span: int) -> list[list[tu
             best = max(best, tree[r])
             r &= r - 1
         gain = best[0] - SKIP_COST * (x + y)
-        score[i], before[i] = (SEED + gain, best[1]) if gain > 0 else (SEED, -1)
+        score[i], before[i] = (REACH + gain, best[1]) if gain > 0 else (REACH, -1)
         if i + 1 == len(matches) or matches[i + 1][0] != x:  # matches at one position can't follow each other
             for j in range(first, i + 1):
                 entry, r = (score[j] + SKIP_COST * sum(matches[j]), j), rank[matches[j][1]]
@@ -107,7 +115,7 @@ def chain_seeds(matches: list[tuple[int, int]], least_span: int) -> list[list[tu
             used[i] = True
             chain.append(matches[i])
             i = before[i]
-        if chain and chain[0][0] - chain[-1][0] + SEED + 2 * MARGIN >= least_span:
+        if chain:
             chains.append(chain[::-1])
     return chains
 
@@ -125,31 +133,72 @@ def _gap_matches(a: list[str], b: list[str]) -> int:
 def _reach(a: list[str], i: int, b: list[str], j: int, step: int) -> tuple[int, int]:
     """How far two texts go on alike from a position, and how many words are the same on the way.
 
-    Other words are passed as long as more of the last words were the same.
+    Other words are passed as long as twice as many are the same.
     """
     length = same = best = best_length = best_same = 0
-    while 0 <= i < len(a) and 0 <= j < len(b) and best - (2 * same - length) < 4:
+    while 0 <= i < len(a) and 0 <= j < len(b) and best - (3 * same - 2 * length) < MAX_LOSS:
         same += a[i] == b[j]
         length += 1
-        if 2 * same - length > best:
-            best, best_length, best_same = 2 * same - length, length, same
+        if 3 * same - 2 * length > best:
+            best, best_length, best_same = 3 * same - 2 * length, length, same
         i, j = i + step, j + step
     return best_length, best_same
 
 
-def align_chain(a: list[str], b: list[str], chain: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
-    """Where the passage of a chain begins and ends in both texts, and how many words are the same."""
-    (x, y), same = chain[0], 0
-    ahead, found = _reach(a, x - 1, b, y - 1, -1)
-    start, other_start, same = x - ahead, y - ahead, found
-    for next_x, next_y in chain[1:]:
+def align_chain(a: list[str], b: list[str], chain: list[tuple[int, int]], min_words: int,
+                min_similarity: float) -> list[tuple[int, int, int, int, int]]:
+    """Where the passages of a chain begin and end in both texts, and how many words are the same.
+
+    A chain that is too little alike as a whole is split where most words differ.
+    """
+    steps = []
+    for (x, y), (next_x, next_y) in zip(chain, chain[1:]):
         if next_x - x == next_y - y:
-            same += sum(map(str.__eq__, a[x:next_x], b[y:next_y]))
+            steps.append(sum(map(str.__eq__, a[x:next_x], b[y:next_y])))
         else:
-            same += _gap_matches(a[x:next_x], b[y:next_y])
-        x, y = next_x, next_y
-    ahead, found = _reach(a, x, b, y, 1)
-    return start, x + ahead, other_start, y + ahead, same + found
+            steps.append(_gap_matches(a[x:next_x], b[y:next_y]))
+    found, parts = [], [(0, len(chain) - 1)]
+    while parts:
+        i, j = parts.pop()
+        (x, y), (last_x, last_y) = chain[i], chain[j]
+        before, same_before = _reach(a, x - 1, b, y - 1, -1)
+        after, same_after = _reach(a, last_x, b, last_y, 1)
+        start, end, other_start, other_end = x - before, last_x + after, y - before, last_y + after
+        same = same_before + sum(steps[i:j]) + same_after
+        if same >= min_similarity * max(end - start, other_end - other_start):
+            if end - start >= min_words:
+                found.append((start, end, other_start, other_end, same))
+        elif i < j:
+            cut = max(range(i, j), key=lambda k: max(chain[k + 1][0] - chain[k][0], chain[k + 1][1] - chain[k][1]) - steps[k])
+            parts += [(i, cut), (cut + 1, j)]
+    return found
+
+
+def align_texts(a: list[str], b: list[str], chains: list[list[tuple[int, int]]], min_words: int,
+                min_similarity: float) -> list[tuple[int, int, int, int, int]]:
+    """The passages of all chains; of those that lie within another only the first is kept."""
+    found: list[tuple[int, int, int, int, int]] = []
+    inside = lambda start, end: any(f[0] <= start and end <= f[1] for f in found)
+    for chain in chains:
+        if not inside(chain[0][0], chain[-1][0] + REACH):
+            found += [p for p in align_chain(a, b, chain, min_words, min_similarity) if not inside(p[0], p[1])]
+    return found
+
+
+def _lists(parts: list[tuple[np.ndarray, ...]], names: tuple[str, ...]) -> pa.Array:
+    """A list of structs for each tuple of equally long columns; the first column is long, the others int."""
+    offsets = np.concatenate(([0], np.cumsum([len(p[0]) for p in parts]))).astype(np.int32)
+    columns = [np.concatenate(c) for c in zip(*parts)] if parts else [[] for _ in names]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
+        [pa.array(c, pa.int32() if k else pa.int64()) for k, c in enumerate(columns)], list(names)))
+
+
+def _with_first(placed: DataFrame, key: str, places: list[str]) -> DataFrame:
+    """Rows whose key several documents have, with the first document and its places as ``other_...``."""
+    first = (placed.groupBy(key).agg(F.min(F.struct("doc_id", *places)).alias("first"), F.max("doc_id").alias("last_id"))
+             .filter("first.doc_id <> last_id")
+             .select(key, *[F.col(f"first.{c}").alias(f"other_{c}") for c in ("doc_id", *places)]))
+    return placed.join(first, key)
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50,
@@ -159,48 +208,40 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns a row for each: ``doc_id, start, end`` and, for the document with the
     smaller id, ``other_doc_id, other_start, other_end``, all in words with
     exclusive ends, and ``similarity``, the share of words that are the same in
-    order. Each document is compared with the first one that has its seeds; all
-    that share a passage are so connected. Rows without an id are left out, and
-    so are empty and null texts. Rows that repeat an id are one document. A row of
-    one repeated word has a single seed and is found only as part of a passage.
+    order. Each document is compared with the first one that has one of its
+    seeds. Rows without an id are left out, and so are empty and null texts. Rows
+    that repeat an id are one document.
+
+    Seeds are a sample, so a few passages near both limits are missed.
     """
     def seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [text_seeds(t.as_py()) for t in texts]
-            offsets = np.concatenate(([0], np.cumsum([len(s) for s, _ in found]))).astype(np.int32)
-            values = [np.concatenate(part) if part else [] for part in zip(*found)]
-            yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
-                [pa.array(values[0], pa.int64()), pa.array(values[1], pa.int32())], ["seed", "at"]))
+            yield _lists([text_seeds(t.as_py()) for t in texts], ("seed", "at"))
 
     def chains(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.list_(pa.struct([("at", pa.int32()), ("other_at", pa.int32())])))
         for rows in batches:
             yield pa.array([[[dict(at=x, other_at=y) for x, y in chain] for chain in chain_seeds(
-                [(m["at"], m["other_at"]) for m in row.as_py()], min_words)] for row in rows], kind)
+                [(m["at"], m["other_at"]) for m in row.as_py()])] for row in rows], kind)
 
     def spans(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         names = ("start", "end", "other_start", "other_end", "same")
         for texts, others, found in batches:
-            yield pa.array([[dict(zip(names, align_chain(a, b, [(m["at"], m["other_at"]) for m in chain]))) for chain in row.as_py()]
-                            for t, o, row in zip(texts, others, found)
-                            for a, b in [(split_words(t.as_py()), split_words(o.as_py()))]],
+            yield pa.array([[dict(zip(names, p)) for p in align_texts(
+                split_words(t.as_py()), split_words(o.as_py()), [[(m["at"], m["other_at"]) for m in chain] for chain in row.as_py()],
+                min_words, min_similarity)] for t, o, row in zip(texts, others, found)],
                            pa.list_(pa.struct([(n, pa.int32()) for n in names])))
 
     texts = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), plain(text_col).alias("text"))
     placed = stored(texts.select("doc_id", F.explode(F.arrow_udf(seeds, SEEDS)("text")).alias("s"))
                     .select("doc_id", "s.seed", "s.at"), "seeds")
-    first = (placed.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-             .filter("first.doc_id <> last")
-             .select("seed", F.col("first.doc_id").alias("other_doc_id"), F.col("first.at").alias("other_at")))
-    pairs = (placed.join(first, "seed").filter("doc_id <> other_doc_id").groupBy("doc_id", "other_doc_id")
-             .agg(F.collect_set(F.struct("at", "other_at")).alias("matches"))
-             .filter(F.array_max("matches.at") - F.array_min("matches.at") + SEED + 2 * MARGIN >= min_words)
-             .select("doc_id", "other_doc_id", F.arrow_udf(chains, CHAINS)("matches").alias("chains"))
-             .filter(F.size("chains") > 0))
+    linked = stored(_with_first(placed, "seed", ["at"]), "shared-seeds")
+    pairs = (linked.select("doc_id", "other_doc_id", F.struct("at", "other_at").alias("m"))
+             .filter("doc_id <> other_doc_id").groupBy("doc_id", "other_doc_id").agg(F.collect_set("m").alias("matches"))
+             .select("doc_id", "other_doc_id", F.arrow_udf(chains, CHAINS)("matches").alias("chains")))
     own = texts.dropDuplicates(["doc_id"])
     other = own.withColumnsRenamed({"doc_id": "other_doc_id", "text": "other_text"})
-    aligned = (pairs.join(own, "doc_id").join(other, "other_doc_id")
-               .select("doc_id", "other_doc_id", F.explode(F.arrow_udf(spans, SPANS)("text", "other_text", "chains")).alias("p"))
-               .select("doc_id", "p.start", "p.end", "other_doc_id", "p.other_start", "p.other_end",
-                       (F.col("p.same") / F.greatest(F.col("p.end") - F.col("p.start"), F.col("p.other_end") - F.col("p.other_start"))).alias("similarity")))
-    return aligned.filter((F.col("end") - F.col("start") >= min_words) & (F.col("similarity") >= min_similarity))
+    return (pairs.join(own, "doc_id").join(other, "other_doc_id")
+            .select("doc_id", "other_doc_id", F.explode(F.arrow_udf(spans, SPANS)("text", "other_text", "chains")).alias("p"))
+            .select("doc_id", "p.start", "p.end", "other_doc_id", "p.other_start", "p.other_end",
+                    (F.col("p.same") / F.greatest(F.col("p.end") - F.col("p.start"), F.col("p.other_end") - F.col("p.other_start"))).alias("similarity")))
