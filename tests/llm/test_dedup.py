@@ -99,6 +99,17 @@ def found_pairs(documents, texts):
     return {(r["doc_id"], r["other_doc_id"]): r for r in shared_passages(documents([" ".join(t) for t in texts])).collect()}
 
 
+def test_a_shared_passage_is_found_though_earlier_documents_hold_its_parts(documents):
+    rnd = random.Random(6)
+    parts, whole = [], []
+    for _ in range(100):
+        passage = words(rnd, 65)
+        parts += [words(rnd, 20) + passage[:45], passage[20:] + words(rnd, 20)]
+        whole += [words(rnd, 30) + passage + words(rnd, 30), words(rnd, 10) + passage + words(rnd, 50)]
+    got = found_pairs(documents, parts + whole)
+    assert sum((i + 1, i) in got for i in range(200, 400, 2)) >= 97
+
+
 def test_changed_passages_are_found_down_to_the_least_similarity(documents):
     rnd = random.Random(7)
     for every, length, least in ((6, 60, 95), (8, 60, 95), (10, 60, 95), (6, 100, 98)):

@@ -3,7 +3,9 @@
 Documents share seeds, hashes of a few words that stand near each other. Seeds
 that stand in the same order in two documents are chained, and chains are
 aligned word by word. A seed links each document only to the first one that has
-it, so a passage that many documents share costs few comparisons a document.
+it, and so does each group of shared seeds that spans a passage. A passage that
+many documents share so costs few comparisons a document, and documents that
+hold only parts of it don't hide those that hold it whole.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ SKIP_COST = 0.05  # of each word that a chain skips, in words
 MAX_LOSS = 12  # how far the score of an alignment may fall before it ends
 
 SEEDS = "array<struct<seed:bigint,at:int>>"
+GROUPS = "array<struct<group:bigint,at:int,last:int>>"
 CHAINS = "array<array<struct<at:int,other_at:int>>>"
 SPANS = "array<struct<start:int,end:int,other_start:int,other_end:int,same:int>>"
 
@@ -77,6 +80,30 @@ def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
     return chosen[new].view(np.int64), at[new].astype(np.int32)
 
 
+def seed_groups(at: np.ndarray, seeds: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the seeds that lie in ``width`` words, wherever these begin, with the first and last place.
+
+    Takes the seeds that other texts have too. Words that only one text has
+    leave no such seeds, so a passage has the same groups in a changed copy.
+    ``firsts`` stands for the first text that has a seed and how far it is moved
+    there. Where that is the same for a whole group, the seeds alone lead to the
+    first text that has the group, and the group is left out.
+    """
+    order = np.argsort(at, kind="stable")
+    at, seeds, firsts = at[order].astype(np.int64), seeds[order].view(np.uint64), firsts[order]
+    changes = np.concatenate(([0], np.cumsum(firsts[1:] != firsts[:-1])))
+    starts = np.concatenate((at, at - (width - REACH) - 1))  # the last ones before a seed leaves or enters
+    i, j = np.searchsorted(at, starts), np.searchsorted(at, starts + width - REACH, "right") - 1
+    i, j = np.unique(np.stack((i, j))[:, j > i], axis=1)
+    mixed = (at[i] < at[j]) & (changes[i] < changes[j])
+    i, j = i[mixed], j[mixed]
+    base = 0x9E3779B97F4A7C15
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(seeds * np.power(np.uint64(base), at.astype(np.uint64)))))
+    back = np.power(np.uint64(pow(base, -1, 2 ** 64)), at[i].astype(np.uint64))
+    keys, first = np.unique((sums[j + 1] - sums[i]) * back, return_index=True)
+    return keys.view(np.int64), at[i][first].astype(np.int32), at[j][first].astype(np.int32)
+
+
 def _gap(a: tuple[int, int], b: tuple[int, int]) -> int:
     """The words between two matches, in the text that has more of them."""
     return max(b[0] - a[0], b[1] - a[1]) - REACH
@@ -209,15 +236,23 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smaller id, ``other_doc_id, other_start, other_end``, all in words with
     exclusive ends, and ``similarity``, the share of words that are the same in
     order. Each document is compared with the first one that has one of its
-    seeds. Rows without an id are left out, and so are empty and null texts. Rows
+    seeds, and with the first that has the same group of them in ``min_words``
+    words. Rows without an id are left out, and so are empty and null texts. Rows
     that repeat an id are one document.
 
-    Seeds are a sample, so a few passages near both limits are missed.
+    Seeds are a sample, so a few passages near both limits are missed. So is a
+    changed passage if earlier documents hold its unchanged parts and others the
+    changed words.
     """
     def seeds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield _lists([text_seeds(t.as_py()) for t in texts], ("seed", "at"))
 
+    def groups(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            yield _lists([seed_groups(*[r.values.field(c).to_numpy() for c in ("at", "seed", "first")], min_words) for r in rows],
+                         ("group", "at", "last"))
+
     def chains(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.list_(pa.struct([("at", pa.int32()), ("other_at", pa.int32())])))
         for rows in batches:
@@ -236,7 +271,14 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = stored(texts.select("doc_id", F.explode(F.arrow_udf(seeds, SEEDS)("text")).alias("s"))
                     .select("doc_id", "s.seed", "s.at"), "seeds")
     linked = stored(_with_first(placed, "seed", ["at"]), "shared-seeds")
-    pairs = (linked.select("doc_id", "other_doc_id", F.struct("at", "other_at").alias("m"))
+    first = F.xxhash64("other_doc_id", F.col("other_at") - F.col("at"))
+    grouped = stored(linked.groupBy("doc_id").agg(F.collect_set(F.struct("seed", "at", first.alias("first"))).alias("seeds"))
+                     .select("doc_id", F.explode(F.arrow_udf(groups, GROUPS)("seeds")).alias("g"))
+                     .select("doc_id", "g.group", "g.at", "g.last"), "seed-groups")
+    ends = (_with_first(grouped, "group", ["at", "last"])
+            .select("doc_id", "other_doc_id", F.explode(F.array(
+                F.struct("at", "other_at"), F.struct(F.col("last").alias("at"), F.col("other_last").alias("other_at")))).alias("m")))
+    pairs = (linked.select("doc_id", "other_doc_id", F.struct("at", "other_at").alias("m")).unionByName(ends)
              .filter("doc_id <> other_doc_id").groupBy("doc_id", "other_doc_id").agg(F.collect_set("m").alias("matches"))
              .select("doc_id", "other_doc_id", F.arrow_udf(chains, CHAINS)("matches").alias("chains")))
     own = texts.dropDuplicates(["doc_id"])
