@@ -120,3 +120,12 @@ def test_changed_passages_are_found_down_to_the_least_similarity(documents):
             texts += [words(rnd, 30) + passage + words(rnd, 30), words(rnd, 10) + changed + words(rnd, 50)]
         got = found_pairs(documents, texts)
         assert sum((i + 1, i) in got for i in range(0, 200, 2)) >= least, (every, length)
+
+
+def test_repeated_lines_are_a_shared_passage(documents):
+    rnd = random.Random(8)
+    line, word = words(rnd, 12), ["again"]
+    texts = [line + words(rnd, 200) + line * 100, line * 100, word * 300, words(rnd, 20) + word * 200]
+    got = found_pairs(documents, texts)
+    assert set(got) == {(1, 0), (3, 2)}
+    assert got[1, 0]["end"] - got[1, 0]["start"] >= 1188 and got[3, 2]["end"] - got[3, 2]["start"] == 200

@@ -27,6 +27,7 @@ SEED = (0, 1, 2, 5, 6, 7)  # the words of a seed; the gap lets it pass over ever
 REACH = SEED[-1] + 1  # words from the first to the last of a seed
 ONE_IN = 4  # of all seeds so many are taken, in every text the same
 SPREAD = 12  # of so many seeds in a row at least one is taken
+NEAR = 50  # a seed that comes again within so many words belongs to a repeated stretch
 MAX_GAP = 50  # what is further apart is another passage
 SKIP_COST = 0.05  # of each word that a chain skips, in words
 MAX_LOSS = 12  # how far the score of an alignment may fall before it ends
@@ -52,8 +53,9 @@ def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a text's seeds, and the words at which they begin.
 
     Small hashes are taken, and the smallest of any ``SPREAD`` in a row, so the
-    same words give the same seeds in every text. Of a seed that repeats at once,
-    as in a row of equal words, only the first is kept.
+    same words give the same seeds in every text. In a stretch that repeats
+    itself only the first of equal seeds is kept, once as it is and once mixed
+    with the distance to the next, which tells the stretch from a single line.
     """
     words = split_words(text)
     n = len(words) - REACH + 1
@@ -75,9 +77,14 @@ def text_seeds(text: str) -> tuple[np.ndarray, np.ndarray]:
     else:
         taken[seeds.argmin()] = True
     at = np.flatnonzero(taken)
+    at = at[np.argsort(seeds[at], kind="stable")]
     chosen = seeds[at]
-    new = np.concatenate(([True], chosen[1:] != chosen[:-1]))
-    return chosen[new].view(np.int64), at[new].astype(np.int32)
+    again = np.concatenate(([False], (chosen[1:] == chosen[:-1]) & (np.diff(at) <= NEAR), [False]))
+    opens = np.flatnonzero(again[1:] & ~again[:-1])
+    stretch = _mixed(chosen[opens], (at[opens + 1] - at[opens]).astype(np.uint64)) if len(opens) else chosen[:0]
+    first = ~again[:-1]
+    return (np.concatenate((chosen[first], stretch)).view(np.int64),
+            np.concatenate((at[first], at[opens])).astype(np.int32))
 
 
 def seed_groups(at: np.ndarray, seeds: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
