@@ -16,7 +16,7 @@ def metrics(spark, small):
 
 def test_each_model_counts_every_labelled_trip(spark, small, metrics):
     valid = jobs.trip_data(spark, small).valid
-    for kind, (label, _, _) in jobs.CLASSIFIERS.items():
+    for kind, (label, _) in jobs.CLASSIFIERS.items():
         labelled = valid.filter(F.col(label).isNotNull()).count()
         assert metrics[kind]["n_train"] + metrics[kind]["n_test"] == labelled
         assert metrics[kind]["accuracy"] is not None and metrics[kind]["r2"] is None

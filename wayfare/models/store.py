@@ -1,6 +1,6 @@
 """Storage of fitted models with their encoders, scalers and metrics.
 
-A model lives in ``<folder>/<name>/``: MLlib components in sub-folders and a
+A model lives in ``<folder>/<name>/``: its trees and other tables in sub-folders and a
 one-row ``_meta`` table (JSON text) written last. A model counts as stored
 only once ``_meta`` is committed, so a run stopped half-way trains it again.
 """
@@ -26,14 +26,13 @@ class ModelStore:
     def has(self, name: str) -> bool:
         return is_committed(self.spark, self.path(name, "_meta"))
 
-    def save_component(self, name: str, component: str, model) -> None:
-        """Write one MLlib model; a leftover of an interrupted attempt at this path is replaced."""
-        model.write().overwrite().save(self.path(name, component))
-
     def save_table(self, name: str, component: str, df: DataFrame) -> None:
-        """Write a table that belongs to a model; a leftover at this path is replaced likewise."""
+        """Write a table that belongs to a model; a leftover of an interrupted attempt at this path is replaced."""
         df.write.mode("overwrite").parquet(self.path(name, component))
 
+    def table(self, name: str, component: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name, component))
+
     def save_meta(self, name: str, meta: dict) -> None:
         df = self.spark.createDataFrame([(json.dumps(meta),)], "meta STRING")
         df.coalesce(1).write.mode("overwrite").parquet(self.path(name, "_meta"))

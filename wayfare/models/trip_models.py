@@ -1,24 +1,20 @@
 """Trip models: duration, demand, category, purpose and destination.
 
-One feature definition (:func:`model_frame`) serves fitting and scoring.
-Estimators are MLlib's gradient-boosted trees and random forests; the
-purpose model blends both families' class probabilities. Boosted trees in
-MLlib are binary for classification, so the multi-class boosted estimate is
-one-vs-rest with per-class probabilities normalised to sum 1.
+One feature definition (:func:`model_frame`) serves fitting and scoring. Each
+model is an ensemble of histogram trees fitted on all rows: boosted trees, for
+duration and purpose blended with a random forest.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.models import histogram_trees as ht
+from wayfare.models.trees import Growth
 from wayfare.operators.features import feature_columns
 
 BASE_INPUTS = ["miles", "hour", "weekday", "month"]
@@ -33,28 +29,32 @@ DESTINATION_FEATURES = ["hour", "weekday", "month", "miles", "category_code", "p
                         "hour_sin", "hour_cos", "is_rush", "is_weekend", "log_miles"]
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """Sizes of the tree ensembles: ``standard`` is the full size, ``fast`` a smaller preset.
+BOOSTED_SHARE = 0.6
 
-    Each leaf of a forest stores one probability per class, so the forest that
-    chooses among all stop places has its own, smaller size.
-    """
-    gbt_iter: int
-    gbt_depth: int
-    gbt_step: float
-    gbt_subsample: float
-    rf_trees: int
-    rf_depth: int
-    class_gbt_iter: int
-    class_gbt_depth: int
-    place_trees: int
-    place_depth: int
-
-
-SETTINGS = {
-    "standard": TreeSettings(300, 6, 0.08, 0.8, 300, 15, 200, 5, 250, 12),
-    "fast": TreeSettings(40, 5, 0.1, 0.8, 40, 10, 10, 4, 20, 8),
+
+@dataclass(frozen=True)
+class Recipe:
+    """What a model's ensemble consists of."""
+    boosting: Growth | None = None
+    forest: Growth | None = None
+
+
+#: ``standard`` is the full size, ``fast`` a smaller one for trials.
+RECIPES = {
+    "standard": {
+        "duration": Recipe(Growth(300, 6, 0.08, 0.8, 5), Growth(300, 15, min_leaf=3)),
+        "demand": Recipe(Growth(300, 5, 0.1, 0.85)),
+        "category": Recipe(Growth(200, 5, 0.1, 0.85)),
+        "purpose": Recipe(Growth(250, 6, 0.08, 0.8), Growth(250, 12, min_leaf=2)),
+        "destination": Recipe(Growth(300, 8, 0.08, 0.85, 2)),
+    },
+    "fast": {
+        "duration": Recipe(Growth(40, 5, 0.1, 0.8, 5), Growth(40, 10, min_leaf=3)),
+        "demand": Recipe(Growth(40, 5, 0.1, 0.85)),
+        "category": Recipe(Growth(20, 4, 0.1, 0.85)),
+        "purpose": Recipe(Growth(20, 4, 0.1, 0.8), Growth(40, 10, min_leaf=2)),
+        "destination": Recipe(Growth(20, 6, 0.1, 0.85, 2)),
+    },
 }
 
 
@@ -103,58 +103,54 @@ class Scaler:
         return Scaler({k: tuple(v) for k, v in json.loads(text).items()})
 
 
-def assemble(df: DataFrame, cols: list[str], out_col: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=cols, outputCol=out_col, handleInvalid="keep").transform(df)
+@dataclass
+class Fit:
+    """The trees of one fit as Spark rows, with what is needed to load them again."""
+    rows: DataFrame
+    edges: list
+
+    def meta(self) -> dict:
+        return {"edges": [e.tolist() for e in self.edges]}
+
+
+def fit_ensemble(df: DataFrame, inputs: list[str], label: str, recipe: Recipe, labels: list[str] | None = None,
+                 seed: int = 42) -> Fit:
+    """Fit an ensemble on all rows of ``df``; ``labels`` are the classes, or None for a number."""
+    cells = ht.gather_cells(df, inputs, label, labels)
+    return Fit(ht.fit(cells, df.sparkSession, recipe.boosting, recipe.forest, bool(labels), seed), cells.edges)
 
 
 @dataclass
 class DurationModel:
     """0.6 x boosted trees + 0.4 x random forest on standardised inputs."""
     scaler: Scaler
-    gbt: object
-    rf: object
-    features: list = field(default_factory=lambda: list(DURATION_FEATURES))
-
-    def scaled_inputs(self) -> list[str]:
-        return [f + "_z" for f in self.features]
+    trees: ht.Ensemble
 
     def predict_scaled(self, scaled: DataFrame, out_col: str = "predicted") -> DataFrame:
         """Predict from rows that already hold the ``*_z`` inputs."""
-        v = assemble(scaled, self.scaled_inputs())
-        g = self.gbt.transform(v).withColumnRenamed("prediction", "_gbt")
-        both = self.rf.setPredictionCol("_rf").transform(g)
-        return both.withColumn(out_col, 0.6 * F.col("_gbt") + 0.4 * F.col("_rf")).drop(
-            "features", "_gbt", "_rf")
+        return scaled.withColumn(out_col, self.trees.predict())
 
     def predict(self, df: DataFrame, out_col: str = "predicted") -> DataFrame:
         return self.predict_scaled(self.scaler.apply(model_frame(df)), out_col)
 
 
-def train_duration(train: DataFrame, settings: TreeSettings, seed: int = 42) -> DurationModel:
+SCALED_INPUTS = [f + "_z" for f in DURATION_FEATURES]
+
+
+def fit_duration(train: DataFrame, recipe: Recipe, seed: int = 42) -> tuple[Scaler, Fit]:
     """Fit the duration blend on the training part (label ``duration_min``)."""
     framed = model_frame(train)
     scaler = Scaler.fit(framed, DURATION_FEATURES)
-    v = assemble(scaler.apply(framed), [f + "_z" for f in DURATION_FEATURES]).cache()
-    gbt = GBTRegressor(labelCol="duration_min", maxIter=settings.gbt_iter, maxDepth=settings.gbt_depth,
-                       stepSize=settings.gbt_step, subsamplingRate=settings.gbt_subsample,
-                       minInstancesPerNode=5, seed=seed).fit(v)
-    rf = RandomForestRegressor(labelCol="duration_min", numTrees=settings.rf_trees,
-                               maxDepth=settings.rf_depth, minInstancesPerNode=3,
-                               featureSubsetStrategy="sqrt", seed=seed).fit(v)
-    v.unpersist()
-    return DurationModel(scaler, gbt, rf)
+    return scaler, fit_ensemble(scaler.apply(framed), SCALED_INPUTS, "duration_min", recipe, seed=seed)
 
 
-def train_demand(cells: DataFrame, settings: TreeSettings, seed: int = 42):
-    """Boosted trees predicting trips per (hour, weekday, month) cell from calendar inputs."""
-    v = assemble(model_frame(cells.withColumn("miles", F.lit(0.0))), DEMAND_FEATURES)
-    return GBTRegressor(labelCol="trips", maxIter=settings.gbt_iter, maxDepth=5, stepSize=0.1,
-                        subsamplingRate=0.85, seed=seed).fit(v)
+def load_duration(scaler: Scaler, rows: DataFrame, edges: list) -> DurationModel:
+    return DurationModel(scaler, ht.load(rows, SCALED_INPUTS, edges, BOOSTED_SHARE, False))
 
 
-def predict_demand(model, cells: DataFrame, out_col: str = "predicted") -> DataFrame:
-    v = assemble(model_frame(cells.withColumn("miles", F.lit(0.0))), DEMAND_FEATURES)
-    return model.transform(v).withColumnRenamed("prediction", out_col).drop("features")
+def demand_frame(cells: DataFrame) -> DataFrame:
+    """Calendar inputs of (hour, weekday, month) cells."""
+    return model_frame(cells.withColumn("miles", F.lit(0.0)))
 
 
 def attach_codes(df: DataFrame, codes: DataFrame, column: str, out_col: str) -> DataFrame:
@@ -167,68 +163,18 @@ def attach_codes(df: DataFrame, codes: DataFrame, column: str, out_col: str) ->
 
 @dataclass
 class LabelModel:
-    """A classifier over coded labels: a forest, optionally blended with one-vs-rest boosting."""
+    """A classifier of the text column ``label``."""
     label: str
-    features: list
     labels: list
-    rf: object
-    gbts: list = field(default_factory=list)
-    gbt_weight: float = 0.0
+    trees: ht.Ensemble
 
-    def predict(self, framed: DataFrame, out_col: str = "predicted",
-                prob_col: str | None = None) -> DataFrame:
+    def predict(self, framed: DataFrame, out_col: str = "predicted", prob_col: str | None = None) -> DataFrame:
         """Predicted label text (and optionally its blended probability) per row."""
-        v = assemble(framed, self.features)
-        scored = self.rf.setProbabilityCol("_rf_prob").setPredictionCol("_rf_pred") \
-            .setRawPredictionCol("_rf_raw").transform(v)
-        k = len(self.labels)
-        rf_p = vector_to_array("_rf_prob")
-        probs = [rf_p[i] for i in range(k)]
-        if self.gbts:
-            for i, m in enumerate(self.gbts):
-                scored = (m.setProbabilityCol(f"_g{i}_prob").setPredictionCol(f"_g{i}_pred")
-                          .setRawPredictionCol(f"_g{i}_raw").transform(scored))
-            g = [vector_to_array(f"_g{i}_prob")[1] for i in range(k)]
-            total = g[0]
-            for x in g[1:]:
-                total = total + x
-            probs = [F.lit(self.gbt_weight) * (g[i] / total) + F.lit(1 - self.gbt_weight) * probs[i]
-                     for i in range(k)]
-        arr = F.array(*[F.struct(p.alias("p"), F.lit(-i).alias("neg_i")) for i, p in enumerate(probs)])
-        best = F.array_max(arr)
-        labels = F.array(*[F.lit(x) for x in self.labels])
-        out = scored.withColumn("_best", best).withColumn(
-            out_col, F.element_at(labels, (-F.col("_best.neg_i") + 1).cast("int")))
-        if prob_col:
-            out = out.withColumn(prob_col, F.col("_best.p"))
-        keep = [c for c in out.columns if not c.startswith("_") and c != "features"]
-        return out.select(*keep)
-
-
-def train_label_model(train: DataFrame, label: str, features: list[str], settings: TreeSettings,
-                      blend: bool = False, seed: int = 42, forest: tuple[int, int] | None = None) -> LabelModel:
-    """Fit a classifier for the text column ``label`` (codes in code-point order of labels).
-
-    ``forest`` gives its number of trees and their depth, if not those of ``settings``.
-    """
-    forest = forest or (settings.rf_trees, settings.rf_depth)
-    labels = [r[0] for r in train.select(label).distinct().orderBy(label).collect()]
-    index = {x: i for i, x in enumerate(labels)}
-    mapping = F.create_map(*[a for x in labels for a in (F.lit(x), F.lit(float(index[x])))])
-    # Declaring the class count lets the forest go beyond its inferred limit of 100 classes.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels), "name": "_label"}}
-    coded = train.withColumn("_label", mapping[F.col(label)].alias("_label", metadata=nominal))
-    v = assemble(coded, features).cache()
-    rf = RandomForestClassifier(labelCol="_label", numTrees=forest[0], maxDepth=forest[1],
-                                seed=seed).fit(v)
-    gbts = []
-    if blend:
-        for i in range(len(labels)):
-            binary = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "_bin"}}
-            one = v.withColumn("_bin", (F.col("_label") == float(i)).cast("double")
-                               .alias("_bin", metadata=binary))
-            gbts.append(GBTClassifier(labelCol="_bin", maxIter=settings.class_gbt_iter,
-                                      maxDepth=settings.class_gbt_depth, stepSize=0.08,
-                                      subsamplingRate=0.8, seed=seed).fit(one))
-    v.unpersist()
-    return LabelModel(label, list(features), labels, rf, gbts, 0.6 if blend else 0.0)
+        out = framed.withColumn("_best", self.trees.predict_class())
+        out = out.withColumn(out_col, F.array(*[F.lit(x) for x in self.labels])[F.col("_best.place")])
+        return (out.withColumn(prob_col, F.col("_best.probability")) if prob_col else out).drop("_best")
+
+
+def class_labels(train: DataFrame, label: str) -> list[str]:
+    """All values of a label in code-point order; they are names, so few beside the rows."""
+    return [r[0] for r in train.select(label).distinct().orderBy(label).collect()]

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from wayfare.models import histogram_trees as ht
 from wayfare.models import linear
 from wayfare.models import trip_models as tm
 from wayfare.models.store import ModelStore
@@ -24,9 +24,9 @@ from wayfare.storage import input_fingerprint, write_once
 
 DEFAULT_SIGMA = 3.6
 CLASSIFIERS = {
-    "category": ("category", tm.LABEL_FEATURES, False),
-    "purpose": ("purpose", tm.LABEL_FEATURES, True),
-    "destination": ("stop_loc", tm.DESTINATION_FEATURES, False),
+    "category": ("category", tm.LABEL_FEATURES),
+    "purpose": ("purpose", tm.LABEL_FEATURES),
+    "destination": ("stop_loc", tm.DESTINATION_FEATURES),
 }
 
 
@@ -37,7 +37,7 @@ class TripData:
     valid: DataFrame
     codes: DataFrame
     store: ModelStore
-    settings: tm.TreeSettings
+    recipes: dict[str, tm.Recipe]
 
 
 def trip_data(spark: SparkSession, tables_dir: str | None, preset: str = "standard",
@@ -49,7 +49,7 @@ def trip_data(spark: SparkSession, tables_dir: str | None, preset: str = "standa
     """
     if raw is None:
         raw = read_table(spark, tables_dir, "trip_records")
-    version = input_fingerprint(raw, preset, "metrics")
+    version = input_fingerprint(raw, preset, "histogram trees")
     store_dir = store_dir or f"{shared_root(spark)}/wayfare/models/trips/v={version}"
     valid = valid_trips(parse_trip_records(raw)).select(
         "trip_id", "miles", "hour", "weekday", "month", "duration_min", "category", "purpose",
@@ -58,7 +58,7 @@ def trip_data(spark: SparkSession, tables_dir: str | None, preset: str = "standa
     framed = tm.attach_codes(tm.attach_codes(tm.model_frame(valid), codes, "category",
                                              "category_code"), codes, "purpose", "purpose_code")
     return TripData(spark, framed.checkpoint(eager=True), codes, ModelStore(spark, store_dir),
-                    tm.SETTINGS[preset])
+                    tm.RECIPES[preset])
 
 
 def duration_split(data: TripData) -> DataFrame:
@@ -95,61 +95,62 @@ def demand_split(data: TripData) -> DataFrame:
     return feat.holdout_split(cells, 0.15, 42, id_col="cell_id", strata=None)
 
 
+def _stored_trees(data: TripData, name: str, fit: tm.Fit) -> DataFrame:
+    """Grow a model's trees and store them; returns the stored rows."""
+    data.store.save_table(name, "trees", fit.rows)
+    return data.store.table(name, "trees")
+
+
 def load_duration(data: TripData) -> tm.DurationModel:
     """The stored duration model, trained and stored first when missing."""
     s = data.store
     if not s.has("duration"):
-        split = duration_split(data)
-        model = tm.train_duration(split.filter(~F.col("is_test")), data.settings)
-        test = model.predict_scaled(model.scaler.apply(split.filter("is_test")))
-        s.save_component("duration", "gbt", model.gbt)
-        s.save_component("duration", "rf", model.rf)
-        s.save_meta("duration", {"scaler": model.scaler.to_json(), **split_sizes(split),
+        split = duration_split(data).cache()
+        scaler, fit = tm.fit_duration(split.filter(~F.col("is_test")), data.recipes["duration"])
+        model = tm.load_duration(scaler, _stored_trees(data, "duration", fit), fit.edges)
+        test = model.predict_scaled(scaler.apply(split.filter("is_test")))
+        s.save_meta("duration", {"scaler": scaler.to_json(), **fit.meta(), **split_sizes(split),
                                  **fit_quality(test, "duration_min")})
+        split.unpersist()
     meta = s.meta("duration")
-    return tm.DurationModel(tm.Scaler.from_json(meta["scaler"]),
-                            GBTRegressionModel.load(s.path("duration", "gbt")),
-                            RandomForestRegressionModel.load(s.path("duration", "rf")))
+    return tm.load_duration(tm.Scaler.from_json(meta["scaler"]), s.table("duration", "trees"), meta["edges"])
 
 
-def load_demand(data: TripData):
+def load_demand(data: TripData) -> ht.Ensemble:
     """The stored demand model; trained first when missing, and stored with the hotspots."""
     s = data.store
     if not s.has("demand"):
-        split = demand_split(data)
-        model = tm.train_demand(split.filter(~F.col("is_test")), data.settings)
-        s.save_component("demand", "gbt", model)
+        split = demand_split(data).cache()
+        fit = tm.fit_ensemble(tm.demand_frame(split.filter(~F.col("is_test"))), tm.DEMAND_FEATURES, "trips",
+                              data.recipes["demand"])
+        model = ht.load(_stored_trees(data, "demand", fit), tm.DEMAND_FEATURES, fit.edges, 1.0, False)
         whole = [F.col(c).cast("int").alias(c) for c in ("hour", "weekday")]
         s.save_table("demand", "hotspots", ts.hotspots(data.valid).select(*whole, "start_loc", "trips"))
-        test = tm.predict_demand(model, split.filter("is_test"))
-        s.save_meta("demand", {**split_sizes(split), **fit_quality(test, "trips")})
-    return GBTRegressionModel.load(s.path("demand", "gbt"))
+        test = tm.demand_frame(split.filter("is_test")).withColumn("predicted", model.predict())
+        s.save_meta("demand", {**fit.meta(), **split_sizes(split), **fit_quality(test, "trips")})
+        split.unpersist()
+    return ht.load(s.table("demand", "trees"), tm.DEMAND_FEATURES, s.meta("demand")["edges"], 1.0, False)
 
 
 def load_classifier(data: TripData, kind: str) -> tm.LabelModel:
     """A stored classifier; trained first when missing, and stored with its codes and metrics."""
-    label, features, blend = CLASSIFIERS[kind]
+    label, features = CLASSIFIERS[kind]
     s = data.store
     if not s.has(kind):
-        split = classifier_split(data, kind)
-        model = tm.train_label_model(split.filter(~F.col("is_test")), label, features,
-                                     data.settings, blend=blend,
-                                     forest=(data.settings.place_trees, data.settings.place_depth)
-                                     if kind == "destination" else None)
-        s.save_component(kind, "rf", model.rf)
-        for i, g in enumerate(model.gbts):
-            s.save_component(kind, f"gbt_{i}", g)
+        split = classifier_split(data, kind).cache()
+        train = split.filter(~F.col("is_test"))
+        labels = tm.class_labels(train, label)
+        fit = tm.fit_ensemble(train, features, label, data.recipes[kind], labels)
+        model = tm.LabelModel(label, labels, ht.load(_stored_trees(data, kind, fit), features, fit.edges,
+                                                     tm.BOOSTED_SHARE, True))
         if "category_code" in features:
             s.save_table(kind, "input_codes", data.codes.filter(F.col("column_name").isin("category", "purpose")))
         test = model.predict(split.filter("is_test"), "predicted").select(F.col(label).alias("actual"), "predicted")
-        s.save_meta(kind, {"labels": model.labels, "features": model.features,
-                           "gbts": len(model.gbts), "weight": model.gbt_weight,
-                           **split_sizes(split), **label_quality(test)})
+        s.save_meta(kind, {"labels": labels, **fit.meta(), **split_sizes(split), **label_quality(test)})
+        split.unpersist()
     meta = s.meta(kind)
-    gbts = [GBTClassificationModel.load(s.path(kind, f"gbt_{i}")) for i in range(meta["gbts"])]
-    return tm.LabelModel(label, meta["features"], meta["labels"],
-                         RandomForestClassificationModel.load(s.path(kind, "rf")), gbts,
-                         meta["weight"])
+    return tm.LabelModel(label, meta["labels"], ht.load(s.table(kind, "trees"), features, meta["edges"],
+                                                        tm.BOOSTED_SHARE, True))
 
 
 def duration_model(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
@@ -165,7 +166,7 @@ def demand_model(spark: SparkSession, tables_dir: str, preset: str = "standard")
     data = trip_data(spark, tables_dir, preset)
     model = load_demand(data)
     test = demand_split(data).filter("is_test")
-    return tm.predict_demand(model, test).select(
+    return tm.demand_frame(test).withColumn("predicted", model.predict()).select(
         *[F.col(c).cast("int").alias(c) for c in ("hour", "weekday", "month")], F.col("trips").alias("actual"), "predicted")
 
 
@@ -218,11 +219,10 @@ def train_trip_models(spark: SparkSession, tables_dir: str, preset: str = "stand
 
 
 def train_missing(data: TripData) -> None:
-    """Train and store each trip model that isn't stored yet."""
-    load_duration(data)
-    load_demand(data)
-    for kind in CLASSIFIERS:
-        load_classifier(data, kind)
+    """Train and store each trip model that isn't stored yet, all at the same time."""
+    # The slowest comes first, so that it doesn't wait for the others' tasks.
+    ht.together(data.spark, [*[partial(load_classifier, data, kind) for kind in reversed(CLASSIFIERS)],
+                             partial(load_duration, data), partial(load_demand, data)])
 
 
 def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5,
@@ -234,15 +234,16 @@ def cross_validate(spark: SparkSession, tables_dir: str, folds: int = 5,
                                 ["_u", "trip_id"])
     with_fold = indexed.withColumn("fold", (F.col(INDEX) % folds).cast("int")).drop(INDEX, "_u")
     with_fold = with_fold.checkpoint(eager=True)
-    rows = []
-    for k in range(folds):
-        model = tm.train_duration(with_fold.filter(F.col("fold") != k), data.settings)
-        held = with_fold.filter(F.col("fold") == k)
-        m = linear.regression_metrics(model.predict_scaled(model.scaler.apply(held)),
-                                      "duration_min", "predicted").first()
-        rows.append((k, m["n"], m["r2"]))
-    import numpy as np
-    r2 = np.array([r[2] for r in rows])
+
+    def fold_quality(k: int) -> tuple:
+        scaler, fit = tm.fit_duration(with_fold.filter(F.col("fold") != k), data.recipes["duration"])
+        model = tm.load_duration(scaler, fit.rows, fit.edges)
+        held = model.predict_scaled(scaler.apply(with_fold.filter(F.col("fold") == k)))
+        m = linear.regression_metrics(held, "duration_min", "predicted").first()
+        return k, m["n"], m["r2"]
+
+    rows = ht.together(spark, [partial(fold_quality, k) for k in range(folds)])
+    r2 = np.array([r[2] for r in rows], dtype=float)
     out = [(k, n, r, None, None) for k, n, r in rows]
     out.append((None, sum(r[1] for r in rows), None, float(r2.mean()), float(r2.std())))
     return spark.createDataFrame(out, "fold int, n bigint, r2 double, mean_r2 double, std_r2 double")
@@ -254,7 +255,7 @@ def baseline_benchmark(spark: SparkSession, tables_dir: str, alpha: float = 1.0,
     data = trip_data(spark, tables_dir, preset)
     model = load_duration(data)
     split = model.scaler.apply(duration_split(data))
-    inputs = model.scaled_inputs()
+    inputs = tm.SCALED_INPUTS
     ridge = linear.fit_ridge(split.filter(~F.col("is_test")), inputs, "duration_min", alpha)
     test = split.filter("is_test")
     model_r2 = linear.regression_metrics(model.predict_scaled(test), "duration_min",
@@ -281,31 +282,20 @@ def counterfactual(spark: SparkSession, tables_dir: str, feature: str = "hour",
 
 def sensitivity(spark: SparkSession, tables_dir: str, factor: float = 1.1, top: int = 3,
                 preset: str = "standard") -> DataFrame:
-    """Per trip, the three scaled inputs whose 10% increase moves the prediction most.
-
-    Each trip is repeated once per input with that scaled input multiplied by
-    ``factor``; one model pass scores all copies, and a per-trip top-3
-    window (limited before its shuffle) picks the largest changes.
-    """
+    """Per trip, the three scaled inputs whose 10% increase moves the prediction most."""
     data = trip_data(spark, tables_dir, preset)
-    model = load_duration(data)
-    inputs = model.scaled_inputs()
-    scaled = model.scaler.apply(data.valid).select("trip_id", *inputs)
-    base = model.predict_scaled(scaled, "base").select("trip_id", "base")
-    variants = scaled.select("trip_id", F.explode(F.array(*[F.lit(c) for c in inputs])).alias("feature"),
-                             *inputs)
-    for c in inputs:
-        variants = variants.withColumn(c, F.when(F.col("feature") == c, F.col(c) * factor)
-                                       .otherwise(F.col(c)))
-    moved = model.predict_scaled(variants, "moved").select("trip_id", "feature", "moved")
-    change = moved.join(base, "trip_id").withColumn("change", F.col("moved") - F.col("base"))
-    w = Window.partitionBy("trip_id").orderBy(
-        F.desc(F.abs("change")), F.regexp_replace("feature", "_z$", ""))
-    return (change.withColumn("rank", F.row_number().over(w).cast("int"))
-            .filter(F.col("rank") <= top)
-            .select("trip_id", "rank", F.regexp_replace("feature", "_z$", "").alias("feature"),
-                    "change", F.when(F.col("change") > 0, "up").when(F.col("change") < 0, "down")
-                    .otherwise("none").alias("direction")))
+    return largest_changes(load_duration(data), data.valid, factor, top)
+
+
+def largest_changes(model: tm.DurationModel, trips: DataFrame, factor: float, top: int) -> DataFrame:
+    """(trip_id, rank, feature, change, direction) for the ``top`` inputs by absolute change, ties by name."""
+    moved = model.scaler.apply(trips).select("trip_id", model.trees.changes(factor).alias("moved"))
+    each = F.array(*[F.struct((-F.abs(F.col("moved")[i])).alias("order"), F.lit(name).alias("feature"),
+                              F.col("moved")[i].alias("change")) for i, name in enumerate(tm.DURATION_FEATURES)])
+    ranked = moved.select("trip_id", F.posexplode(F.slice(F.sort_array(each), 1, top)).alias("place", "of"))
+    change = F.col("of.change")
+    return ranked.select("trip_id", (F.col("place") + 1).cast("int").alias("rank"), "of.feature", change.alias("change"),
+                         F.when(change > 0, "up").when(change < 0, "down").otherwise("none").alias("direction"))
 
 
 def batch_predict(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
@@ -318,16 +308,12 @@ def batch_predict(spark: SparkSession, tables_dir: str, preset: str = "standard"
                                  "purpose")
     framed = tm.attach_codes(tm.attach_codes(tm.model_frame(good), data.codes, "category",
                                              "category_code"), data.codes, "purpose", "purpose_code")
-    framed = framed.checkpoint(eager=True)
-    dur = load_duration(data).predict(framed.select("request_id", "miles", "hour", "weekday",
-                                                    "month"), "d").select("request_id", "d")
-    dem = tm.predict_demand(load_demand(data), framed.select("request_id", "hour", "weekday",
-                                                             "month"), "n").select("request_id", "n")
-    cat = load_classifier(data, "category").predict(framed, "c").select("request_id", "c")
-    pur = load_classifier(data, "purpose").predict(framed, "p").select("request_id", "p")
-    dst = load_classifier(data, "destination").predict(framed, "s").select("request_id", "s")
-    scored = dur.join(dem, "request_id").join(cat, "request_id").join(pur, "request_id").join(
-        dst, "request_id")
+    train_missing(data)
+    duration = load_duration(data)
+    scored = duration.predict_scaled(duration.scaler.apply(framed), "d").withColumn("n", load_demand(data).predict())
+    for kind, out in (("category", "c"), ("purpose", "p"), ("destination", "s")):
+        scored = load_classifier(data, kind).predict(scored, out)
+    scored = scored.select("request_id", "d", "n", "c", "p", "s")
     return req.select("request_id").join(scored, "request_id", "left").select(
         "request_id", F.round("d", 2).alias("pred_duration_min"),
         F.greatest(F.round("n"), F.lit(0.0)).cast("bigint").alias("pred_demand"),
