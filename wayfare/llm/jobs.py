@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from wayfare.llm.common import use_checkpoints
 from wayfare.llm.exact_dedup import exact_duplicates
 from wayfare.llm.line_dedup import drop_common_lines
+from wayfare.llm.nearest_vectors import nearest_vectors
 from wayfare.llm.phrase_index import find_passages
 from wayfare.llm.passages import shared_passages
+from wayfare.llm.periodic_runs import periodic_runs
 from wayfare.llm.personal_data import find_personal_data
 from wayfare.llm.secret_scan import find_secrets
 from wayfare.llm.simhash import simhash_duplicates
 from wayfare.llm.spans import count_kind, span_digest, spans_text
 from wayfare.llm.token_files import read_token_files, write_token_files
+from wayfare.llm.token_alignment import align_tokenizers
 from wayfare.llm.toxicity import ToxicityModel, sample_labelled, toxicity_score, train
 from wayfare.llm.word_pieces import decode_pieces, encode_pieces
 from wayfare.session import new_work_dir, table_path
@@ -117,3 +120,28 @@ def word_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, four fifths of their words the same."""
     return shared_passages(_read(spark, tables_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in each document, and how common its id pairs are."""
+    aligned = align_tokenizers(_read(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                               tokenizer_path("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return nearest_vectors(_read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words per document: how many, the one with the most repeats, and digests of the results."""
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    strongest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"),
+        r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", strongest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("top.start").alias("start"), F.col("top.length").alias("length"),
+        F.col("top.period").alias("period"), F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
