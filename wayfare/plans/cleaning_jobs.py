@@ -12,6 +12,8 @@ from wayfare.operators.expenses import match_expenses, spending_by_purpose
 from wayfare.session import new_work_dir
 from wayfare.sources.tables import read_table
 from wayfare.sources.trips import parse_trip_records
+from wayfare.sources.upload_fields import upload_fields
+from wayfare.sources.uploads import DELIMITERS, NA_TOKENS
 from wayfare.storage import input_fingerprint, write_once
 
 EXPENSES = "expense_sheet"
@@ -23,6 +25,11 @@ def _without_empty_and_repeats(df: DataFrame) -> DataFrame:
     return cl.drop_duplicate_rows(kept.drop(*empty_cols))
 
 
+def scan_csv_tolerant_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of every acceptable line of the uploaded files."""
+    return upload_fields(read_table(spark, tables_dir, "upload_files"), DELIMITERS, NA_TOKENS)
+
+
 def drop_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.drop_empty(read_table(spark, tables_dir, EXPENSES))
 

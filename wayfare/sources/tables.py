@@ -40,6 +40,7 @@ SCHEMAS = {
         "odometer_km DOUBLE, distance_km DOUBLE, distance_mi DOUBLE, fuel_l DOUBLE, "
         "trips_done INT, idle_min DOUBLE, engine_temp_c DOUBLE, electric INT, "
         "fuel_price DOUBLE"),
+    "upload_files": "upload_id BIGINT, file_name STRING, content BINARY",
 }
 
 

@@ -24,17 +24,21 @@ def infer_text_types(df: DataFrame) -> DataFrame:
     """Cast each all-text column to bigint or double when every non-null value allows it.
 
     One aggregation counts, per column, the values that are not integers and
-    not plain decimals; columns with no non-null value stay text.
+    not plain decimals; columns with no non-null value stay text, and so do whole
+    numbers if one is too long for a bigint, since a double would change its digits.
     """
     aggs = []
     for i, c in enumerate(df.columns):
         aggs += [F.count(q(c)).alias(f"n{i}"),
                  F.count_if(q(c).isNotNull() & ~q(c).rlike(INTEGER_TEXT)).alias(f"i{i}"),
-                 F.count_if(q(c).isNotNull() & ~q(c).rlike(DECIMAL_TEXT)).alias(f"d{i}")]
+                 F.count_if(q(c).isNotNull() & ~q(c).rlike(DECIMAL_TEXT)).alias(f"d{i}"),
+                 F.count_if(q(c).rlike(INTEGER_TEXT) & q(c).try_cast("bigint").isNull()).alias(f"l{i}")]
     row = df.agg(*aggs).first()
     cols = []
     for i, c in enumerate(df.columns):
-        if row[f"n{i}"] and row[f"i{i}"] == 0:
+        if row[f"l{i}"]:
+            cols.append(q(c))
+        elif row[f"n{i}"] and row[f"i{i}"] == 0:
             cols.append(q(c).cast("bigint").alias(c))
         elif row[f"n{i}"] and row[f"d{i}"] == 0:
             cols.append(q(c).cast("double").alias(c))
