@@ -16,7 +16,7 @@ from wayfare.llm.word_pieces import decode_pieces, encode_pieces
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANDOM = random.Random(1)
-TEXTS = [None, "", " ", "  two  spaces ", "line\n\n end\t", "日本 🙂 <s>", "a\x85b \x1c c", "<|endoftext|>", "aaaa" * 900] + [
+TEXTS = [None, "", " ", "  two  spaces ", "line\n\n end\t", "日本 🙂 <s>", "a\x85b \x1c c", "<|endoftext|>", "a <|endoftext|>b  c", "aaaa" * 900] + [
     "".join(RANDOM.choice("ab  \n\t.,'sé日🙂the") for _ in range(RANDOM.randint(0, 80))) for _ in range(300)]
 
 
@@ -34,7 +34,6 @@ def test_token_files_hold_all_ids_in_order(spark, documents, tmp_path):
     write_token_files(documents(TEXTS), str(tmp_path / "tokens"), file)
     rows = {r["doc_id"]: r for r in read_token_files(spark, str(tmp_path / "tokens")).collect()}
     tokenizer, start = Tokenizer.from_file(file), 0
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(TEXTS):
         want = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
         assert np.frombuffer(rows[i]["ids"], dtype="<u4").tolist() == want and rows[i]["start"] == start

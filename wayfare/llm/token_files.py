@@ -37,7 +37,7 @@ class WordEncoder:
 
     def __init__(self, definition: str, remember: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.line_end = self._ids("\n")[0]
         self.stops = {c: np.array(self._ids(c), dtype="<u4").tobytes() for c in ".,"}
         self.known: dict[str, bytes] = {}
@@ -50,7 +50,8 @@ class WordEncoder:
         """The ids of each text as little-endian 32-bit integers."""
         if len(self.known) > self.remember:
             self.known.clear()
-        split = [PIECE.findall(t) for t in texts]
+        whole = {t for name in self.added for t in texts if name in t}
+        split = [() if t in whole else PIECE.findall(t) for t in texts]
         different = set().union(*split)
         new = different.difference(self.known)
         if new:
@@ -72,7 +73,8 @@ class WordEncoder:
             for p in stopped:
                 self.known[p] = self.known[p[:-1]] + self.stops[p[-1]]
         own = {p: self.known[p] for p in different}.__getitem__  # a small table is faster to look up in
-        return [b"".join(map(own, pieces)) for pieces in split]
+        return [np.array(self._ids(t), dtype="<u4").tobytes() if t in whole else b"".join(map(own, pieces))
+                for t, pieces in zip(texts, split)]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
