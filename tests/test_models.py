@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wayfare.models import clustering as cl
 from wayfare.models import linear
 from wayfare.models.clustering import best_partition
+from wayfare.models import forecast
 from wayfare.models.forecast import fit_and_forecast, forecast_daily
 from wayfare.models.isolation_forest import fit_isolation_forest
 from wayfare.plans import monitoring_jobs
@@ -151,3 +152,18 @@ def test_the_back_test_knows_nothing_of_the_held_back_days(spark):
     until = date(2025, 2, 22)
     first, second = (forecast_daily(d, "k", "t", until=until).orderBy("day").collect() for d in (days, busy))
     assert first == second and [r["forecast"] for r in first] == [1.0] * 7
+
+
+def test_the_fallback_order_is_fitted_and_stays_bounded(monkeypatch):
+    rnd = np.random.default_rng(1)
+    for n in (2, 5, 10, 40):
+        for series in (rnd.normal(size=n), np.arange(n) % 2, np.exp(np.arange(n) / 3)):
+            _, phi = forecast.autoregression(np.asarray(series, dtype=float), 5)
+            assert np.all(np.abs(np.roots(np.concatenate(([1.0], -phi)))) < 1 + 1e-9)
+    x = np.zeros(4000)
+    for i in range(1, 4000):
+        x[i] = 0.7 * x[i - 1] + rnd.normal()
+    assert abs(forecast.autoregression(x, 5)[1][0] - 0.7) < 0.08
+    monkeypatch.setattr(forecast, "_fit_arma", lambda *_: None)
+    line, order = forecast.fit_and_forecast(np.arange(12) * 2.0, 3)
+    assert order == (5, 1, 0) and np.allclose(line, [24, 26, 28])

@@ -90,3 +90,10 @@ def test_approx_distinct_is_within_five_percent(spark):
     df = spark.range(20000).selectExpr("cast(id % 7919 as string) as k", "id")
     got = {r["column_name"]: r["approx_distinct"] for r in prof.approx_distinct_counts(df).collect()}
     assert abs(got["k"] - 7919) <= 0.05 * 7919 and abs(got["id"] - 20000) <= 0.05 * 20000
+
+
+def test_whole_number_groups_are_ordered_as_numbers(spark):
+    """Without row numbers, group 9 comes before group 10; the values are made up for the test."""
+    df = spark.createDataFrame([(n, float(n + i % 3)) for n in (10, 9) for i in range(12)], "size int, val double")
+    row = stats.welch_tests(df, target="val").first()
+    assert (row["group1"], row["group2"]) == ("9", "10")

@@ -97,6 +97,16 @@ def _residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> n
     return resid
 
 
+def autoregression(w: np.ndarray, p: int) -> tuple[float, np.ndarray]:
+    """Constant and p coefficients by the Yule-Walker equations, which never give a series that grows without limit."""
+    x = w - w.mean()
+    r = np.array([x[k:] @ x[:len(x) - k] if k < len(x) else 0.0 for k in range(p + 1)])
+    if r[0] <= 1e-12:
+        return float(w.mean()), np.zeros(p)
+    phi = np.linalg.lstsq(r[np.abs(np.subtract.outer(np.arange(p), np.arange(p)))], r[1:], rcond=None)[0]
+    return float(w.mean() * (1 - phi.sum())), phi
+
+
 def _forecast_arma(w: np.ndarray, resid: np.ndarray, c, phi, theta, steps: int) -> np.ndarray:
     hist, errs = list(w), list(resid)
     out = []
@@ -119,7 +129,7 @@ def fit_and_forecast(y: np.ndarray, steps: int = 7) -> tuple[np.ndarray, tuple]:
     """Forecast ``steps`` values after ``y`` with the AIC-best candidate order.
 
     Candidates that would grow without limit, or have too few days for their
-    order, are passed over. If none is left, the last value is repeated.
+    order, are passed over. If none is left, the fallback order is fitted in a way that any length allows.
     """
     y = np.asarray(y, dtype=float)
     if np.all(y == y[0]):
@@ -143,7 +153,9 @@ def fit_and_forecast(y: np.ndarray, steps: int = 7) -> tuple[np.ndarray, tuple]:
                 if best is None or aic < best[0] - 1e-9:
                     best = (aic, (p, d, q), fit, w)
     if best is None:
-        return np.full(steps, y[-1]), FALLBACK
+        w = np.diff(y)
+        c, phi = autoregression(w, FALLBACK[0])
+        return y[-1] + np.cumsum(_forecast_arma(np.concatenate([np.full(ahead, w.mean()), w]), np.zeros(1), c, phi, (), steps)), FALLBACK
     _, order, (c, phi, theta, resid), w = best
     forecast = _forecast_arma(w, resid, c, phi, theta, steps)
     return (y[-1] + np.cumsum(forecast) if order[1] else forecast), order

@@ -68,9 +68,10 @@ def welch_tests(df: DataFrame, target: str | None = None, max_tests: int = 3,
     # take their two most frequent values. Both rankings are filtered on the
     # rank directly, so Spark keeps only the top rows per column before the
     # shuffle even when a column has a distinct value on every row.
-    order_two = (Window.partitionBy("column_name")
-                 .orderBy(F.col("first_seen").asc_nulls_last(), "value"))
-    order_freq = Window.partitionBy("column_name").orderBy(F.desc("freq"), "value")
+    # Whole numbers are ordered as numbers, not as the text that they are stacked as.
+    by_value = [F.when(F.col("column_name").isin(ints), F.col("value").try_cast("decimal(20,0)")), F.col("value")]
+    order_two = Window.partitionBy("column_name").orderBy(F.col("first_seen").asc_nulls_last(), *by_value)
+    order_freq = Window.partitionBy("column_name").orderBy(F.desc("freq"), *by_value)
     two = (g.filter(F.col("n_values") == 2).withColumn("_rank", F.row_number().over(order_two))
            .filter(F.col("_rank") <= 2))
     many = (g.filter(F.col("n_values") > 2).withColumn("_rank", F.row_number().over(order_freq))
