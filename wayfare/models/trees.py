@@ -211,20 +211,22 @@ def boosted(codes, bins, weight, sums, growth: Growth, seed: int, classes: bool)
     # Inputs whose bins equal an earlier one's can't add a split.
     first = {row.tobytes(): i for i, row in reversed(list(enumerate(codes)))}
     bins = [b if first[row.tobytes()] == i else 1 for i, (b, row) in enumerate(zip(bins, codes))]
+    amount = sums[held, label]
     for _ in range(growth.trees):
-        if classes:
-            for at in range(0, n, step):
+        mix = _combinations(k, rnd).astype(sums.dtype)
+        expected = np.empty((n, mix.shape[1]), dtype=sums.dtype)
+        for at in range(0, n, step):
+            if classes:
                 now[at:at + step] = soft_max(scores[at:at + step])
+            expected[at:at + step] = now[at:at + step] @ mix
         drawn = weight.astype(np.float64) if growth.share >= 1 else rnd.binomial(weight, growth.share).astype(np.float64)
-        mix, whole = _combinations(k, rnd).astype(sums.dtype), weight[:, None].astype(sums.dtype)
-        part = (drawn / weight)[:, None].astype(sums.dtype)
-        tree, leaf = _grow(codes, bins, drawn, ((sums @ mix - whole * (now @ mix)) * part).T.astype(np.float64),
-                           growth, len(bins), rnd)
+        slopes = [(np.bincount(held, amount * m[label], n) - weight * e) * (drawn / weight) for m, e in zip(mix.T, expected.T)]
+        tree, leaf = _grow(codes, bins, drawn, slopes, growth, len(bins), rnd)
         share, nodes = drawn / weight, len(tree.feature)
-        found = np.bincount(leaf[held] * k + label, sums[held, label] * share[held], nodes * k).reshape(nodes, k)
+        found = np.bincount(leaf[held] * k + label, amount * share[held], nodes * k).reshape(nodes, k)
         if classes:
-            expected, squared = _by_leaf(leaf, nodes, drawn, now, squares=True)
-            tree.values = growth.step * (k - 1) / k * (found - expected) / (expected - squared + 1.0)
+            likely, squared = _by_leaf(leaf, nodes, drawn, now, squares=True)
+            tree.values = growth.step * (k - 1) / k * (found - likely) / (likely - squared + 1.0)
         else:
             tree.values = growth.step * (found - _by_leaf(leaf, nodes, drawn, now)) / np.maximum(
                 np.bincount(leaf, drawn, nodes), 1e-12)[:, None]
