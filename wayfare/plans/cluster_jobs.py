@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfare.models import anomalies as anom
 from wayfare.models import clustering as cl
 from wayfare.operators import trip_stats as ts
 from wayfare.operators.cleaning import auto_clean
+from wayfare.operators.ordering import exact_quantiles
+from wayfare.operators.trip_merge import fill_positions, known_positions
 from wayfare.session import new_work_dir
 from wayfare.sources.tables import read_table
 from wayfare.sources.trips import load_trips
@@ -23,6 +26,26 @@ def cluster_rides(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return labels
 
 
+def trip_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A start position for every trip, its place's median where GPS is missing.
+
+    The median positions and the ride clusters of the filled positions are written too.
+    """
+    raw = read_table(spark, tables_dir, "trip_records")
+    out_dir, version = out_dir or new_work_dir(spark, "trip_positions"), input_fingerprint(raw)
+    known = known_positions(raw)
+    lat, lon = (exact_quantiles(known, c, [0.5], ["place"]).select("place", F.col("q0").alias(f"place_{c}"))
+                for c in ("lat", "lon"))
+    # Read back from a table, the medians have a known size, so Spark broadcasts them only if they are small.
+    places = spark.read.parquet(write_once(lat.join(lon, "place"), out_dir, "places", version))
+    filled = fill_positions(load_trips(spark, tables_dir), places)
+    stored = spark.read.parquet(write_once(filled, out_dir, "trips", version))
+    labels, centres = cl.cluster_rides(stored)
+    write_once(labels, out_dir, "ride_clusters", version)
+    write_once(centres, out_dir, "centres", version)
+    return stored.select("trip_id", "lat", "lon", "source")
+
+
 def cluster_temporal(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trips per time-of-week cluster and weekday; each trip's label is written."""
     raw = read_table(spark, tables_dir, "trip_records")

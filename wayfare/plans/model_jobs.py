@@ -374,3 +374,36 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, days: int = 7, out_d
 def train_trip_models_from(spark: SparkSession, raw: DataFrame, preset: str = "standard") -> None:
     """Train (or load) every trip model on a raw trip table such as the stored one."""
     train_missing(trip_data(spark, None, preset, raw=raw))
+
+
+def duration_backtest(spark: SparkSession, tables_dir: str, preset: str = "standard") -> DataFrame:
+    """Weekly errors of a duration model on the latest fifth of the valid trips, trained on the trips before them."""
+    trips = valid_trips(load_trips(spark, tables_dir)).select("trip_id", "start_ts", *tm.BASE_INPUTS, "duration_min")
+    ordered = with_global_index(trips, ["start_ts", "trip_id", "miles", "duration_min"]).checkpoint()
+    n = ordered.count()
+    first_test = n - n // 5
+    if first_test == n:
+        return spark.createDataFrame([], "week date, trips bigint, mae double, rmse double, naive_mae double")
+    train, test = ordered.filter(F.col(INDEX) < first_test), ordered.filter(F.col(INDEX) >= first_test)
+    mean = train.agg(F.avg("duration_min")).first()[0]
+    scaler, fit = tm.fit_duration(train, tm.RECIPES[preset]["duration"])
+    error = F.abs(F.col("predicted") - F.col("duration_min"))
+    return (tm.load_duration(scaler, fit.rows, fit.edges).predict(test)
+            .groupBy(F.to_date(F.date_trunc("week", "start_ts")).alias("week"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg(error).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+                 F.avg(F.abs(F.lit(mean) - F.col("duration_min"))).alias("naive_mae")))
+
+
+def ride_etas(rides: DataFrame, data: TripData) -> DataFrame:
+    """Predicted minutes and expected end of every ride under way, from the stored duration model.
+
+    ``rides`` are those of the live status feed. Rides without a start or a positive, finite distance are left out.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    utc = F.timestamp_add("SECOND", F.unix_seconds("started_at"), epoch)
+    under_way = rides.filter("started_at IS NOT NULL AND miles > 0 AND miles < double('Infinity')").select(
+        "ride_id", "started_at", "miles", "ride_min", F.hour(utc).alias("hour"), F.weekday(utc).alias("weekday"),
+        F.month(utc).alias("month"))
+    ends = F.timestamp_micros(F.unix_micros("started_at") + F.round(F.col("eta_min") * 60_000_000).cast("bigint"))
+    return load_duration(data).predict(under_way, "eta_min").select(
+        "ride_id", "started_at", "miles", "eta_min", ends.alias("expected_end"), "ride_min")

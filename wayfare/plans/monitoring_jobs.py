@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wayfare.models import anomalies as anom
 from wayfare.models.isolation_forest import IsolationForestModel, load_model, save_model
+from wayfare.models.leaderboard import feature_importance, model_leaderboard
 from wayfare.operators import monitor as mon
 from wayfare.operators import pricing
 from wayfare.operators import profiling as prof
@@ -19,7 +20,7 @@ from wayfare.operators.cleaning import quality_score
 from wayfare.operators.columns import columns_of_role, data_fields, q
 from wayfare.session import new_work_dir, shared_root
 from wayfare.sources.tables import SCHEMAS, read_table
-from wayfare.sources.trips import load_trips
+from wayfare.sources.trips import load_trips, valid_trips
 from wayfare.storage import input_fingerprint, path_exists, write_once
 
 SNAPSHOTS = "run_snapshots"
@@ -188,3 +189,29 @@ def auto_analyze(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
         analyze_table(spark, read_table(spark, tables_dir, table), dataset,
                       recorded_runs(spark, tables_dir, history_dir), f"{out_dir}/{table}", history_dir)
         for table, dataset in ANALYSED_TABLES])
+
+
+# What a trip's duration is predicted from when looking for the input that matters most.
+ACTION_INPUTS = ["miles", "hour", "weekday", "month"]
+
+
+def trip_actions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The actions that the trip table's own quality, anomalies, best predictor and best price call for.
+
+    These figures are written as ``findings``, ``leaderboard``, ``importances`` and ``best_price``.
+    """
+    raw = read_table(spark, tables_dir, "trip_records")
+    out_dir, version = out_dir or new_work_dir(spark, "trip_actions"), input_fingerprint(raw)
+    result = clean(raw, exclude=ORDER_COLUMNS, order_col="trip_id")
+    cleaned = spark.read.parquet(write_once(result.table, out_dir, "cleaned", version))
+    score = quality_score(raw.count(), len(data_fields(raw, ORDER_COLUMNS)), cleaned, ORDER_COLUMNS).first()["score"]
+    anomaly_pct = anom.anomaly_rate(cleaned, exclude=ORDER_COLUMNS).first()["anomaly_pct"]
+    write_once(spark.createDataFrame([(score, float(anomaly_pct))], "score int, anomaly_pct double"),
+               out_dir, "findings", version)
+    board = model_leaderboard(valid_trips(load_trips(spark, tables_dir)), [*ACTION_INPUTS, "duration_min"])
+    write_once(board.table, out_dir, "leaderboard", version)
+    importances = spark.read.parquet(write_once(feature_importance(board), out_dir, "importances", version))
+    top = importances.filter("rank = 1").first()
+    prices = spark.read.parquet(write_once(pricing.best_price(pricing.price_what_if(raw)), out_dir, "best_price", version))
+    return mon.recommended_actions(spark, score, anomaly_pct, top and top["feature"],
+                                   prices.filter("segment = 'ALL'")).drop("seq")

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfare.storage import write_batch_once
 
 from wayfare.functions.money import estimate_fare, surge_multiplier
+from wayfare.functions.time import minutes_between, parse_trip_timestamp
+from wayfare.models.isolation_forest import IsolationForestModel
+from wayfare.operators.columns import number
 from wayfare.sources.tables import SCHEMAS
 from wayfare.sources.trips import parse_trip_records
 
@@ -164,6 +167,22 @@ def ride_status(spark: SparkSession, updates_dir: str) -> DataFrame:
         "location", "category", "purpose", "miles")
 
 
+def trip_scores(feed: DataFrame, model: IsolationForestModel, scores_dir: str, checkpoint_dir: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Score arriving trips with a stored anomaly model; the file sink takes each trip once, also after a stop.
+
+    Trips without finite miles or a duration aren't scored.
+    """
+    timed = feed.select("feed_id", number("miles").alias("miles"), minutes_between(
+        parse_trip_timestamp("start_date"), parse_trip_timestamp("end_date")).alias("duration_min"))
+    scored = model.flag(timed.filter("abs(miles) < double('Infinity') AND duration_min IS NOT NULL"))
+    writer = (scored.select("feed_id", "miles", "duration_min", "score", "is_anomaly").writeStream.format("parquet")
+              .outputMode("append").option("checkpointLocation", checkpoint_dir).option("path", scores_dir))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def daily_counts(cells: DataFrame) -> DataFrame:
     return cells.groupBy("day").agg(F.sum("trips").cast("bigint").alias("trips"))
 
