@@ -59,7 +59,7 @@ def missing_profile(df: DataFrame, exclude=ID_COLUMNS) -> DataFrame:
         (F.row_number().over(worst) == 1).alias("is_worst"))
 
 
-def _skew_adjusted(n, g1, constant):
+def skew_adjusted(n, g1, constant):
     """Sample-adjusted skew from the moment skew ``g1``; 0 when constant, null below 3 values."""
     adj = g1 * F.sqrt(n * (n - 1)) / (n - 2)
     return F.when(n < 3, F.lit(None).cast("double")).when(constant, F.lit(0.0)).otherwise(adj)
@@ -81,7 +81,7 @@ def numeric_moments(df: DataFrame, columns: list[str]) -> DataFrame:
                  F.col(f"sd{i}").alias("std"), F.col(f"sk{i}").alias("g1"))
         for i, c in enumerate(columns)])).alias("s")).select("s.*")
     n = F.col("n").cast("double")
-    return long.withColumn("skew", _skew_adjusted(n, F.col("g1"), F.col("min") == F.col("max"))) \
+    return long.withColumn("skew", skew_adjusted(n, F.col("g1"), F.col("min") == F.col("max"))) \
                .withColumn("std", F.when(F.col("n") >= 2, F.col("std")))
 
 

@@ -9,10 +9,11 @@ from wayfare.functions.money import estimate_fare
 from wayfare.operators import cleaning as cl
 from wayfare.operators.columns import data_fields, q, role
 from wayfare.operators.expenses import match_expenses, spending_by_purpose
+from wayfare.operators.many_tables import clean_tables
 from wayfare.session import new_work_dir
 from wayfare.sources.tables import read_table
 from wayfare.sources.trips import parse_trip_records
-from wayfare.sources.upload_fields import upload_fields
+from wayfare.sources.upload_fields import header_widths, upload_fields
 from wayfare.sources.uploads import DELIMITERS, NA_TOKENS
 from wayfare.storage import input_fingerprint, write_once
 
@@ -30,6 +31,26 @@ def scan_csv_tolerant_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upload_fields(read_table(spark, tables_dir, "upload_files"), DELIMITERS, NA_TOKENS)
 
 
+def upload_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and score every uploaded file as a table of its own; the cleaned cells and the logs are written."""
+    files = read_table(spark, tables_dir, "upload_files")
+    out_dir, version = out_dir or new_work_dir(spark, "upload_reports"), input_fingerprint(files)
+    fields = spark.read.parquet(write_once(upload_fields(files, DELIMITERS, NA_TOKENS), out_dir, "fields", version))
+    in_order = F.array_sort(F.collect_list(F.struct("column_no", "value")))
+    rows = fields.groupBy(F.col("upload_id").alias("table_id"), "row_no").agg(F.transform(
+        in_order, lambda c: F.struct(c["value"].alias("text"), F.lit(None).cast("double").alias("number"))).alias("cells"))
+    named = header_widths(files, DELIMITERS).select("upload_id", "file_name", "columns_in")
+    records = fields.filter("column_no = 1").groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows_in"))
+    tables = named.join(records, "upload_id", "left").fillna(0, ["rows_in"]).withColumnRenamed("upload_id", "table_id").checkpoint()
+    cleaned = clean_tables(tables, rows)
+    write_once(cleaned.cells, out_dir, "cells", version)
+    write_once(cleaned.log, out_dir, "log", version)
+    whole = ["columns_in", "columns_out", "numeric_columns", "date_columns", "text_columns", "quality_score"]
+    return cleaned.reports.withColumns({c: F.col(c).cast("int") for c in whole}).select(
+        F.col("table_id").alias("upload_id"), "file_name", "rows_in", "columns_in", "rows_out", *whole[1:-1],
+        "missing_cells", "duplicate_rows", "quality_score")
+
+
 def drop_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.drop_empty(read_table(spark, tables_dir, EXPENSES))
 

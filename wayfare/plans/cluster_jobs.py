@@ -26,24 +26,26 @@ def cluster_rides(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return labels
 
 
-def trip_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A start position for every trip, its place's median where GPS is missing.
-
-    The median positions and the ride clusters of the filled positions are written too.
-    """
+def place_positions(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The trips with their place's median position where GPS is missing; written once, with the medians."""
     raw = read_table(spark, tables_dir, "trip_records")
-    out_dir, version = out_dir or new_work_dir(spark, "trip_positions"), input_fingerprint(raw)
-    known = known_positions(raw)
+    known, version = known_positions(raw), input_fingerprint(raw)
     lat, lon = (exact_quantiles(known, c, [0.5], ["place"]).select("place", F.col("q0").alias(f"place_{c}"))
                 for c in ("lat", "lon"))
     # Read back from a table, the medians have a known size, so Spark broadcasts them only if they are small.
     places = spark.read.parquet(write_once(lat.join(lon, "place"), out_dir, "places", version))
     filled = fill_positions(load_trips(spark, tables_dir), places)
-    stored = spark.read.parquet(write_once(filled, out_dir, "trips", version))
-    labels, centres = cl.cluster_rides(stored)
-    write_once(labels, out_dir, "ride_clusters", version)
-    write_once(centres, out_dir, "centres", version)
-    return stored.select("trip_id", "lat", "lon", "source")
+    return spark.read.parquet(write_once(filled, out_dir, "trips", version))
+
+
+def trip_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A start position for every trip; the ride clusters of these positions are written too."""
+    out_dir = out_dir or new_work_dir(spark, "trip_positions")
+    trips = place_positions(spark, tables_dir, out_dir)
+    labels, centres = cl.cluster_rides(trips)
+    write_once(labels, out_dir, "ride_clusters", input_fingerprint(trips))
+    write_once(centres, out_dir, "centres", input_fingerprint(trips))
+    return trips.select("trip_id", "lat", "lon", "source")
 
 
 def cluster_temporal(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,10 +27,10 @@ SNAPSHOTS = "run_snapshots"
 
 
 def recorded_runs(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
-    """The given snapshots and the runs that :func:`auto_analyze` appended in ``history_dir``."""
+    """The given snapshots and the runs recorded in ``history_dir``, by :func:`auto_analyze` or by the batch monitor."""
     snaps = read_table(spark, tables_dir, SNAPSHOTS)
     if history_dir and path_exists(spark, history_dir):
-        return snaps.unionByName(spark.read.schema(SCHEMAS[SNAPSHOTS]).parquet(history_dir))
+        return snaps.unionByName(spark.read.schema(SCHEMAS[SNAPSHOTS]).option("recursiveFileLookup", "true").parquet(history_dir))
     return snaps
 
 

@@ -396,3 +396,40 @@ SELECT 'duration', NULL, i, round(dl + i * (dh - dl) / 20, 6), round(dl + (i + 1
 UNION ALL
 SELECT 'cell', mb, db, NULL, NULL, round(sum(leak), 6), count(*) FROM c GROUP BY mb, db
 """
+
+_PLAIN = "trim({0}, E' \\t\\n\\x0b\\x0c\\r')"
+
+TRIP_POSITIONS_SQL = f"""
+WITH trips AS (
+  SELECT trip_id, lat, lon, lower({_PLAIN.format('start_loc')}) AS place,
+         COALESCE(isfinite(lat) AND isfinite(lon), false) AS own FROM trip_records),
+places AS (SELECT place, median(lat) AS lat, median(lon) AS lon FROM trips WHERE own AND place IS NOT NULL GROUP BY place)
+SELECT trip_id, CASE WHEN own THEN t.lat ELSE p.lat END AS lat, CASE WHEN own THEN t.lon ELSE p.lon END AS lon,
+       CASE WHEN own THEN 'gps' WHEN p.lat IS NOT NULL THEN 'place' ELSE 'none' END AS source
+FROM trips t LEFT JOIN places p USING (place)
+"""
+
+_FEED_TIME = r"CASE WHEN regexp_full_match({0}, '\d{{2}}-\d{{2}}-\d{{4}} \d{{2}}:\d{{2}}') THEN try_strptime({0}, '%m-%d-%Y %H:%M') END"
+_FORM_TIME = (r"CASE WHEN regexp_full_match({0}, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}') "
+              r"THEN try_strptime({0}, '%Y-%m-%dT%H:%M') END")
+_TEXTS = ["category", "start_loc", "stop_loc", "purpose"]
+
+UNIFIED_TRIPS_SQL = f"""
+WITH arrived AS (
+  SELECT 1 AS place, 'stored' AS source, trip_id AS source_id, {_FEED_TIME.format('start_date')} AS start_ts,
+         {_FEED_TIME.format('end_date')} AS end_ts, miles, {', '.join(_TEXTS)} FROM trip_records
+  UNION ALL
+  SELECT * FROM (SELECT 2, 'form', submission_id, {_FORM_TIME.format('start_text')} AS s, {_FORM_TIME.format('end_text')} AS e,
+         CASE WHEN regexp_full_match({_PLAIN.format('miles_text')}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)')
+              THEN CAST({_PLAIN.format('miles_text')} AS DOUBLE) END, {', '.join(_TEXTS)} FROM trip_submissions)
+  WHERE s IS NOT NULL AND e IS NOT NULL
+  UNION ALL
+  SELECT 3, 'feed', feed_id, {_FEED_TIME.format('start_date')}, {_FEED_TIME.format('end_date')}, miles, {', '.join(_TEXTS)}
+  FROM trip_feed),
+trips AS (SELECT place, source, source_id, start_ts, end_ts, CASE WHEN NOT isnan(miles) THEN miles END AS miles,
+                 {', '.join(f"{_PLAIN.format(c)} AS {c}" for c in _TEXTS)} FROM arrived)
+SELECT source, source_id, copies, start_ts, end_ts, category, start_loc, stop_loc, miles, purpose FROM (
+  SELECT *, count(*) OVER same AS copies, row_number() OVER (same ORDER BY place, source_id) AS nth FROM trips
+  WINDOW same AS (PARTITION BY start_ts, end_ts, miles, {', '.join(f'lower({c})' for c in _TEXTS)}))
+WHERE nth = 1
+"""

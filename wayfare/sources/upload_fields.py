@@ -89,3 +89,13 @@ def upload_fields(files: DataFrame, delimiters: list[str], missing: list[str]) -
     # Files differ in size, so they are dealt out anew.
     held = files.filter(F.length("content") > 0).select(F.col("upload_id").cast("bigint"), "content")
     return held.repartition("upload_id").mapInArrow(run, FIELDS)
+
+
+def header_widths(files: DataFrame, delimiters: list[str]) -> DataFrame:
+    """``files`` with ``columns_in``, the number of header fields; those without a header are left out."""
+    def width(content: bytes) -> int:
+        text = decode(content)
+        return len(next(records(text, find_delimiter(text, delimiters)), ([], ""))[0])
+
+    counted = F.arrow_udf(lambda contents: pa.array([width(c.as_py()) for c in contents], pa.int32()), "int")
+    return files.filter(F.length("content") > 0).withColumn("columns_in", counted("content")).filter("columns_in > 0")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfare.storage import write_batch_once
-
 from wayfare.functions.time import minutes_between, parse_trip_timestamp
+from wayfare.operators.columns import number
+from wayfare.operators.many_tables import clean_tables
+from wayfare.operators.monitor import latest_run_value
 from wayfare.operators.ordering import INDEX, with_global_index
+from wayfare.operators.trip_merge import finite
 from wayfare.sources.trips import parse_trip_records
+from wayfare.storage import write_batch_once
 from wayfare.streaming.feeds import write_updates, current_rows
 
 
@@ -104,3 +107,72 @@ def delivery_alerts(spark: SparkSession, history_dir: str, change_pct: float = 1
                                F.coalesce(fires, F.lit(False)).alias("fires")) for name, value, fires in rules])
     return (j.select("batch_id", F.explode(found).alias("a")).filter("a.fires")
             .select("batch_id", "a.rule", "a.value"))
+
+
+FEED_COLUMNS = ["start_date", "end_date", "category", "start_loc", "stop_loc", "miles", "purpose"]
+#: Run ids of delivery batches begin here, far from those of other runs.
+FIRST_BATCH_RUN = -(1 << 62)
+
+
+def delivery_runs(rows: DataFrame, dataset: str) -> DataFrame:
+    """Each delivery batch cleaned and profiled as a table of its own: history rows, one per numeric column."""
+    def cell(name: str) -> Column:
+        text, value = (F.lit(None), F.when(finite(name), number(name))) if name == "miles" else (F.col(name), F.lit(None))
+        return F.struct(text.cast("string").alias("text"), value.cast("double").alias("number"))
+
+    tables = rows.groupBy(F.col("batch_id").alias("table_id")).agg(F.count(F.lit(1)).alias("rows_in")).withColumn(
+        "columns_in", F.lit(len(FEED_COLUMNS)))
+    cleaned = clean_tables(tables, rows.select(F.col("batch_id").alias("table_id"), F.col("feed_id").alias("row_no"),
+                                               F.array(*map(cell, FEED_COLUMNS)).alias("cells")))
+    name = F.concat_ws("_", F.array(*map(F.lit, FEED_COLUMNS))[F.col("column_no") - 1], F.nullif("part", F.lit("")))
+    means = cleaned.columns.filter("kind = 'number'").select("table_id", name.alias("column_name"), "mean")
+    return cleaned.reports.join(means, "table_id", "left").select(
+        F.lit(dataset).alias("dataset"), (F.col("table_id") + FIRST_BATCH_RUN).alias("run_id"),
+        F.localtimestamp().alias("run_ts"), F.col("rows_out").alias("row_count"), "quality_score", "column_name", "mean",
+        F.col("table_id").alias("batch_id"))
+
+
+def record_deliveries(feed: DataFrame, rows_dir: str, history_dir: str, checkpoint_dir: str,
+                      dataset: str = "trip_records.csv", available_now: bool = True) -> StreamingQuery:
+    """Add a run for every delivery batch to the shared run history, in any order of arrival.
+
+    Arrived rows are kept in ``rows_dir``. If more rows of a batch arrive, its run is
+    replaced, so a stop or a replay neither loses nor repeats one.
+    """
+    def write_batch(arrived: DataFrame, number: int) -> None:
+        spark = arrived.sparkSession
+        write_batch_once(arrived, f"{rows_dir}/arrival={number}")
+        rows = spark.read.parquet(rows_dir).join(
+            spark.read.parquet(f"{rows_dir}/arrival={number}").select("batch_id").distinct(), "batch_id", "left_semi")
+        (delivery_runs(rows, dataset).repartition("batch_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(history_dir))
+
+    writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def delivery_changes(runs: DataFrame, snapshots: DataFrame, dataset: str = "trip_records.csv",
+                     volume_pct: float = 10.0) -> DataFrame:
+    """Each recorded delivery batch against the one before; the first against the dataset's latest run in ``snapshots``."""
+    own = runs.filter((F.col("dataset") == dataset) & (F.col("run_id") < FIRST_BATCH_RUN // 2)).groupBy(
+        (F.col("run_id") - FIRST_BATCH_RUN).alias("batch_id"), "row_count", "quality_score").agg(
+        F.max(F.when(F.col("column_name") == "miles", F.col("mean"))).alias("mean_miles"))
+    batches = with_global_index(own, ["batch_id"])
+
+    def before(df: DataFrame, place: Column, mean: str) -> DataFrame:
+        return df.select(place.cast("bigint").alias(INDEX), F.col("row_count").alias("rows_before"),
+                         F.col("quality_score").alias("quality_before"), F.col(mean).alias("mean_before"))
+
+    earlier = before(batches, F.col(INDEX) + 1, "mean_miles").unionByName(
+        before(latest_run_value(snapshots, dataset, "miles").filter("run_id IS NOT NULL"), F.lit(0), "mean"))
+    change = F.when(F.col("rows_before") == 0, 0.0).otherwise(
+        100.0 * (F.col("row_count") - F.col("rows_before")) / F.col("rows_before"))
+    drift = 100.0 * F.abs(F.col("mean_miles") - F.col("mean_before")) / F.abs(F.nullif("mean_before", F.lit(0.0)))
+    return batches.join(earlier, INDEX, "left").select(
+        "batch_id", "row_count", "quality_score", "mean_miles", change.alias("row_change_pct"),
+        (F.col("quality_score") < F.col("quality_before")).alias("quality_drop"), drift.alias("drift_pct"),
+        F.when(F.col("rows_before").isNull(), "baseline")
+        .when((F.abs(change) > volume_pct) | (F.col("quality_score") < F.col("quality_before")), "changed")
+        .otherwise("stable").alias("status"))
