@@ -56,7 +56,8 @@ def test_the_latest_run_counts_even_without_the_column(spark):
         ('d', 1L, TIMESTAMP_NTZ'2025-01-01 00:00:00', 5L, 90, 'miles', 3.0D),
         ('d', 2L, TIMESTAMP_NTZ'2025-01-02 00:00:00', 7L, 90, 'lat', 4.0D)
         AS t(dataset, run_id, run_ts, row_count, quality_score, column_name, mean)""")
-    assert latest_run_value(runs, "d", "miles").first().asDict() == {"row_count": 7, "mean": None, "run_id": 2}
+    assert latest_run_value(runs, "d", "miles").first().asDict() == {
+        "row_count": 7, "mean": None, "run_id": 2, "quality_score": 90}
 
 
 def test_a_latin_1_letter_far_down_decides_the_encoding(spark, tmp_path):
