@@ -167,3 +167,15 @@ def test_the_fallback_order_is_fitted_and_stays_bounded(monkeypatch):
     monkeypatch.setattr(forecast, "_fit_arma", lambda *_: None)
     line, order = forecast.fit_and_forecast(np.arange(12) * 2.0, 3)
     assert order == (5, 1, 0) and np.allclose(line, [24, 26, 28])
+
+
+def test_kmeans_on_many_rows_ends_at_the_means_of_all_rows(spark):
+    """Four clouds of numbers made up for the test, on more rows than the starts run on."""
+    r = np.random.default_rng(5)
+    x = r.normal(size=(4000, 2)) * 0.4 + r.choice([-2.0, 2.0], (4000, 2))
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in x], "x double, y double")
+    centres = cl.best_kmeans(df, ["x", "y"], 4, few_rows=300)
+    own = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    means = np.array([x[own == i].mean(axis=0) for i in range(4)])
+    assert np.allclose(centres, means, atol=1e-8)
+    assert ((x - means[own]) ** 2).sum() < 2 * 0.17 * len(x)

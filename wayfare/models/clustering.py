@@ -1,62 +1,150 @@
 """Clustering of trips and of any table's rows.
 
-Row-level clusterings use MLlib's k-means: the lowest-cost model of ten
-seeded starts, run to convergence, with clusters renumbered by their sorted
-centres so labels are stable. Clusterings of a handful of aggregated points
+Row-level clusterings keep the best of ten seeded k-means starts, run to convergence,
+with clusters renumbered by their sorted centres so labels are stable. Small tables use
+MLlib's k-means. On large ones all starts move together, first over the weighted means of
+neighbouring rows, then over all rows until no centre moves. Clusterings of a handful of aggregated points
 (purposes, durations) are solved exactly on the aggregated rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.executor_code import travels_with_tasks
 from wayfare.models.linear import gram_sums
 from wayfare.operators.columns import ID_COLUMNS, columns_of_role, q, stack
 from wayfare.operators.features import standardize
 from wayfare.operators.ordering import exact_quantiles
 
+travels_with_tasks(__name__)
 
-def best_kmeans(df: DataFrame, cols: list[str], k: int, seeds=range(10), weight_col: str | None = None):
-    """The lowest-cost k-means model over ``seeds`` (MLlib has no restarts of its own).
+
+#: Rows up to which each start runs on the rows themselves.
+FEW_ROWS = 50_000
+
+
+def best_kmeans(df: DataFrame, cols: list[str], k: int, seeds=range(10), weight_col: str | None = None,
+                few_rows: int = FEW_ROWS) -> np.ndarray:
+    """Centres of the lowest-cost k-means clustering over ``seeds`` (MLlib has no restarts of its own).
 
     Each start runs until no centre moves; the tolerance only absorbs the
     rounding of sums that tasks add in different orders.
     """
-    v = VectorAssembler(inputCols=cols, outputCol="_features").transform(df).cache()
-    best = None
-    for seed in seeds:
-        km = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-9, featuresCol="_features",
-                    predictionCol="_cluster")
-        if weight_col:
-            km = km.setWeightCol(weight_col)
-        model = km.fit(v)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    v.unpersist()
-    return best[1]
-
-
-def renumbered(model, df: DataFrame, cols: list[str], order: list[int], out_col: str) -> DataFrame:
-    """Assign clusters, numbered by ascending centre coordinates ``order`` (indices into cols)."""
-    centres = [np.asarray(c) for c in model.clusterCenters()]
-    ranking = sorted(range(len(centres)), key=lambda i: tuple(centres[i][j] for j in order))
-    mapping = {old: new for new, old in enumerate(ranking)}
-    lookup = F.create_map(*[a for old, new in mapping.items() for a in (F.lit(old), F.lit(new))])
-    v = VectorAssembler(inputCols=cols, outputCol="_features").transform(df)
-    return (model.transform(v).withColumn(out_col, lookup[F.col("_cluster")].cast("int"))
-            .drop("_features", "_cluster"))
-
-
-def centres_table(spark, model, cols: list[str], order: list[int]) -> list[tuple]:
-    centres = [np.asarray(c) for c in model.clusterCenters()]
-    ranking = sorted(range(len(centres)), key=lambda i: tuple(centres[i][j] for j in order))
-    return [(new, *[float(x) for x in centres[old]]) for new, old in enumerate(ranking)]
+    weight = F.col(weight_col) if weight_col else F.lit(1.0)
+    points = df.select(*[F.col(c).cast("double").alias(f"p{i}") for i, c in enumerate(cols)],
+                       weight.cast("double").alias("w")).cache()
+    if points.count() > few_rows:
+        means = neighbour_means(points, len(cols), few_rows)
+        near = settled(means, [spread_centres(means, k, seed) for seed in seeds])
+        # Starts that came to the same centres need only one of them to go on.
+        apart = {tuple(np.round(c[np.lexsort(c.T[::-1])], 1).ravel()): c for _, c in near}
+        found = settled(points, list(apart.values()))
+    else:
+        v = VectorAssembler(inputCols=[f"p{i}" for i in range(len(cols))], outputCol="_features").transform(points).cache()
+        found = []
+        for seed in seeds:
+            km = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-9, featuresCol="_features",
+                        predictionCol="_cluster")
+            model = (km.setWeightCol("w") if weight_col else km).fit(v)
+            found.append((model.summary.trainingCost, np.array(model.clusterCenters())))
+        v.unpersist()
+    points.unpersist()
+    return min(found, key=lambda f: f[0])[1]
+
+
+def spread_centres(means: DataFrame, k: int, seed: int) -> np.ndarray:
+    """``k`` first centres among the few ``means``, each drawn by weight and squared distance from those before."""
+    x = np.array(sorted(map(tuple, means.collect())))
+    x, w, rnd = x[:, :-1], x[:, -1], np.random.default_rng(seed)
+    centres, away = [], np.ones(len(x))
+    for _ in range(k):
+        chance = w * away if (w * away).any() else w
+        centres.append(x[rnd.choice(len(x), p=chance / chance.sum())])
+        nearest = ((x - centres[-1]) ** 2).sum(axis=1)
+        away = nearest if len(centres) == 1 else np.minimum(away, nearest)
+    return np.array(centres)
+
+
+def neighbour_means(points: DataFrame, inputs: int, most: int) -> DataFrame:
+    """The rows of ``points`` (p0, p1, ... and weight w) as at most ``most`` weighted means of neighbours.
+
+    Neighbours share a cell of a grid, whose cells are merged in pairs along each input until they are few enough.
+    """
+    names, cells = [f"p{i}" for i in range(inputs)], [f"c{i}" for i in range(inputs)]
+    sums = [F.sum("w").alias("w"), *[F.sum(n).alias(n) for n in names]]
+    grid = (points.select(*[F.floor(F.col(n) * 4).alias(c) for n, c in zip(names, cells)],
+                          *[(F.col(n) * F.col("w")).alias(n) for n in names], "w")
+            .groupBy(*cells).agg(*sums).cache())
+    held = [grid]
+    while grid.count() > most:
+        grid = grid.select(*[F.floor(F.col(c) / 2).alias(c) for c in cells], *names, "w").groupBy(*cells).agg(*sums).cache()
+        held.append(grid)
+    means = grid.select(*[(F.col(n) / F.col("w")).alias(n) for n in names], "w").coalesce(2).checkpoint(eager=True)
+    for g in held:
+        g.unpersist()
+    return means
+
+
+def settled(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
+    """Move each start's centres to the means of all rows nearest to them until none moves; costs and centres.
+
+    One pass over the rows serves all starts that still move.
+    """
+    def passed(now: list[np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                values, w = x[:-1], x[-1]
+                each = np.vstack([values * w, w])
+                part = []
+                for centres in now:
+                    away = np.array([((values - c[:, None]) ** 2).sum(axis=0) for c in centres])
+                    own = away.argmin(axis=0)
+                    member = (own == np.arange(len(centres))[:, None]).astype(float)
+                    part.append(np.column_stack([member @ each.T, member @ (away.min(axis=0) * w)]))
+                total = np.array(part) if total is None else total + part
+            if total is not None:
+                yield pa.RecordBatch.from_pydict({"sums": pa.array([total.ravel()], pa.list_(pa.float64()))})
+        parts = points.mapInArrow(run, "sums array<double>").collect()
+        return np.sum([p["sums"] for p in parts], axis=0).reshape(len(now), len(now[0]), -1)
+
+    done, moving = [], starts
+    while moving:
+        still = []
+        for centres, sums in zip(moving, passed(moving)):
+            n = sums[:, -2:-1]
+            moved = np.where(n > 0, sums[:, :-2] / np.where(n > 0, n, 1), centres)
+            if np.sqrt(((moved - centres) ** 2).sum(axis=1)).max() <= 1e-9:
+                done.append((sums[:, -1].sum(), moved))
+            else:
+                still.append(moved)
+        moving = still
+    return done
+
+
+def in_order(centres: np.ndarray, order: list[int]) -> np.ndarray:
+    """Centres by ascending coordinates ``order`` (indices into the inputs)."""
+    return np.array(sorted(centres, key=lambda c: tuple(c[j] for j in order)))
+
+
+def renumbered(centres: np.ndarray, df: DataFrame, cols: list[str], order: list[int], out_col: str) -> DataFrame:
+    """Assign each row the number of its nearest centre, numbered in the order of :func:`in_order`."""
+    away = [F.struct(sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(cols, centre)), F.lit(0.0)).alias("away"),
+                     F.lit(i).alias("cluster")) for i, centre in enumerate(in_order(centres, order))]
+    return df.withColumn(out_col, F.array_min(F.array(*away))["cluster"])
+
+
+def centres_table(centres: np.ndarray, order: list[int]) -> list[tuple]:
+    return [(i, *[float(x) for x in centre]) for i, centre in enumerate(in_order(centres, order))]
 
 
 def cluster_rides(trips: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +163,7 @@ def cluster_rides(trips: DataFrame, k: int = 5) -> tuple[DataFrame, DataFrame]:
     stats = complete.agg(*[a for c in inputs for a in (F.avg(c).alias(f"m_{c}"),
                                                        F.stddev_pop(c).alias(f"s_{c}"))]).first()
     rows = []
-    for r in centres_table(trips.sparkSession, model, zcols, [0, 1]):
+    for r in centres_table(model, [0, 1]):
         orig = [r[1 + i] * (stats[f"s_{c}"] or 0.0) + stats[f"m_{c}"] for i, c in enumerate(inputs)]
         rows.append((r[0], *r[1:], *orig))
     centres = trips.sparkSession.createDataFrame(
