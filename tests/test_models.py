@@ -179,3 +179,23 @@ def test_kmeans_on_many_rows_ends_at_the_means_of_all_rows(spark):
     means = np.array([x[own == i].mean(axis=0) for i in range(4)])
     assert np.allclose(centres, means, atol=1e-8)
     assert ((x - means[own]) ** 2).sum() < 2 * 0.17 * len(x)
+
+
+def test_centres_move_on_by_the_rows_between_them(spark):
+    """Numbers made up for the test: one pass over all rows and one over the border take bad starts to the end."""
+    r = np.random.default_rng(6)
+    x = np.concatenate([r.normal(size=(3000, 2)) * 0.5, r.normal(size=(2000, 2)) * 0.5 + 4])
+    points = spark.createDataFrame([(float(a), float(b), 1.0) for a, b in x], "p0 double, p1 double, w double").cache()
+    first = np.array([[0.3, 0.0], [3.5, 4.0]])
+    moved, = cl.moved_by_border(points, [first], [2.0])
+    (cost, centres), = cl.settled(points, [first], border_rows=500)
+    own = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    means = np.array([x[own == i].mean(axis=0) for i in range(2)])
+    assert np.allclose(moved, means, atol=1e-8) and np.allclose(centres, means, atol=1e-8)
+    assert cost == pytest.approx(((x - means[own]) ** 2).sum())
+    points.unpersist()
+
+
+def test_equal_rows_are_one_cluster(spark):
+    df = spark.createDataFrame([(1.0,)] * 20 + [(2.0,)] * 5, "x double")
+    assert sorted(cl.best_kmeans(df, ["x"], 4).ravel().tolist()) == [1.0, 2.0]

@@ -1,9 +1,9 @@
 """Clustering of trips and of any table's rows.
 
 Row-level clusterings keep the best of ten seeded k-means starts, run to convergence,
-with clusters renumbered by their sorted centres so labels are stable. Small tables use
-MLlib's k-means. On large ones all starts move together, first over the weighted means of
-neighbouring rows, then over all rows until no centre moves. Clusterings of a handful of aggregated points
+with clusters renumbered by their sorted centres so labels are stable. Each start has a task of
+its own, on the rows of a small table or on the weighted means of neighbouring rows of a large one;
+then all rows move the centres until none moves. Clusterings of a handful of aggregated points
 (purposes, durations) are solved exactly on the aggregated rows.
 """
 
@@ -13,8 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +27,13 @@ travels_with_tasks(__name__)
 
 #: Rows up to which each start runs on the rows themselves.
 FEW_ROWS = 50_000
+#: Rows that one task takes at most to move the centres of a large table on.
+BORDER_ROWS = 200_000
 
 
 def best_kmeans(df: DataFrame, cols: list[str], k: int, seeds=range(10), weight_col: str | None = None,
                 few_rows: int = FEW_ROWS) -> np.ndarray:
-    """Centres of the lowest-cost k-means clustering over ``seeds`` (MLlib has no restarts of its own).
+    """Centres of the lowest-cost k-means clustering over ``seeds``.
 
     Each start runs until no centre moves; the tolerance only absorbs the
     rounding of sums that tasks add in different orders.
@@ -42,37 +42,74 @@ def best_kmeans(df: DataFrame, cols: list[str], k: int, seeds=range(10), weight_
     points = df.select(*[F.col(c).cast("double").alias(f"p{i}") for i, c in enumerate(cols)],
                        weight.cast("double").alias("w")).cache()
     if points.count() > few_rows:
-        means = neighbour_means(points, len(cols), few_rows)
-        near = settled(means, [spread_centres(means, k, seed) for seed in seeds])
+        near = settled_starts(neighbour_means(points, len(cols), few_rows), k, seeds)
         # Starts that came to the same centres need only one of them to go on.
         apart = {tuple(np.round(c[np.lexsort(c.T[::-1])], 1).ravel()): c for _, c in near}
         found = settled(points, list(apart.values()))
     else:
-        v = VectorAssembler(inputCols=[f"p{i}" for i in range(len(cols))], outputCol="_features").transform(points).cache()
-        found = []
-        for seed in seeds:
-            km = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-9, featuresCol="_features",
-                        predictionCol="_cluster")
-            model = (km.setWeightCol("w") if weight_col else km).fit(v)
-            found.append((model.summary.trainingCost, np.array(model.clusterCenters())))
-        v.unpersist()
+        found = settled_starts(points, k, seeds)
     points.unpersist()
     return min(found, key=lambda f: f[0])[1]
 
 
-def spread_centres(means: DataFrame, k: int, seed: int) -> np.ndarray:
-    """``k`` first centres among the few ``means``, each drawn by weight and squared distance from those before."""
-    x = np.array(sorted(map(tuple, means.collect())))
-    x, w, rnd = x[:, :-1], x[:, -1], np.random.default_rng(seed)
+def spread_centres(x: np.ndarray, w: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` first centres among the points ``x``, each drawn by weight and squared distance from those before.
+
+    There are fewer if there are fewer different points.
+    """
+    rnd = np.random.default_rng(seed)
     centres, away = [], np.ones(len(x))
-    for _ in range(k):
-        chance = w * away if (w * away).any() else w
-        centres.append(x[rnd.choice(len(x), p=chance / chance.sum())])
+    while len(centres) < k and (w * away).any():
+        centres.append(x[rnd.choice(len(x), p=w * away / (w * away).sum())])
         nearest = ((x - centres[-1]) ** 2).sum(axis=1)
         away = nearest if len(centres) == 1 else np.minimum(away, nearest)
     return np.array(centres)
 
 
+def distances(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances (centres x points) of ``values`` (inputs x points)."""
+    return np.array([((values - c[:, None]) ** 2).sum(axis=0) for c in centres])
+
+
+def moved_centres(values: np.ndarray, w: np.ndarray, centres: np.ndarray, held: np.ndarray | float = 0.0,
+                  reach: float = np.inf) -> np.ndarray:
+    """Move ``centres`` to the means of their nearest points until none moves, or one has gone further than ``reach``.
+
+    ``held`` are weighted sums and weights of further points that stay with their centre.
+    """
+    each, now = np.vstack([values * w, w]).T, centres
+    while True:
+        own = distances(values, now).argmin(axis=0)
+        sums = (own == np.arange(len(now))[:, None]).astype(float) @ each + held
+        moved = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.where(sums[:, -1:] > 0, sums[:, -1:], 1), now)
+        if np.sqrt(((moved - centres) ** 2).sum(axis=1)).max() > reach:
+            return now
+        if not np.sqrt(((moved - now) ** 2).sum(axis=1)).max() > 1e-9:
+            return moved
+        now = moved
+
+
+def settled_starts(points: DataFrame, k: int, seeds) -> list[tuple[float, np.ndarray]]:
+    """Costs and centres of k-means on few ``points`` (p0, p1, ... and weight w), with a task for each start."""
+    seeds, width = list(seeds), len(points.columns) - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.stack([c.to_numpy(zero_copy_only=False) for c in b.columns]) for b in batches if b.num_rows]
+        if held:
+            rows = np.concatenate(held, axis=1)
+            rows = rows[:, np.lexsort(rows[::-1])]
+            values, w = rows[1:-1], rows[-1]
+            centres = moved_centres(values, w, spread_centres(values.T, w, k, seeds[int(rows[0, 0])]))
+            yield pa.RecordBatch.from_pydict({
+                "start": pa.array([int(rows[0, 0])], pa.int32()),
+                "cost": pa.array([float((distances(values, centres).min(axis=0) * w).sum())]),
+                "centres": pa.array([centres.ravel()], pa.list_(pa.float64()))})
+
+    each = points.select(F.explode(F.sequence(F.lit(0), F.lit(len(seeds) - 1))).alias("start"), "*")
+    found = each.repartitionById(len(seeds), "start").mapInArrow(run, "start int, cost double, centres array<double>")
+    return [(r["cost"], np.array(r["centres"]).reshape(-1, width)) for r in sorted(found.collect())]
+
+
 def neighbour_means(points: DataFrame, inputs: int, most: int) -> DataFrame:
     """The rows of ``points`` (p0, p1, ... and weight w) as at most ``most`` weighted means of neighbours.
 
@@ -93,12 +130,19 @@ def neighbour_means(points: DataFrame, inputs: int, most: int) -> DataFrame:
     return means
 
 
-def settled(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
-    """Move each start's centres to the means of all rows nearest to them until none moves; costs and centres.
+#: Edges of the classes in which rows are counted by how much nearer their own centre is than the next.
+LEADS = np.concatenate([[0.0], np.geomspace(1e-9, 1e3, 240)])
+
 
-    One pass over the rows serves all starts that still move.
+def settled(points: DataFrame, starts: list[np.ndarray], border_rows: int = BORDER_ROWS) -> list[tuple[float, np.ndarray]]:
+    """Move the centres that cost least over all rows to the means of their rows until none moves; cost and centres.
+
+    ``starts`` have settled on the table's means before, so their costs hardly change from here on.
+    A row whose own centre leads the next by more than twice the way that centres go stays where it is.
+    So each pass over all rows is followed by moves that look only at the few rows with the least lead,
+    for as long as that holds.
     """
-    def passed(now: list[np.ndarray]) -> np.ndarray:
+    def passed(now: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = None
             for batch in batches:
@@ -107,30 +151,91 @@ def settled(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[float, np
                 each = np.vstack([values * w, w])
                 part = []
                 for centres in now:
-                    away = np.array([((values - c[:, None]) ** 2).sum(axis=0) for c in centres])
-                    own = away.argmin(axis=0)
+                    own, nearest, lead = _nearest(values, centres)
                     member = (own == np.arange(len(centres))[:, None]).astype(float)
-                    part.append(np.column_stack([member @ each.T, member @ (away.min(axis=0) * w)]))
+                    classes = np.searchsorted(LEADS, lead, side="right") - 1
+                    part.append(np.concatenate([np.column_stack([member @ each.T, member @ (nearest * w)]).ravel(),
+                                                np.bincount(classes, minlength=len(LEADS))]))
                 total = np.array(part) if total is None else total + part
             if total is not None:
                 yield pa.RecordBatch.from_pydict({"sums": pa.array([total.ravel()], pa.list_(pa.float64()))})
         parts = points.mapInArrow(run, "sums array<double>").collect()
-        return np.sum([p["sums"] for p in parts], axis=0).reshape(len(now), len(now[0]), -1)
+        totals = np.sum([p["sums"] for p in parts], axis=0).reshape(len(now), -1)
+        return [(t[:-len(LEADS)].reshape(len(now[0]), -1), t[-len(LEADS):]) for t in totals]
 
     done, moving = [], starts
     while moving:
-        still = []
-        for centres, sums in zip(moving, passed(moving)):
+        still, leads, sums_of = [], [], passed(moving)
+        least = min([cost for cost, _ in done] + [sums[:, -1].sum() for sums, _ in sums_of])
+        for centres, (sums, counts) in zip(moving, sums_of):
+            if sums[:, -1].sum() > least:
+                continue
             n = sums[:, -2:-1]
             moved = np.where(n > 0, sums[:, :-2] / np.where(n > 0, n, 1), centres)
-            if np.sqrt(((moved - centres) ** 2).sum(axis=1)).max() <= 1e-9:
+            if not np.sqrt(((moved - centres) ** 2).sum(axis=1)).max() > 1e-9:
                 done.append((sums[:, -1].sum(), moved))
             else:
                 still.append(moved)
-        moving = still
+                # The rows' leads were taken before this move, so about as many are below the edge after it.
+                leads.append(LEADS[np.searchsorted(np.cumsum(counts), border_rows, side="right")]
+                             if counts.sum() > border_rows else np.inf)
+        moving = moved_by_border(points, still, leads) if still else []
     return done
 
 
+def _nearest(values: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's nearest centre, its squared distance, and by how much the next centre is further away."""
+    away = distances(values, centres)
+    own = away.argmin(axis=0)
+    if len(centres) == 1:
+        return own, away[0], np.full(len(own), LEADS[-1])
+    at = np.arange(len(own))
+    nearest = away[own, at]
+    away[own, at] = np.inf
+    return own, nearest, np.sqrt(away.min(axis=0)) - np.sqrt(nearest)
+
+
+def moved_by_border(points: DataFrame, starts: list[np.ndarray], leads: list[float]) -> list[np.ndarray]:
+    """Move each start's centres on, as long as only rows with less than its lead can change their centre.
+
+    Those rows go to a task for each start; the others are summed where they are.
+    """
+    width = len(points.columns) - 1
+    names = ["start", "own", *points.columns]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros((len(c), width + 1)) for c in starts]
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            each = np.vstack([x[:-1] * x[-1], x[-1]])
+            for i, (centres, least) in enumerate(zip(starts, leads)):
+                own, _, lead = _nearest(x[:-1], centres)
+                near = lead <= least
+                held[i] += ((own == np.arange(len(centres))[:, None]) & ~near).astype(float) @ each.T
+                yield rows(i, np.full(near.sum(), -1), x[:, near])
+        for i, sums in enumerate(held):
+            yield rows(i, np.arange(len(sums)), sums.T)
+
+    def rows(start: int, own: np.ndarray, x: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(own), start), pa.int32()), pa.array(own, pa.int32()),
+                                           *map(pa.array, x)], names)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.stack([c.to_numpy(zero_copy_only=False) for c in b.columns]) for b in batches if b.num_rows]
+        if parts:
+            x = np.concatenate(parts, axis=1)
+            start, near = int(x[0, 0]), x[1] < 0
+            held = np.array([x[2:, x[1] == i].sum(axis=1) for i in range(len(starts[start]))])
+            found = moved_centres(x[2:-1, near], x[-1, near], starts[start], held, leads[start] / 2)
+            yield pa.RecordBatch.from_pydict({"start": pa.array([start], pa.int32()),
+                                              "centres": pa.array([found.ravel()], pa.list_(pa.float64()))})
+
+    kinds = "start int, own int, " + ", ".join(f"{c} double" for c in points.columns)
+    found = (points.mapInArrow(split, kinds).repartitionById(len(starts), "start")
+             .mapInArrow(move, "start int, centres array<double>").collect())
+    return [np.array(r["centres"]).reshape(-1, width) for r in sorted(found)]
+
+
 def in_order(centres: np.ndarray, order: list[int]) -> np.ndarray:
     """Centres by ascending coordinates ``order`` (indices into the inputs)."""
     return np.array(sorted(centres, key=lambda c: tuple(c[j] for j in order)))
