@@ -196,6 +196,7 @@ def test_centres_move_on_by_the_rows_between_them(spark):
     points.unpersist()
 
 
-def test_equal_rows_are_one_cluster(spark):
-    df = spark.createDataFrame([(1.0,)] * 20 + [(2.0,)] * 5, "x double")
-    assert sorted(cl.best_kmeans(df, ["x"], 4).ravel().tolist()) == [1.0, 2.0]
+def test_equal_points_are_one_centre(spark):
+    points = spark.createDataFrame([(1.0, 1.0)] * 20 + [(2.0, 1.0)] * 5, "p0 double, w double")
+    found = cl.settled_starts(points, 4, range(3))
+    assert [(cost, sorted(centres.ravel().tolist())) for cost, centres in found] == [(0.0, [1.0, 2.0])] * 3

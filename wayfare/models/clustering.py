@@ -1,22 +1,26 @@
 """Clustering of trips and of any table's rows.
 
 Row-level clusterings keep the best of ten seeded k-means starts, run to convergence,
-with clusters renumbered by their sorted centres so labels are stable. Each start has a task of
-its own, on the rows of a small table or on the weighted means of neighbouring rows of a large one;
-then all rows move the centres until none moves. Clusterings of a handful of aggregated points
+with clusters renumbered by their sorted centres so labels are stable. Small tables use
+MLlib's k-means, all starts at once. On large ones each start has a task of its own, on the weighted
+means of neighbouring rows; then all rows move the best centres until none moves. Clusterings of a handful of aggregated points
 (purposes, durations) are solved exactly on the aggregated rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.executor_code import travels_with_tasks
+from wayfare.models.histogram_trees import together
 from wayfare.models.linear import gram_sums
 from wayfare.operators.columns import ID_COLUMNS, columns_of_role, q, stack
 from wayfare.operators.features import standardize
@@ -33,7 +37,7 @@ BORDER_ROWS = 200_000
 
 def best_kmeans(df: DataFrame, cols: list[str], k: int, seeds=range(10), weight_col: str | None = None,
                 few_rows: int = FEW_ROWS) -> np.ndarray:
-    """Centres of the lowest-cost k-means clustering over ``seeds``.
+    """Centres of the lowest-cost k-means clustering over ``seeds`` (MLlib has no restarts of its own).
 
     Each start runs until no centre moves; the tolerance only absorbs the
     rounding of sums that tasks add in different orders.
@@ -47,7 +51,16 @@ def best_kmeans(df: DataFrame, cols: list[str], k: int, seeds=range(10), weight_
         apart = {tuple(np.round(c[np.lexsort(c.T[::-1])], 1).ravel()): c for _, c in near}
         found = settled(points, list(apart.values()))
     else:
-        found = settled_starts(points, k, seeds)
+        v = VectorAssembler(inputCols=[f"p{i}" for i in range(len(cols))], outputCol="_features").transform(points).cache()
+
+        def one(seed: int) -> tuple[float, np.ndarray]:
+            km = KMeans(k=k, seed=seed, maxIter=2**31 - 1, tol=1e-9, featuresCol="_features",
+                        predictionCol="_cluster")
+            model = (km.setWeightCol("w") if weight_col else km).fit(v)
+            return model.summary.trainingCost, np.array(model.clusterCenters())
+
+        found = together(df.sparkSession, [partial(one, seed) for seed in seeds])
+        v.unpersist()
     points.unpersist()
     return min(found, key=lambda f: f[0])[1]
 
