@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfare.models import histogram_trees as ht
-from wayfare.models.trees import Growth
+from wayfare.models.trees import Growth, forest
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +72,16 @@ def test_jobs_run_together_keep_their_order_and_report_errors(spark):
     assert ht.together(spark, [lambda i=i: spark.range(i).count() for i in range(4)]) == [0, 1, 2, 3]
     with pytest.raises(ZeroDivisionError):
         ht.together(spark, [lambda: 1 // 0, lambda: 1])
+
+
+def test_changes_of_single_inputs_equal_scoring_again():
+    rnd = np.random.default_rng(3)
+    codes, weight = rnd.integers(0, 12, (5, 1200)).astype(np.uint8), np.ones(1200, dtype=np.int64)
+    sums = (codes[0] * 2.0 + codes[1] * codes[2])[:, None]
+    grown = forest(codes, [12] * 5, weight, sums, Growth(20, 9), 1)
+    moved = np.minimum(codes + rnd.integers(0, 3, codes.shape), 11).astype(np.uint8)
+    found, base = grown.changes(codes, moved), grown.total(codes)
+    for i in range(5):
+        after = codes.copy()
+        after[i] = moved[i]
+        assert np.allclose(found[:, i], (grown.total(after) - base)[:, 0], atol=1e-5)
