@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from wayfare.operators.features import holdout_split
 from wayfare.plans import trip_reports
 
 
@@ -20,3 +21,13 @@ def test_stratified_share_and_repeatability(spark, small):
     a = sorted((r["trip_id"], r["is_test"]) for r in first.collect())
     b = sorted((r["trip_id"], r["is_test"]) for r in again.collect())
     assert a == b
+
+
+def test_copies_of_a_row_keep_the_test_share_exact_and_rows_are_not_stored(spark):
+    rows = spark.range(101).select((F.col("id") % 7).alias("trip_id"), F.when(F.col("id") > 0, F.lit("x")).alias("kind"))
+    split = holdout_split(rows, 0.2, strata="kind")
+    assert split.groupBy("is_test").count().orderBy("is_test").collect() == [(False, 80), (True, 20)]
+    unique = holdout_split(spark.range(1000).withColumnRenamed("id", "trip_id"), 0.2, strata=None)
+    assert unique.filter("is_test").count() == 200
+    plan = unique._jdf.queryExecution().optimizedPlan().toString()
+    assert "Range (0, 1000" in plan and "Repartition" not in plan
