@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfare.models import histogram_trees as ht
-from wayfare.models.trees import Growth, forest
+from wayfare.models.trees import Growth, Trees, forest
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +85,12 @@ def test_changes_of_single_inputs_equal_scoring_again():
         after = codes.copy()
         after[i] = moved[i]
         assert np.allclose(found[:, i], (grown.total(after) - base)[:, 0], atol=1e-5)
+
+
+def test_large_ensembles_are_stored_in_pieces_that_give_the_same_totals():
+    rnd = np.random.default_rng(4)
+    codes = rnd.integers(0, 20, (4, 2000)).astype(np.uint8)
+    grown = forest(codes, [20] * 4, np.ones(2000, dtype=np.int64), rnd.random((2000, 3)).astype(np.float32), Growth(20, 8), 1)
+    pieces = [piece.to_bytes() for piece in grown.pieces(1000)]
+    assert len(pieces) > 5 and max(map(len, pieces)) < len(grown.to_bytes()) / 3
+    assert np.array_equal(Trees.joined([Trees.from_bytes(p) for p in pieces]).total(codes), grown.total(codes))
