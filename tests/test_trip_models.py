@@ -48,3 +48,11 @@ def test_model_jobs_train_the_full_size_unless_told_otherwise():
                 jobs.destination_model, jobs.cross_validate, jobs.batch_predict, jobs.trip_data):
         defaults = {k: v.default for k, v in inspect.signature(job).parameters.items()}
         assert defaults.get("preset", "standard") == "standard", job.__name__
+
+
+def test_every_training_trip_is_scored_in_one_fold(spark, small):
+    out = jobs.cross_validate(spark, small, preset="fast").collect()
+    folds = [r["n"] for r in out if r["fold"] is not None]
+    assert len(folds) == 5 and max(folds) - min(folds) <= 1
+    assert [r["n"] for r in out if r["fold"] is None] == [sum(folds)]
+    assert all(r["r2"] > 0.3 for r in out if r["fold"] is not None)
