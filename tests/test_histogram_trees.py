@@ -94,3 +94,18 @@ def test_large_ensembles_are_stored_in_pieces_that_give_the_same_totals():
     pieces = [piece.to_bytes() for piece in grown.pieces(1000)]
     assert len(pieces) > 5 and max(map(len, pieces)) < len(grown.to_bytes()) / 3
     assert np.array_equal(Trees.joined([Trees.from_bytes(p) for p in pieces]).total(codes), grown.total(codes))
+
+
+def test_importances_name_the_inputs_that_matter(spark, rows):
+    cells = ht.gather_cells(rows, ["a", "b", "c"], "y")
+    grown = ht.fit(cells, spark, Growth(30, 4, 0.1), Growth(30, 6)).cache()
+    for family in ("boosted", "forest"):
+        a, b, c = ht.importances(grown, family)
+        assert a + b + c == pytest.approx(1) and a > b > c >= 0
+
+
+def test_a_loaded_ensemble_leaves_its_trees_to_spark(spark, rows):
+    model = fitted(spark, rows, "y", boosting=Growth(20, 4, 0.1), forest=Growth(40, 10))
+    rows.select(model.predict()).collect()
+    pieces = [piece for family in model.stored.values() for piece in family]
+    assert len(pieces) == 17 and not any(hasattr(piece, "_value") for piece in pieces)
