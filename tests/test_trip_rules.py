@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wayfare.operators import trip_stats as ts
 from wayfare.operators import warehouse as wh
 from wayfare.sources.tables import SCHEMAS
-from wayfare.sources.trips import parse_trip_records
+from wayfare.sources.trips import parse_trip_records, valid_trips
 
 
 def trips_of(spark, rows):
@@ -93,3 +93,13 @@ def test_hotspot_ties_take_the_smallest_place_and_lookup_falls_back(spark):
            ts.hotspot_lookup(req, ts.hotspots(trips.filter("is_valid"))).collect()}
     assert got == {1: ("A", "hour_weekday"), 2: ("A", "hour"), 3: ("Unknown", "none"),
                    4: ("Unknown", "none")}
+
+
+def test_valid_trips_parses_each_time_once_to_filter(spark):
+    """Minutes from no time at all to five hours; the filter must not repeat the costly parse."""
+    ends = ["01-05-2025 10:00", "01-05-2025 10:01", "01-05-2025 14:59", "01-05-2025 15:00", "01-05-2025 09:59", None]
+    raw = trips_of(spark, [(i, "01-05-2025 10:00", end, "Business", "A", "B", 1.0, "Meal", None, None) for i, end in enumerate(ends)])
+    valid = valid_trips(parse_trip_records(raw))
+    assert sorted(r["trip_id"] for r in valid.select("trip_id").collect()) == [1, 2]
+    plan = valid.select("trip_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
